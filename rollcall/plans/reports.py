@@ -306,3 +306,20 @@ def outfit_roster_size(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     p = profiles.normalize_profiles(t.responses)
     return history.outfit_roster_size(p, caches.upsert_memberships(t.character_outfit, p))
+
+
+# ---------------------------------------------------------------- forecast
+
+def online_count_forecast(spark: SparkSession, root: str, horizon_hours: int = 24,
+                          history_days: int = 7, start: str = FIRST_TICK, end: str = MONTH_END) -> DataFrame:
+    """Forecast of players online per faction and server for the hours after ``end``.
+
+    Learns from the hourly gauge history (``gauge_series``): the seasonal
+    profile of each label set by hour of day over the last ``history_days``.
+    """
+    from rollcall.operators import forecast
+    t = Tables(spark, root)
+    history = series.gauge_series(t.frames, t.resets, t.character_names,
+                                  profiles.normalize_profiles(t.responses), t.faction_names, t.world_names,
+                                  start, end)
+    return forecast.seasonal_forecast(history, end, horizon_hours, history_days)

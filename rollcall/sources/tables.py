@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollcall.session import configure
 from rollcall.sources import schemas
 
 
@@ -53,6 +54,9 @@ class Tables:
     """Lazy access to the tables of one folder: ``Tables(spark, root).frames``."""
 
     def __init__(self, spark: SparkSession, root: str):
+        # Day and hour boundaries are UTC and JSON keys must not repeat:
+        # make sure the session is set up that way before reading.
+        configure(spark)
         self.spark = spark
         self.root = root
 
