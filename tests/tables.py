@@ -50,3 +50,9 @@ def utc_ts(x):
         return None
     t = pd.Timestamp(x)
     return t.tz_localize("UTC") if t.tzinfo is None else t.tz_convert("UTC")
+
+
+def table_rows(root: str, table: str) -> list[dict]:
+    """Rows as Python values (ints stay ints, nulls are None)."""
+    import pyarrow.parquet as pq
+    return pq.read_table(os.path.join(root, f"{table}.parquet")).to_pylist()
