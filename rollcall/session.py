@@ -25,6 +25,9 @@ def build_session(master: str | None = None, app_name: str = "rollcall",
     if master:
         builder = builder.master(master)
     builder = builder.config("spark.ui.enabled", "false")
+    # Skip capturing the Python call site of every Column call: the decoders
+    # build large expression trees and the capture dominates their build time.
+    builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
     for key, value in {**REQUIRED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

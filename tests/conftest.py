@@ -17,7 +17,8 @@ def data_dir() -> str:
 def spark() -> SparkSession:
     builder = (SparkSession.builder.master("local[*]").appName("rollcall-tests")
                .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.ui.enabled", "false"))
+               .config("spark.ui.enabled", "false")
+               .config("spark.python.sql.dataFrameDebugging.enabled", "false"))
     for key, value in REQUIRED_CONF.items():
         builder = builder.config(key, value)
     session = builder.getOrCreate()
