@@ -39,7 +39,7 @@ def frames_ingest(spark: SparkSession, root: str, out: str | None = None) -> Dat
     try:
         events = landed.where(F.col("status") != "rejected").drop("value", "reason")
         (events.withColumn("day", F.to_date("received_at"))
-         .write.mode("overwrite").partitionBy("day").parquet(state_store.table_dir(out, "events")))
+         .write.mode("errorifexists").partitionBy("day").parquet(state_store.table_dir(out, "events")))
         state_store.write_table(landed.where(F.col("status") == "rejected")
                                 .select("seq", "received_at", "value", "reason"), out, "quarantine")
     finally:

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_exposition(lines: DataFrame, path: str) -> str:
+def write_exposition(lines: DataFrame, path: str, replace: bool = False) -> str:
     """Write ``(family_no, line_no, line)`` rows as one newline-terminated text file.
 
     The exposition is one line per gauge label set, so it is small next to
     the inputs; it is sorted and written by a single task because the format
-    is a single ordered document.
+    is a single ordered document. The folder must not exist yet unless
+    ``replace`` is set for an uncommitted earlier attempt of the same write.
     """
     (lines.orderBy("family_no", "line_no").select("line").coalesce(1)
-     .write.mode("overwrite").option("lineSep", "\n").text(path))
+     .write.mode("overwrite" if replace else "errorifexists").option("lineSep", "\n").text(path))
     return path
 
 

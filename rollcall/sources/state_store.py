@@ -1,8 +1,12 @@
 """Saving and reloading the tracker's state tables.
 
-Each write goes to its own folder (``<root>/<table>``), replacing earlier
-contents; readers apply the declared schema. Writing a table and reading it
-back is also how multi-stage jobs cut their lineage on a cluster.
+Each write goes to its own folder (``<root>/<table>``) and never replaces
+anything already there: jobs write below a fresh run folder. Readers apply the
+declared schema. Writing a table and reading it back is also how multi-stage
+jobs cut their lineage on a cluster.
+
+Per-batch outputs of streams (``<root>/batch_id=N``) are written once: a
+replayed micro-batch finds its committed output and leaves it as it is.
 """
 
 from __future__ import annotations
@@ -17,7 +21,43 @@ def table_dir(root: str, name: str) -> str:
 
 
 def write_table(df: DataFrame, root: str, name: str) -> str:
+    """Write ``df`` as a new table; fails if the table folder already exists."""
+    path = table_dir(root, name)
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` completed (its success marker exists)."""
+    fs, p = _fs_path(spark, path)
+    return fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
+
+
+def write_once(df: DataFrame, root: str, name: str) -> str:
+    """Write table ``name`` unless a committed copy is already there (a restarted job)."""
     path = table_dir(root, name)
+    if is_committed(df.sparkSession, path):
+        return path
+    df.write.mode("overwrite").parquet(path)
+    return path
+
+
+def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
+    """Write one micro-batch's output under ``root/batch_id=N`` exactly once.
+
+    A replay of a committed batch is skipped. An earlier attempt of the same
+    batch that never committed is replaced; that folder only ever holds this
+    writer's own uncommitted output.
+    """
+    path = f"{root.rstrip('/')}/batch_id={int(batch_id)}"
+    if is_committed(df.sparkSession, path):
+        return path
     df.write.mode("overwrite").parquet(path)
     return path
 

@@ -53,7 +53,7 @@ def _batches(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    state_store.write_batch(df, path, batch_id)
 
 
 # ---------------------------------------------------------------- presence
@@ -198,7 +198,7 @@ def run_online_gauge_stream(spark: SparkSession, frame_stream: DataFrame, t: Tab
                             restarts: int = 1) -> DataFrame:
     """Players gauge republished per micro-batch from presence since the last restart."""
     _streaming_session(spark)
-    state_store.write_table(
+    state_store.write_once(
         caches.upsert_characters(t.character_names, profiles.normalize_profiles(t.responses)),
         out, "character_names")
     chars = state_store.read_state(spark, out, "character_names")
@@ -311,7 +311,9 @@ def run_tracker_stream(spark: SparkSession, frame_stream: DataFrame, response_st
         lines = gauges.exposition_lines(outfit, players)
         _write_batch(lines, f"{out}/exposition_lines", bid)
         stored = _batches(spark, f"{out}/exposition_lines").where(F.col("batch_id") == bid).drop("batch_id")
-        write_exposition(stored, f"{out}/exposition/batch_id={bid}")
+        text = f"{out}/exposition/batch_id={bid}"
+        if not state_store.is_committed(spark, text):
+            write_exposition(stored, text, replace=True)
 
     def build():
         return feed.writeStream.foreachBatch(step)
@@ -342,7 +344,7 @@ def run_enrichment_stream(spark: SparkSession, frame_stream: DataFrame, t: Table
     into the three caches (stored as deltas).
     """
     _streaming_session(spark)
-    state_store.write_table(profiles.normalize_profiles(t.responses), out, "lookup_source")
+    state_store.write_once(profiles.normalize_profiles(t.responses), out, "lookup_source")
     source = state_store.read_state(spark, out, "lookup_source")
     store = f"{out}/state"
     names = ("character_names", "outfit_names", "character_outfit")
