@@ -127,3 +127,21 @@ def cache_age_report(memberships: DataFrame, as_of: str | datetime) -> DataFrame
     age = F.floor(age_s / F.lit(86_400_000_000)).cast("bigint")
     return memberships.select(age.alias("age_days")).groupBy("age_days").agg(
         F.count(F.lit(1)).alias("characters"))
+
+
+def profile_resolution_delay(events: DataFrame, profiles: DataFrame, characters: DataFrame) -> DataFrame:
+    """How long each character seen in the feed went without a cached profile.
+
+    A character counts in the players gauge only once the character cache
+    holds it. Characters already cached are labelled from their first event;
+    others from the first usable lookup record of them, or never. Columns:
+    character_id, first_seen, labelled_at (null if never), delay_s.
+    """
+    seen = events.groupBy("character_id").agg(F.min("received_at").alias("first_seen"))
+    fetched = profiles.groupBy("character_id").agg(F.min("fetched_at").alias("_fetched"))
+    cached = characters.select(F.col("id").alias("character_id"), F.lit(True).alias("_cached"))
+    j = seen.join(cached, "character_id", "left").join(fetched, "character_id", "left")
+    labelled = (F.when(F.col("_cached"), F.col("first_seen"))
+                .when(F.col("_fetched").isNotNull(), F.greatest("first_seen", "_fetched")))
+    return j.select("character_id", "first_seen", labelled.alias("labelled_at")).withColumn(
+        "delay_s", (F.unix_micros("labelled_at") - F.unix_micros("first_seen")) / F.lit(1_000_000.0))

@@ -33,21 +33,22 @@ def neighbour_in_key(df: DataFrame, key: list[str], order: str, bucket: str,
     w = Window.partitionBy(*key, bucket).orderBy(order_col)
     local = df.select("*", F.lag(F.col(order)).over(w).alias("_nb_order"),
                       *[F.lag(F.col(c)).over(w).alias(f"_nb_{c}") for c in cols])
-    if drop_copies:
-        local = local.where(F.col("_nb_order").isNull() | (F.col("_nb_order") != F.col(order)))
-    # Edge row of each (key, bucket) in walking order: carried into the next bucket.
+    # Edge row of each (key, bucket) in walking order, carried into the next
+    # bucket. It is taken from the windowed rows, which are already clustered
+    # by (key, bucket), so the input is shuffled and computed once.
     pick = F.min_by if following else F.max_by
-    edge = df.groupBy(*key, bucket).agg(
+    edge = local.groupBy(*key, bucket).agg(
         pick(F.struct(*[F.col(c) for c in cols]), F.col(order)).alias("_edge"))
     bw = Window.partitionBy(*key).orderBy(F.col(bucket).desc() if following else F.col(bucket).asc())
     carry = edge.select(*key, bucket, F.lag("_edge").over(bw).alias("_carry"))
+    if drop_copies:
+        local = local.where(F.col("_nb_order").isNull() | (F.col("_nb_order") != F.col(order)))
     joined = local.join(carry, [*key, bucket], "left")
     first_in_bucket = F.col("_nb_order").isNull()
-    out = joined.select(
+    return joined.select(
         *[F.col(c) for c in df.columns],
         *[F.when(first_in_bucket, F.col(f"_carry.{c}")).otherwise(F.col(f"_nb_{c}")).alias(prefix + c)
           for c in cols])
-    return out
 
 
 def running_total(df: DataFrame, value: str, order: str, bucket: str, out: str) -> DataFrame:
@@ -69,7 +70,7 @@ def running_total(df: DataFrame, value: str, order: str, bucket: str, out: str)
 
 
 def positions(df: DataFrame, order: list[str], group: list[str] | None = None,
-              out: str = "position", slices: int = 64) -> DataFrame:
+              out: str = "position", slices: int | None = None) -> DataFrame:
     """0-based position of each row in ``order`` (within ``group``), distributed.
 
     Rows are range-partitioned on ``group + order`` into ``slices`` and sorted
@@ -80,6 +81,8 @@ def positions(df: DataFrame, order: list[str], group: list[str] | None = None,
     """
     group = group or []
     keys = [*group, *order]
+    if slices is None:
+        slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(slices, *keys).sortWithinPartitions(*keys)
               .withColumn("_slice", F.spark_partition_id())
               .withColumn("_idx", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))))

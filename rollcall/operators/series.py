@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.time import ceil_hour, ts_lit
-from rollcall.operators.frames import event_rows
 from rollcall.operators.sessions import sessions
 
 def _order():
@@ -62,10 +61,13 @@ def run_end(run_seq: Column, points: list) -> Column:
     return F.try_element_at(later, F.lit(1))["started_at"]
 
 
-def presence_intervals(frames: DataFrame, resets: DataFrame) -> DataFrame:
-    """Online intervals ``[online_from, online_until)`` per character and tracker run."""
+def presence_intervals(events: DataFrame, resets: DataFrame) -> DataFrame:
+    """Online intervals ``[online_from, online_until)`` per character and tracker run.
+
+    ``events`` are decoded event rows (see ``frames.event_rows``).
+    """
     points = restart_points(resets)
-    ev = event_rows(frames).withColumn("run", run_of(F.col("seq"), points))
+    ev = events.withColumn("run", run_of(F.col("seq"), points))
     s = sessions(ev, key=["character_id", "run"])
     # least() skips nulls: an open session ends at the next restart, if any.
     until = F.least(F.col("ended_at"), run_end(F.col("run"), points))
@@ -95,13 +97,17 @@ def label_intervals(characters: DataFrame, profiles: DataFrame) -> DataFrame:
     return cached.unionByName(new)
 
 
-def gauge_series(frames: DataFrame, resets: DataFrame, characters: DataFrame, profiles: DataFrame,
+def gauge_series(events: DataFrame, resets: DataFrame, characters: DataFrame, profiles: DataFrame,
                  factions: DataFrame, worlds: DataFrame, start: str | datetime, end: str | datetime,
                  step_hours: int = 1) -> DataFrame:
-    """``(tick, faction, server, online)`` for whole-hour ticks from ``start`` to ``end``."""
+    """``(tick, faction, server, online)`` for whole-hour ticks from ``start`` to ``end``.
+
+    ``events`` are decoded event rows of the frames, ``profiles`` typed
+    records of usable lookup responses.
+    """
     first, last = ts_lit(start), ts_lit(end)
     step = F.expr(f"INTERVAL {int(step_hours)} HOURS")
-    online = presence_intervals(frames, resets)
+    online = presence_intervals(events, resets)
     labels = label_intervals(characters, profiles)
     j = online.join(labels, "character_id")
     lo = F.when(F.col("label_from").isNull(), F.col("online_from")).otherwise(

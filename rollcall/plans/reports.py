@@ -15,6 +15,21 @@ from rollcall.operators import (activity, caches, feed_quality, frames, gauges,
                                 presence, profiles, series, sessions)
 from rollcall.sources.tables import Tables
 
+def _events(t: Tables) -> DataFrame:
+    """Decoded events of the folder's frames, checkpointed once.
+
+    Reports that read the events along several branches (sessions, their
+    neighbours and summaries) then scan the stored typed rows instead of
+    parsing every frame again per branch; the checkpoint also cuts lineage.
+    """
+    return frames.event_rows(t.frames).checkpoint(eager=True)
+
+
+def _profiles(t: Tables) -> DataFrame:
+    """Typed records of the folder's usable responses, checkpointed once."""
+    return profiles.normalize_profiles(t.responses).checkpoint(eager=True)
+
+
 # Reporting instants of the feed month: the cache check at its start, the
 # report at its end, and a mid-month point-in-time view.
 MONTH_START = "2026-03-02 00:00:00"
@@ -78,26 +93,26 @@ def presence_as_of(spark: SparkSession, root: str, at: str = MID_MONTH) -> DataF
 
 
 def character_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return sessions.character_sessions(frames.event_rows(Tables(spark, root).frames))
+    return sessions.character_sessions(_events(Tables(spark, root)))
 
 
 def playtime_daily(spark: SparkSession, root: str, horizon: str = MONTH_END) -> DataFrame:
-    s = sessions.character_sessions(frames.event_rows(Tables(spark, root).frames))
+    s = sessions.character_sessions(_events(Tables(spark, root)))
     return sessions.playtime_daily(s, horizon)
 
 
 def peak_concurrency_daily(spark: SparkSession, root: str) -> DataFrame:
-    return sessions.peak_concurrency_daily(frames.event_rows(Tables(spark, root).frames))
+    return sessions.peak_concurrency_daily(_events(Tables(spark, root)))
 
 
 def outfit_online_hours(spark: SparkSession, root: str, horizon: str = MONTH_END) -> DataFrame:
     t = Tables(spark, root)
-    s = sessions.character_sessions(frames.event_rows(t.frames))
+    s = sessions.character_sessions(_events(t))
     return sessions.outfit_online_hours(s, t.character_outfit, horizon)
 
 
 def session_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    s = sessions.character_sessions(frames.event_rows(Tables(spark, root).frames))
+    s = sessions.character_sessions(_events(Tables(spark, root)))
     return sessions.session_length_quantiles(s)
 
 
@@ -116,7 +131,7 @@ def login_hour_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def login_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
-    return activity.login_cohort_retention(frames.event_rows(Tables(spark, root).frames))
+    return activity.login_cohort_retention(_events(Tables(spark, root)))
 
 
 def flapping_characters(spark: SparkSession, root: str, threshold: int = 20) -> DataFrame:
@@ -134,8 +149,9 @@ def login_rate_windows(spark: SparkSession, root: str) -> DataFrame:
 def missed_logout_sweep(spark: SparkSession, root: str, as_of: str = MONTH_END,
                         silence_hours: float = 12) -> DataFrame:
     t = Tables(spark, root)
-    online = presence.presence_reset(t.frames, t.resets)
-    return activity.missed_logout_sweep(online, frames.event_rows(t.frames), as_of, silence_hours)
+    events = _events(t)
+    online = presence.presence_snapshot(events.where(F.col("seq") >= presence.last_reset_seq(t.resets)))
+    return activity.missed_logout_sweep(online, events, as_of, silence_hours)
 
 
 # ---------------------------------------------------------------- profiles
@@ -269,42 +285,41 @@ def restart_resume_roster(spark: SparkSession, root: str) -> DataFrame:
 
 def gauge_series(spark: SparkSession, root: str, start: str = FIRST_TICK, end: str = MONTH_END) -> DataFrame:
     t = Tables(spark, root)
-    return series.gauge_series(t.frames, t.resets, t.character_names,
-                               profiles.normalize_profiles(t.responses), t.faction_names, t.world_names,
-                               start, end)
+    return series.gauge_series(_events(t), t.resets, t.character_names, _profiles(t), t.faction_names,
+                               t.world_names, start, end)
 
 
 # ---------------------------------------------------------------- history
 
 def refresh_schedule(spark: SparkSession, root: str, ttl_hours: int = caches.TTL_HOURS) -> DataFrame:
-    return history.refresh_schedule(frames.event_rows(Tables(spark, root).frames), ttl_hours)
+    return history.refresh_schedule(_events(Tables(spark, root)), ttl_hours)
 
 
 def membership_history(spark: SparkSession, root: str) -> DataFrame:
-    return history.membership_history(profiles.normalize_profiles(Tables(spark, root).responses))
+    return history.membership_history(_profiles(Tables(spark, root)))
 
 
 def membership_changes_daily(spark: SparkSession, root: str) -> DataFrame:
-    return history.membership_changes_daily(profiles.normalize_profiles(Tables(spark, root).responses))
+    return history.membership_changes_daily(_profiles(Tables(spark, root)))
 
 
 def character_moves(spark: SparkSession, root: str) -> DataFrame:
-    return history.character_moves(profiles.normalize_profiles(Tables(spark, root).responses))
+    return history.character_moves(_profiles(Tables(spark, root)))
 
 
 def outfit_label_drift(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    p = profiles.normalize_profiles(t.responses)
+    p = _profiles(t)
     return history.outfit_label_drift(caches.upsert_outfits(t.outfit_names, p), p)
 
 
 def outfit_merge_resolution(spark: SparkSession, root: str) -> DataFrame:
-    return history.outfit_merge_resolution(profiles.normalize_profiles(Tables(spark, root).responses))
+    return history.outfit_merge_resolution(_profiles(Tables(spark, root)))
 
 
 def outfit_roster_size(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    p = profiles.normalize_profiles(t.responses)
+    p = _profiles(t)
     return history.outfit_roster_size(p, caches.upsert_memberships(t.character_outfit, p))
 
 
@@ -319,7 +334,13 @@ def online_count_forecast(spark: SparkSession, root: str, horizon_hours: int = 2
     """
     from rollcall.operators import forecast
     t = Tables(spark, root)
-    history = series.gauge_series(t.frames, t.resets, t.character_names,
-                                  profiles.normalize_profiles(t.responses), t.faction_names, t.world_names,
-                                  start, end)
+    history = series.gauge_series(_events(t), t.resets, t.character_names, _profiles(t), t.faction_names,
+                                  t.world_names, start, end)
     return forecast.seasonal_forecast(history, end, horizon_hours, history_days)
+
+
+def profile_resolution_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Per character seen in the feed: when it first got a cached profile, and the delay."""
+    t = Tables(spark, root)
+    return caches.profile_resolution_delay(frames.event_rows(t.frames), profiles.normalize_profiles(t.responses),
+                                           t.character_names)

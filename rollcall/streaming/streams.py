@@ -56,6 +56,31 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     state_store.write_batch(df, path, batch_id)
 
 
+def state_after(spark: SparkSession, store: str, name: str, bid: int,
+                reduce: Callable[[DataFrame], DataFrame], initial: DataFrame | None = None) -> DataFrame:
+    """Table ``name`` after batch ``bid``: the previous snapshot plus this batch's delta.
+
+    Deltas live under ``store/name/batch_id=N`` and snapshots under
+    ``store/name_snapshot/batch_id=N``. ``reduce`` must be associative and
+    idempotent (last or first write by order columns kept in the rows), so a
+    snapshot equals reducing ``initial`` and every delta up to ``bid``; that
+    full reduction is the fallback when the previous snapshot is missing.
+    Each batch therefore reads state proportional to the table, not to the
+    stream's history.
+    """
+    snaps = f"{store}/{name}_snapshot"
+    prev = f"{snaps}/batch_id={bid - 1}"
+    delta = spark.read.parquet(f"{store}/{name}/batch_id={bid}")
+    if bid > 0 and state_store.is_committed(spark, prev):
+        base = spark.read.parquet(prev).unionByName(delta, allowMissingColumns=True)
+    else:
+        base = _batches(spark, f"{store}/{name}").where(F.col("batch_id") <= bid).drop("batch_id")
+        if initial is not None:
+            base = initial.unionByName(base, allowMissingColumns=True)
+    _write_batch(reduce(base), snaps, bid)
+    return spark.read.parquet(f"{snaps}/batch_id={bid}")
+
+
 # ---------------------------------------------------------------- presence
 
 def presence_updates(frame_stream: DataFrame) -> DataFrame:
@@ -209,7 +234,7 @@ def run_online_gauge_stream(spark: SparkSession, frame_stream: DataFrame, t: Tab
 
     def publish(df: DataFrame, bid: int) -> None:
         _write_batch(df, deltas, bid)
-        state = reduce_presence(_batches(spark, deltas).where(F.col("batch_id") <= bid))
+        state = state_after(spark, out, "presence_updates", bid, reduce_presence)
         roster = gauges.online_roster(presence.online_set(state), chars, factions, worlds)
         _write_batch(gauges.online_players_gauge(roster), published, bid)
 
@@ -256,6 +281,43 @@ def cache_deltas(records: DataFrame) -> dict[str, DataFrame]:
     return {"character_names": chars, "outfit_names": outfits, "character_outfit": members}
 
 
+def _reduce_first(key: str, fields: list[str]) -> Callable[[DataFrame], DataFrame]:
+    def reduce(df: DataFrame) -> DataFrame:
+        order = F.struct("response_seq", "pos")
+        return (df.groupBy(key).agg(F.min_by(F.struct(*fields, "response_seq", "pos"), order).alias("x"))
+                .select(key, "x.*"))
+    return reduce
+
+
+def _reduce_last(key: str, fields: list[str]) -> Callable[[DataFrame], DataFrame]:
+    def reduce(df: DataFrame) -> DataFrame:
+        order = F.struct("response_seq", "pos")
+        return (df.groupBy(key).agg(F.max_by(F.struct(*fields, "response_seq", "pos"), order).alias("x"))
+                .select(key, "x.*"))
+    return reduce
+
+
+CACHE_REDUCE = {
+    "character_names": _reduce_first("id", ["name", "faction_id", "world_id"]),
+    "outfit_names": _reduce_first("id", ["alias", "name", "faction_id", "world_id"]),
+    "character_outfit": _reduce_last("character_id", ["outfit_id", "updated"]),
+}
+
+
+def earlier_caches(t: Tables) -> dict[str, DataFrame]:
+    """The earlier-run caches with an order before any landed response."""
+    first = F.lit(MIN_ORDER).cast("bigint")
+    return {name: getattr(t, name).withColumn("response_seq", first).withColumn("pos", F.lit(0))
+            for name in CACHE_REDUCE}
+
+
+def cache_state_after(spark: SparkSession, t: Tables, store: str, bid: int) -> dict[str, DataFrame]:
+    """The three caches after batch ``bid`` (order columns dropped)."""
+    initial = earlier_caches(t)
+    return {name: state_after(spark, store, name, bid, CACHE_REDUCE[name], initial[name])
+            .drop("response_seq", "pos") for name in CACHE_REDUCE}
+
+
 def merged_caches(t: Tables, deltas: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Earlier-run caches merged with stored deltas: first write wins, except memberships."""
     first = F.lit(MIN_ORDER).cast("bigint")
@@ -301,11 +363,8 @@ def run_tracker_stream(spark: SparkSession, frame_stream: DataFrame, response_st
         for name, df in cache_deltas(records).items():
             _write_batch(df, f"{store}/{name}", bid)
         batch.unpersist()
-        upto = {name: _batches(spark, f"{store}/{name}").where(F.col("batch_id") <= bid).drop("batch_id")
-                for name in ("character_names", "outfit_names", "character_outfit")}
-        c = merged_caches(t, upto)
-        online = presence.online_set(reduce_presence(
-            _batches(spark, f"{store}/presence").where(F.col("batch_id") <= bid)))
+        c = cache_state_after(spark, t, store, bid)
+        online = presence.online_set(state_after(spark, store, "presence", bid, reduce_presence))
         outfit, players = gauges_from_state(online, c["character_names"], c["character_outfit"],
                                             c["outfit_names"], t.faction_names, t.world_names)
         lines = gauges.exposition_lines(outfit, players)
@@ -352,7 +411,10 @@ def run_enrichment_stream(spark: SparkSession, frame_stream: DataFrame, t: Table
     def step(batch: DataFrame, bid: int) -> None:
         ev = frames.event_rows(batch).persist()
         as_of = ev.select(F.max("received_at")).first()[0]
-        if bid > 0:
+        prev = f"{store}/character_outfit_snapshot/batch_id={bid - 1}"
+        if bid > 0 and state_store.is_committed(spark, prev):
+            members = spark.read.parquet(prev).drop("response_seq", "pos")
+        elif bid > 0:
             earlier = {n: _batches(spark, f"{store}/{n}").where(F.col("batch_id") < bid).drop("batch_id")
                        for n in names}
             members = merged_caches(t, earlier)["character_outfit"]
@@ -367,6 +429,7 @@ def run_enrichment_stream(spark: SparkSession, frame_stream: DataFrame, t: Table
             resolved = batches.select("character_id").join(known, "character_id")
         for n, df in cache_deltas(resolved).items():
             _write_batch(df, f"{store}/{n}", bid)
+        cache_state_after(spark, t, store, bid)
         ev.unpersist()
 
     def build():

@@ -106,3 +106,25 @@ def test_cache_age(spark, data_dir):
         "updated > timestamp'2026-03-28 00:00:00'").count()
     assert sum(v for k, v in got.items() if k is not None and k < 2) == fresh_at_end
     assert sum(got.values()) == reports.upsert_memberships(spark, root).count()
+
+
+def test_profile_resolution_delay(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    events = model.valid_events(model.decode_frames(frames_rows(root)))
+    first = {}
+    for seq, at, cid, *_ in events:
+        t = utc_ts(at)
+        first[cid] = min(first.get(cid, t), t)
+    cached = {r["id"] for r in table_rows(root, "character_names")}
+    fetched = {}
+    for r in _records(root):
+        t = utc_ts(r["fetched_at"])
+        fetched[r["character_id"]] = min(fetched.get(r["character_id"], t), t)
+    got = {r.character_id: (utc_ts(r.labelled_at), r.delay_s) for r in
+           reports.profile_resolution_delay(spark, root).collect()}
+    assert set(got) == set(first)
+    for c, f in first.items():
+        at = f if c in cached else (max(f, fetched[c]) if c in fetched else None)
+        assert got[c][0] == at
+        if at is not None:
+            assert abs(got[c][1] - (at - f).total_seconds()) < 1e-6
