@@ -88,8 +88,15 @@ def frame_outcomes(frames: DataFrame, keep_value: bool = False) -> DataFrame:
 
 
 def one_per_seq(df: DataFrame) -> DataFrame:
-    """Keep one row per ``seq``; copies of a frame are identical."""
-    return df.dropDuplicates(["seq"])
+    """Keep one row per ``seq``.
+
+    Landed copies of a frame are identical in every column, and decoded
+    columns are functions of the landed row, so removing exact duplicates is
+    the same as keeping one row per ``seq``; it runs as a hash aggregate on
+    the row (with map-side pre-aggregation) instead of sorting to pick a
+    first value per key.
+    """
+    return df.distinct()
 
 
 def decode_events(frames: DataFrame) -> DataFrame:

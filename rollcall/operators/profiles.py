@@ -104,7 +104,7 @@ def _record_decoded(t: Column) -> Column:
         return F.coalesce(t[f"o_{f}_s"], F.lit(""))
 
     return F.struct(
-        t["rec"].alias("rec"),
+        F.to_json(t["rec"]).alias("record"),
         c_status.alias("c_status"), c_err.alias("c_error"),
         cid.alias("character_id"), fid.alias("faction_id"), wid.alias("world_id"),
         F.coalesce(t["c_name_first_s"], F.lit("")).alias("name"),
@@ -153,7 +153,9 @@ def record_rows(parsed: DataFrame) -> DataFrame:
               .select(*keep, _record_texts(F.col("m")).alias("t"))
               .select(*keep, _record_decoded(F.col("t")).alias("r")))
     staged = computed_once(staged.withColumn("pos", F.col("pos").cast("int")))
-    distinct = staged.repartition("response_seq").dropDuplicates(["response_seq", "pos"])
+    # Landed copies of a response decode to identical rows: drop exact
+    # duplicates (a hash aggregate) within the response_seq clustering.
+    distinct = staged.repartition("response_seq").distinct()
     bad = (F.col("r.c_status") == "error") | (F.col("r.o_status") == "error")
     any_bad = F.max(bad).over(Window.partitionBy("response_seq"))
     return distinct.withColumn("usable", F.col("body_error").isNull() & ~any_bad)
@@ -170,8 +172,7 @@ def _records(responses: DataFrame, usable_only: bool = False) -> DataFrame:
 
 def explode_profiles(responses: DataFrame) -> DataFrame:
     """One row per returned record: ``(response_seq, pos, fetched_at, record)``."""
-    return _records(responses).select("response_seq", "pos", "fetched_at",
-                                      F.to_json("r.rec").alias("record"))
+    return _records(responses).select("response_seq", "pos", "fetched_at", F.col("r.record").alias("record"))
 
 
 def decode_characters(responses: DataFrame) -> DataFrame:
