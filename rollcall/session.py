@@ -28,6 +28,8 @@ def build_session(master: str | None = None, app_name: str = "rollcall",
     # Skip capturing the Python call site of every Column call: the decoders
     # build large expression trees and the capture dominates their build time.
     builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    # Checkpoints written by the reports are removed once no DataFrame uses them.
+    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     for key, value in {**REQUIRED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -45,6 +45,7 @@ def test_upserts(spark, data_dir, folder):
 
 
 def test_fresh_boundary(spark):
+    # made-up membership rows around the 48-hour boundary
     as_of = datetime(2026, 3, 10, tzinfo=timezone.utc)
     rows = [(1, 10, as_of - timedelta(hours=48)), (2, 10, as_of - timedelta(hours=47, minutes=59)),
             (3, 0, None), (4, 5, as_of)]

@@ -110,6 +110,7 @@ def test_status_partition_of_frames(spark, data_dir):
 
 
 def test_subscription_filter(spark):
+    # made-up frames for the test
     rows = [(1, T0, '{"payload":{"character_id":"1","world_id":"2","event_name":"PlayerLogin"}}'),
             (2, T0, '{"payload":{"character_id":"2","world_id":"3","event_name":"PlayerLogin"}}'),
             (3, T0, '{"payload":{"character_id":"3","world_id":"8","event_name":"PlayerLogout"}}'),

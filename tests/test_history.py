@@ -18,6 +18,7 @@ T0 = datetime(2026, 3, 2, tzinfo=timezone.utc)
 
 
 def test_refresh_example(spark):
+    # made-up events of one character at hours 0, 30, 48, 60 and 96
     hours = [0, 30, 48, 60, 96]
     rows = [(i, T0 + timedelta(hours=h), '{"payload":{"character_id":"1","world_id":"1","event_name":"X"}}')
             for i, h in enumerate(hours)]

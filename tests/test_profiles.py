@@ -100,6 +100,7 @@ def test_issues_and_voiding(spark):
 
 
 def test_lookup_yield_counts(spark):
+    # a made-up lookup response, landed twice
     body = json.dumps({"character_list": [
         {"character_id": "1", "faction_id": "1", "world_id": "2"},
         {"character_id": "3", "faction_id": "1", "world_id": "2"}]})
