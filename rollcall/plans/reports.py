@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rollcall.operators import (activity, caches, feed_quality, frames, gauges, history,
                                 presence, profiles, series, sessions)
+from rollcall.session import checkpointed
 from rollcall.sources.tables import Tables
 
 def _events(t: Tables) -> DataFrame:
@@ -22,12 +23,12 @@ def _events(t: Tables) -> DataFrame:
     neighbours and summaries) then scan the stored typed rows instead of
     parsing every frame again per branch; the checkpoint also cuts lineage.
     """
-    return frames.event_rows(t.frames).checkpoint(eager=True)
+    return checkpointed(frames.event_rows(t.frames))
 
 
 def _profiles(t: Tables) -> DataFrame:
     """Typed records of the folder's usable responses, checkpointed once."""
-    return profiles.normalize_profiles(t.responses).checkpoint(eager=True)
+    return checkpointed(profiles.normalize_profiles(t.responses))
 
 
 # Reporting instants of the feed month: the cache check at its start, the

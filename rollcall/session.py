@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every rollcall job expects: UTC day and hour boundaries, strict
 # JSON (duplicate keys rejected by try_parse_json), adaptive execution with
@@ -49,9 +49,7 @@ def work_root(spark: SparkSession) -> str:
     Jobs write their tables and stream checkpoints below it, so it must be a
     location every executor sees (HDFS, S3, a shared mount).
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
@@ -62,3 +60,15 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared work root."""
     return f"{work_root(spark)}/rollcall/{job}/{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Reliable, eager checkpoint of ``df`` under ``spark.checkpoint.dir``.
+
+    Cuts the lineage of iterative and multi-branch plans so a lost executor
+    recomputes from stored rows, not from the raw input.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(work_root(df.sparkSession))
+    return df.checkpoint(eager=True)
