@@ -109,3 +109,16 @@ def login_rate_windows(events: DataFrame, window: str = "5 minutes") -> DataFram
     e = event_time(one_per_seq(logins(events)))
     return (e.groupBy(F.window("event_time", window).start.alias("window_start"), "world_id")
             .agg(F.count(F.lit(1)).alias("logins")))
+
+
+def outfit_activity_daily(events: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Distinct active members per UTC day and outfit, by each character's cached outfit.
+
+    A character counts for the outfit its membership row names (outfit 0 and
+    characters without a row are left out) on every day it sends any event.
+    """
+    active = events.select("character_id", F.to_date("received_at").alias("day")).distinct()
+    members = memberships.where(F.col("outfit_id").isNotNull() & (F.col("outfit_id") != 0)).select(
+        "character_id", "outfit_id")
+    return (active.join(members, "character_id").groupBy("day", "outfit_id")
+            .agg(F.count(F.lit(1)).alias("active_members")))

@@ -18,7 +18,10 @@ from rollcall.functions.time import seconds_between, ts_lit
 from rollcall.operators.frames import presence_rows
 from rollcall.operators.ordered import neighbour_in_key, running_total, time_bucket
 
-BUCKET = "1 hour"
+# Time slot splitting one character's ordered history across tasks: with
+# one-minute slots a character producing a third of a month's feed is spread
+# over ~43,000 window partitions.
+BUCKET = "1 minute"
 
 
 def transitions(events: DataFrame, key: list[str] | None = None, bucket: str = BUCKET) -> DataFrame:

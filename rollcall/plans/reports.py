@@ -345,3 +345,10 @@ def profile_resolution_delay(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return caches.profile_resolution_delay(frames.event_rows(t.frames), profiles.normalize_profiles(t.responses),
                                            t.character_names)
+
+
+def outfit_activity_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct active members per day and outfit, using the refreshed membership cache."""
+    t = Tables(spark, root)
+    memberships = caches.upsert_memberships(t.character_outfit, profiles.normalize_profiles(t.responses))
+    return activity.outfit_activity_daily(frames.event_rows(t.frames), memberships)
