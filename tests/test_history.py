@@ -5,8 +5,6 @@ import os
 from collections import defaultdict
 from datetime import datetime, timedelta, timezone
 
-import pytest
-
 from rollcall.operators import frames as fr
 from rollcall.operators import history, profiles
 from rollcall.plans import reports

@@ -1,7 +1,6 @@
 """Jobs write their tables and agree with the read-only reports."""
 
 import os
-from datetime import datetime, timezone
 
 import pytest
 
