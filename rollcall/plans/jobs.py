@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.operators import caches, frames, gauges, presence, profiles
-from rollcall.session import new_run_dir
+from rollcall.session import checkpointed, new_run_dir
 from rollcall.sources import state_store
 from rollcall.sources.exposition import write_exposition
 from rollcall.sources.tables import Tables
@@ -149,19 +149,28 @@ def restart_resume(spark: SparkSession, root: str, out: str | None = None) -> Da
     return resume_roster(spark, root, out)
 
 
+def decoded_frames(frames_df: DataFrame) -> DataFrame:
+    """Every landed frame decoded once and checkpointed; the text is kept only for rejects."""
+    o = frames.frame_outcomes(frames_df, keep_value=True)
+    return checkpointed(o.withColumn("value", F.when(F.col("status") == "rejected", F.col("value"))))
+
+
 def tracker_batch(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The whole tracker over landed history; returns both gauges as rows.
 
-    Quarantines rejected frames, records profile issues and voids bad
-    responses, writes the refreshed caches and the online set, then computes
-    both gauges from the stored tables. Columns: family, alias, name,
-    faction, server, online.
+    Decodes the frames once, quarantines rejected frames, records profile
+    issues and voids bad responses, writes the refreshed caches and the
+    online set, then computes both gauges from the stored tables. Columns:
+    family, alias, name, faction, server, online.
     """
     out = _out(spark, out, "tracker_batch")
     t = Tables(spark, root)
-    state_store.write_table(frames.rejected_frames(t.frames), out, "quarantine")
+    decoded = decoded_frames(t.frames)
+    state_store.write_table(frames.one_per_seq(decoded.where(F.col("status") == "rejected")
+                                               .select("seq", "value", "reason")), out, "quarantine")
     c = refresh_caches(spark, root, out)
-    state_store.write_table(presence.presence_reset(t.frames, t.resets), out, "online_players")
+    live = decoded.where((F.col("status") == "event") & (F.col("seq") >= presence.last_reset_seq(t.resets)))
+    state_store.write_table(presence.presence_snapshot(live.select(*frames.EVENT_COLUMNS)), out, "online_players")
     online = state_store.read_state(spark, out, "online_players")
     outfit, players = gauges_from_state(online, c["character_names"], c["character_outfit"],
                                         c["outfit_names"], t.faction_names, t.world_names)
