@@ -215,7 +215,11 @@ def decode_outfits(responses: DataFrame) -> DataFrame:
 
 def profile_issues(responses: DataFrame) -> DataFrame:
     """Warnings and errors per response: ``(response_seq, pos, issue, field)``."""
-    parsed = parsed_responses(responses)
+    return issues_of(parsed_responses(responses))
+
+
+def issues_of(parsed: DataFrame) -> DataFrame:
+    """``profile_issues`` of already parsed responses (see ``parsed_responses``)."""
     body_rows = one_per_response(parsed).where(F.col("body_error").isNotNull()).select(
         "response_seq", F.lit(None).cast("int").alias("pos"), F.lit("error").alias("issue"),
         F.col("body_error").alias("field"))
@@ -242,7 +246,12 @@ def normalize_profiles(responses: DataFrame) -> DataFrame:
     leader_id, member_count, time_created. A record without world gets name ''
     and world 0; an absent or leaderless outfit gets outfit id 0.
     """
-    r = _records(responses, usable_only=True)
+    return records_of(parsed_responses(responses))
+
+
+def records_of(parsed: DataFrame) -> DataFrame:
+    """``normalize_profiles`` of already parsed responses (see ``parsed_responses``)."""
+    r = record_rows(parsed).where("usable")
     nw = F.col("r.c_status") == "no_world"
     cols = _outfit_select(F.col("r.o_status"))
     return r.select(

@@ -57,9 +57,9 @@ def frames_ingest(spark: SparkSession, root: str, out: str | None = None) -> Dat
 def responses_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Land responses as typed profile records of usable responses plus an issues table."""
     out = _out(spark, out, "responses_ingest")
-    responses = Tables(spark, root).responses
-    state_store.write_table(profiles.profile_issues(responses), out, "profile_issues")
-    state_store.write_table(profiles.normalize_profiles(responses), out, "profiles")
+    parsed = checkpointed(profiles.parsed_responses(Tables(spark, root).responses))
+    state_store.write_table(profiles.issues_of(parsed), out, "profile_issues")
+    state_store.write_table(profiles.records_of(parsed), out, "profiles")
     return state_store.read_state(spark, out, "profiles")
 
 
@@ -78,8 +78,9 @@ def refresh_caches(spark: SparkSession, root: str, out: str) -> dict[str, DataFr
     typed records are stored once and the three upserts read that table.
     """
     t = Tables(spark, root)
-    state_store.write_table(profiles.profile_issues(t.responses), out, "profile_issues")
-    state_store.write_table(profiles.normalize_profiles(t.responses), out, "profiles")
+    parsed = checkpointed(profiles.parsed_responses(t.responses))
+    state_store.write_table(profiles.issues_of(parsed), out, "profile_issues")
+    state_store.write_table(profiles.records_of(parsed), out, "profiles")
     records = spark.read.parquet(state_store.table_dir(out, "profiles"))
     state_store.write_table(caches.upsert_characters(t.character_names, records), out, "character_names")
     state_store.write_table(caches.upsert_outfits(t.outfit_names, records), out, "outfit_names")
