@@ -187,34 +187,44 @@ def session_stream(spark: SparkSession, root: str, out: str | None = None) -> Da
 # ---------------------------------------------------------------- login rate
 
 def run_login_rate_stream(spark: SparkSession, frame_stream: DataFrame, out: str, restarts: int = 1,
-                          window: str = "5 minutes", watermark: str = "10 minutes") -> DataFrame:
+                          window: str = "5 minutes", watermark: str = "10 minutes",
+                          frames_at_end: DataFrame | None = None) -> DataFrame:
     """Logins per event-time window and world under a watermark.
 
-    Windows update while open and late events beyond the watermark are
-    dropped; each micro-batch's updated windows are stored and the latest
-    value per window wins, so windows still open at the end of the input are
-    reported with what they hold.
+    The stream appends each window once the watermark has passed its end
+    (late events beyond the watermark are dropped) to an exactly-once file
+    sink. Windows the watermark has not closed when the input ends are then
+    reported from a batch count over ``frames_at_end`` (the same frames), so
+    every window with on-time logins appears.
     """
     _streaming_session(spark)
+
+    def counts(events: DataFrame) -> DataFrame:
+        # Group by the window itself so the watermark can close it.
+        return (events.groupBy(F.window("event_time", window).alias("w"), "world_id")
+                .agg(F.count(F.lit(1)).alias("logins"))
+                .select(F.col("w.start").alias("window_start"), "world_id", "logins"))
+
     ev = event_time(logins(frames.event_rows(frame_stream)))
-    counts = (ev.withWatermark("event_time", watermark).dropDuplicates(["seq", "event_time"])
-              .groupBy(F.window("event_time", window).start.alias("window_start"), "world_id")
-              .agg(F.count(F.lit(1)).alias("logins")))
+    closed = counts(ev.withWatermark("event_time", watermark).dropDuplicates(["seq", "event_time"]))
     path = f"{out}/windows"
 
     def build():
-        return counts.writeStream.outputMode("update").foreachBatch(
-            lambda df, bid: _write_batch(df, path, bid))
+        return closed.writeStream.outputMode("append").format("parquet").option("path", path)
 
     run_to_end(build, f"{out}/checkpoint", restarts)
-    return (_batches(spark, path).groupBy("window_start", "world_id")
-            .agg(F.max_by("logins", "batch_id").alias("logins")))
+    final = spark.read.parquet(path)
+    if frames_at_end is None:
+        return final
+    open_windows = counts(event_time(frames.one_per_seq(logins(frames.event_rows(frames_at_end)))))
+    return final.unionByName(open_windows.join(final, ["window_start", "world_id"], "left_anti"))
 
 
 def login_rate_windows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Logins per five-minute event-time window and world, with a ten-minute watermark."""
     out = out or new_run_dir(spark, "login_rate_windows")
-    return run_login_rate_stream(spark, read_stream(spark, root, "frames"), out)
+    return run_login_rate_stream(spark, read_stream(spark, root, "frames"), out,
+                                 frames_at_end=Tables(spark, root).frames)
 
 
 # ---------------------------------------------------------------- gauges

@@ -96,8 +96,11 @@ def test_login_rate_windows_bounds(spark, src, scratch):
     import pandas as pd
     landing, stream = _two_phase(spark, src, scratch, parts=4, max_files=1)
     land(src, "frames", "seq", landing, 4, 2, 4)
+    from rollcall.sources.tables import read_frames
+    everything = read_frames(spark, landing)
     got = {(utc_ts(r.window_start), r.world_id): r.logins
-           for r in streams.run_login_rate_stream(spark, stream(), os.path.join(scratch, "w")).collect()}
+           for r in streams.run_login_rate_stream(spark, stream(), os.path.join(scratch, "w"),
+                                                  frames_at_end=everything).collect()}
     full, ontime = {}, {}
     latest = None
     for seq, at, cid, name, wid, stamp in model.valid_events(model.decode_frames(frames_rows(src))):
