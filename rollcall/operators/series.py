@@ -45,16 +45,32 @@ def restart_points(resets: DataFrame) -> list:
     return [(r["seq"], r["started_at"]) for r in rows]
 
 
+# Up to this many restarts are looked up with a compiled CASE chain; longer
+# restart logs use an array search.
+CASE_LIMIT = 64
+
+
 def run_of(seq: Column, points: list) -> Column:
     """The seq of the last restart at or before ``seq``."""
-    starts = F.array(*[F.lit(p[0]).cast("bigint") for p in points]) if points else F.array().cast("array<bigint>")
-    return F.coalesce(F.try_element_at(F.filter(starts, lambda s: s <= seq), F.lit(-1)), F.lit(-(2 ** 63)))
+    none = F.lit(-(2 ** 63)).cast("bigint")
+    if len(points) <= CASE_LIMIT:
+        out = none
+        for p in points:
+            out = F.when(seq >= F.lit(p[0]).cast("bigint"), F.lit(p[0]).cast("bigint")).otherwise(out)
+        return out
+    starts = F.array(*[F.lit(p[0]).cast("bigint") for p in points])
+    return F.coalesce(F.try_element_at(F.filter(starts, lambda s: s <= seq), F.lit(-1)), none)
 
 
 def run_end(run_seq: Column, points: list) -> Column:
     """When the run starting at ``run_seq`` was cut by the next restart (null if none)."""
     if not points:
         return F.lit(None).cast("timestamp")
+    if len(points) <= CASE_LIMIT:
+        out = F.lit(None).cast("timestamp")
+        for p in reversed(points):
+            out = F.when(run_seq < F.lit(p[0]).cast("bigint"), F.lit(p[1]).cast("timestamp")).otherwise(out)
+        return out
     marks = F.array(*[F.struct(F.lit(p[0]).cast("bigint").alias("seq"),
                                F.lit(p[1]).cast("timestamp").alias("started_at")) for p in points])
     later = F.filter(marks, lambda r: r["seq"] > run_seq)

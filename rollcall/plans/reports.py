@@ -286,8 +286,8 @@ def restart_resume_roster(spark: SparkSession, root: str) -> DataFrame:
 
 def gauge_series(spark: SparkSession, root: str, start: str = FIRST_TICK, end: str = MONTH_END) -> DataFrame:
     t = Tables(spark, root)
-    return series.gauge_series(_events(t), t.resets, t.character_names, _profiles(t), t.faction_names,
-                               t.world_names, start, end)
+    return series.gauge_series(_events(t), t.resets, t.character_names, profiles.normalize_profiles(t.responses),
+                               t.faction_names, t.world_names, start, end)
 
 
 # ---------------------------------------------------------------- history
@@ -335,8 +335,9 @@ def online_count_forecast(spark: SparkSession, root: str, horizon_hours: int = 2
     """
     from rollcall.operators import forecast
     t = Tables(spark, root)
-    history = series.gauge_series(_events(t), t.resets, t.character_names, _profiles(t), t.faction_names,
-                                  t.world_names, start, end)
+    history = series.gauge_series(_events(t), t.resets, t.character_names,
+                                  profiles.normalize_profiles(t.responses), t.faction_names, t.world_names,
+                                  start, end)
     return forecast.seasonal_forecast(history, end, horizon_hours, history_days)
 
 
