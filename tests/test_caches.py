@@ -129,3 +129,18 @@ def test_profile_resolution_delay(spark, data_dir):
         assert got[c][0] == at
         if at is not None:
             assert abs(got[c][1] - (at - f).total_seconds()) < 1e-6
+
+
+def test_batches_with_shards(spark):
+    rows = [(7000 + i, (i * 37) % 1009) for i in range(700)]
+    stale = spark.createDataFrame(rows, "character_id long, first_seq long")
+    got = caches.lookup_batches(stale, 40, shards=3).collect()
+    assert sorted(r.character_id for r in got) == sorted(c for c, _ in rows)
+    first = dict(rows)
+    for shard in {r.shard for r in got}:
+        mine = sorted((r for r in got if r.shard == shard), key=lambda r: (r.batch_no, r.pos))
+        assert [r.character_id for r in mine] == sorted((r.character_id for r in mine), key=lambda c: first[c])
+        sizes = {}
+        for r in mine:
+            sizes[r.batch_no] = sizes.get(r.batch_no, 0) + 1
+        assert all(v == 40 for k, v in sizes.items() if k < max(sizes))
