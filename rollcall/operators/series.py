@@ -150,3 +150,11 @@ def gauge_series(events: DataFrame, resets: DataFrame, characters: DataFrame, pr
                .rowsBetween(Window.unboundedPreceding, 0))))
     return run.where(F.col("online") > 0).select("tick", "faction", "server",
                                                   F.col("online").cast("bigint").alias("online"))
+
+
+def gauge_daily_peak(series_df: DataFrame) -> DataFrame:
+    """Per UTC day and label set: the highest hourly count and the first tick reaching it."""
+    best = series_df.groupBy(F.to_date("tick").alias("day"), "faction", "server").agg(
+        F.max(F.struct(F.col("online"), (-F.unix_micros("tick")).alias("_neg"), F.col("tick"))).alias("m"))
+    return best.select("day", "faction", "server", F.col("m.online").alias("peak_online"),
+                       F.col("m.tick").alias("peak_tick"))

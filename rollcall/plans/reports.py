@@ -353,3 +353,8 @@ def outfit_activity_daily(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     memberships = caches.upsert_memberships(t.character_outfit, profiles.normalize_profiles(t.responses))
     return activity.outfit_activity_daily(frames.event_rows(t.frames), memberships)
+
+
+def gauge_daily_peak(spark: SparkSession, root: str, start: str = FIRST_TICK, end: str = MONTH_END) -> DataFrame:
+    """Daily peak of the hourly players-online gauge per faction and server."""
+    return series.gauge_daily_peak(gauge_series(spark, root, start, end))
