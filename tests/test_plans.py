@@ -42,3 +42,37 @@ def test_frames_parsed_once(spark, data_dir):
     for name in ("decode_events", "rejected_frames", "valid_events", "presence_snapshot"):
         plan = _plan(getattr(reports, name)(spark, root))
         assert plan.count("parseJson") == 1, name
+
+
+def _window_partitions(plan: str) -> list[tuple[str, str]]:
+    """(partition spec, order spec) of every Window operator in a plan string."""
+    out = []
+    for line in plan.split("\n"):
+        i = line.find("Window [")
+        if i < 0 or "windowspecdefinition" not in line:
+            continue
+        groups, depth, start = [], 0, None
+        for j, ch in enumerate(line[i + len("Window "):], start=i + len("Window ")):
+            if ch == "[":
+                if depth == 0:
+                    start = j + 1
+                depth += 1
+            elif ch == "]":
+                depth -= 1
+                if depth == 0:
+                    groups.append(line[start:j])
+        if len(groups) >= 3:
+            out.append((groups[1], groups[2]))
+    return out
+
+
+@pytest.mark.parametrize("name", ["character_sessions", "membership_history", "character_moves",
+                                  "peak_concurrency_daily", "gauge_series"])
+def test_windows_partitioned(spark, data_dir, name):
+    df = getattr(reports, name)(spark, os.path.join(data_dir, "sf0.001"))
+    df.write.format("noop").mode("overwrite").save()
+    windows = _window_partitions(_plan(df))
+    assert windows, name
+    for part, order in windows:
+        # the only global window allowed runs over one row per time bucket
+        assert part.strip() or order.strip().startswith("_b"), (name, part, order)
