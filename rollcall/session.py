@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,13 +49,19 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write their tables and stream checkpoints below it, so it must be a
-    location every executor sees (HDFS, S3, a shared mount).
+    location every executor sees (HDFS, S3, a shared mount). Where it is unset,
+    a local session, whose executors are threads of one process, gets a new
+    temporary folder; a cluster session gets an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "before running jobs that write tables or checkpoints")
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "before running jobs that write tables or checkpoints")
+        root = tempfile.mkdtemp(prefix="rollcall-")
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
