@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,21 +15,30 @@ from tokenizers import Tokenizer
 
 from rollcall.llm.batches import slices
 
-#: Unicode white space. A word with the white space before it is encoded on its
-#: own: the tokenizer's own split never joins a word and white space after it.
-WHITE = "\t-\r \x85\xa0  -     　"
-PART = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
+#: Unicode white space. A text is encoded in parts that the tokenizer's own split
+#: never joins: it cuts before white space that follows other characters, and
+#: between letters and a full stop or comma.
+WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+PART = re.compile(rf" ?[^\W\d_]+(?=[.,])|[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
+#: The characters by which byte-level vocabularies write bytes: printable ones stand for themselves.
+PLAIN = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_NAMES = {b: b for b in PLAIN} | {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PLAIN)}
 
 
 class Encoded(dict):
     """Ids (native 32-bit integers as bytes) of text parts, each encoded once while it is remembered."""
 
-    def __init__(self, tokenizer: str, most: int = 400_000):
+    def __init__(self, tokenizer: str, most: int = 1_000_000):
         self.tokenizer, self.most = Tokenizer.from_str(tokenizer), most
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.model = self.tokenizer.model
 
     def __missing__(self, part: str) -> bytes:
-        ids = array("I", self.tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
+        if part.removeprefix(" ").isalpha():  # a single word needs no further split
+            word = part.encode().decode("latin-1").translate(BYTE_NAMES)
+            ids = array("I", [t.id for t in self.model.tokenize(word)]).tobytes()
+        else:
+            ids = array("I", self.tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
         if len(part) < 100:
             if len(self) >= self.most:
                 self.clear()
@@ -39,6 +49,12 @@ class Encoded(dict):
         return b"".join(map(self.__getitem__, PART.findall(text)))
 
 
+@lru_cache(maxsize=1)
+def encoder(tokenizer: str) -> Encoded:
+    """The encoder of a worker process, which later tasks go on using."""
+    return Encoded(tokenizer)
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int = 0) -> DataFrame:
     """Tokenise ``docs`` (doc_id, text) and cut them into pieces of at most ``capacity`` ids.
 
@@ -55,7 +71,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end
     last = array("I", [end_id]).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoded = Encoded(shared.value)
+        encoded = encoder(shared.value)
         for batch in slices(batches, "text"):
             out = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
