@@ -17,7 +17,7 @@ from rollcall.session import checkpointed
 GRAM = 8      # words whose hash decides which suffixes are kept
 WINDOW = 24   # one suffix is kept in every so many consecutive positions, at least
 WORD = re.compile(rb"[^ \t-\r]+")
-GROUP_ROWS = 20_000  # larger groups of equal beginnings are divided
+GROUP_ROWS = 2_000  # larger groups of equal beginnings are divided
 
 
 def _hashes(text: str | None) -> np.ndarray:
