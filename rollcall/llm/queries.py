@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm import decontamination, language_id, packing, simhash, suffix_dedup
+from rollcall.llm import (decontamination, language_id, license_scan, packing, quality_rules, sharding, simhash,
+                          suffix_dedup)
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -67,6 +68,29 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of every document and whether the quality rules keep it."""
+    return quality_rules.judged(_table(spark, root, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        *quality_rules.MEASURES)
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Eight shards with equal numbers of documents, equal texts together."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, root, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.xxhash64(text, F.crc32(text.cast("binary"))).alias("same_text"))
+    return sharding.balanced_shards(docs, "same_text").select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices in every document."""
+    return license_scan.license_notices(_table(spark, root, "documents"))
+
+
 # Stages of the corpus pipeline: functions of (spark, docs, root)
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
