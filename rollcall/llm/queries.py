@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm import (decontamination, language_id, license_scan, packing, quality_rules, sharding, simhash,
-                          suffix_dedup)
+from rollcall.llm import (decontamination, language_id, language_model, license_scan, packing, quality_rules, sharding,
+                          simhash, suffix_dedup)
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -62,6 +62,13 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     return suffix_dedup.shared_passages(_table(spark, root, "documents"))
 
 
+def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document; a fifth of the documents is held out from training."""
+    docs = _table(spark, root, "documents").withColumn("training", _id_part(5) != 1)
+    return language_model.scored(docs).select(
+        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(_table(spark, root, "documents"))
