@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.llm.batches import small_batches
+
 FOUND = "struct<n_words:bigint, hits:array<struct<start:bigint,end:bigint>>, items:array<string>>"
 FOUND_ARROW = pa.struct([("n_words", pa.int64()),
                          ("hits", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
@@ -175,6 +177,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window_words: int = 10,
     block. Null and empty texts have no words; a null item_id reads as ''. All
     other columns and repeated rows pass through; an empty benchmark finds nothing.
     """
+    small_batches(docs.sparkSession)
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"),
                              F.coalesce("text", F.lit("")).alias("text"))
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -203,4 +206,4 @@ def _finder(docs: DataFrame, texts: list[str], names: list[str], window_words: i
             out += _search(texts[a:b], before[a:b], items, names, tables)
         return pa.array(out, FOUND_ARROW)
 
-    return search
+    return search.asNondeterministic()  # else Spark repeats the search for each filter on its result

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.batches import slices
+from rollcall.llm.batches import slices, small_batches
 
 UNKNOWN = "und"
 FEATURES = 1 << 15
@@ -89,6 +89,7 @@ def train(docs: DataFrame, documents_per_language: int = 2000, smoothing: float
     chosen by a hash of the id; a language has as many texts in the model as
     another one. Rows without text or language are left out.
     """
+    small_batches(docs.sparkSession)
     docs = docs.where("lang is not null and text is not null")
     share = docs.groupBy("lang").agg((F.lit(float(documents_per_language)) / F.count("*")).alias("share"))
     dice = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
@@ -200,6 +201,7 @@ def language(docs: DataFrame, model: Model, penalty: float = 20.0) -> Column:
     its share of them. A text that is null or has no letter gets 'und', score 0
     and no spans, and so does every text if the model has no language.
     """
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf(RESULT)
@@ -210,4 +212,5 @@ def language(docs: DataFrame, model: Model, penalty: float = 20.0) -> Column:
             out += _identify(piece.column("text").to_pylist(), shared.value, penalty)
         return pa.array(out, RESULT_ARROW)
 
-    return identify(F.col("text"))
+    # Spark would otherwise repeat the work for each filter on the result
+    return identify.asNondeterministic()(F.col("text"))

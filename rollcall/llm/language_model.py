@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.batches import slices
+from rollcall.llm.batches import slices, small_batches
 from rollcall.session import checkpointed
 
 EMBEDDING, HIDDEN = 16, 24
@@ -256,6 +256,7 @@ def scored(docs: DataFrame, training: str = "training", share: int = 8, rounds:
     others are joined. Texts that are null or blank have the end token alone.
     Without training documents all scores are 0.
     """
+    small_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(training, F.lit(False)).alias("training"))
     train = docs.where("training")
     counts = checkpointed(train.select("text").mapInArrow(_count, "word binary, n long")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from rollcall.llm.batches import slices
+from rollcall.llm.batches import slices, small_batches
 
 #: Unicode white space. A text is encoded in parts that the tokenizer's own split
 #: never joins: it cuts before white space that follows other characters, and
@@ -28,7 +28,7 @@ BYTE_NAMES = {b: b for b in PLAIN} | {b: 256 + i for i, b in enumerate(b for b i
 class Encoded(dict):
     """Ids (native 32-bit integers as bytes) of text parts, each encoded once while it is remembered."""
 
-    def __init__(self, tokenizer: str, most: int = 1_000_000):
+    def __init__(self, tokenizer: str, most: int = 500_000):
         self.tokenizer, self.most = Tokenizer.from_str(tokenizer), most
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.model = self.tokenizer.model
@@ -64,6 +64,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end
     integers. ``tokenizer_path`` is read on the driver and names the JSON file of
     a byte-level BPE with the split pattern that its ``use_regex`` stands for.
     """
+    small_batches(docs.sparkSession)
     with open(tokenizer_path, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary"

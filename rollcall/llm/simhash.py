@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.batches import whole_groups
+from rollcall.llm.batches import small_batches, whole_groups
 from rollcall.llm.components import components
 from rollcall.session import checkpointed
 
@@ -124,6 +124,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     link like others. Rows with equal or null doc_id are kept; null ids are
     ignored when the smallest is taken. ``fingerprint`` is a signed long.
     """
+    small_batches(docs.sparkSession)
     printed = checkpointed(fingerprints(docs, shingle_words))
     prints = printed.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
     roots = components(close_pairs(prints.select("fingerprint"), max_distance))

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.llm.batches import slices
+from rollcall.llm.batches import slices, small_batches
 from rollcall.session import checkpointed
 
 GRAM = 8      # words whose hash decides which suffixes are kept
@@ -75,6 +75,7 @@ def shared_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """
     if min_words < WINDOW + GRAM:
         raise ValueError(f"min_words must be at least {WINDOW + GRAM}")
+    small_batches(docs.sparkSession)
     head = min_words - WINDOW + 1
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
 
@@ -204,7 +205,7 @@ def without_repeats(docs: DataFrame, passages: DataFrame) -> DataFrame:
                         pa.string())
 
     joined = docs.join(cuts, "doc_id", "left")
-    return (joined.withColumn("text", cut("text", "_cuts"))
+    return (joined.withColumn("text", cut.asNondeterministic()("text", "_cuts"))
             .where("_cuts is null or length(text) > 0").select(*docs.columns))
 
 
