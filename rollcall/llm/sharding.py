@@ -28,7 +28,7 @@ def _propagate(linked: DataFrame, quota: list[int], shards: int) -> DataFrame:
     ``linked`` has (row, group, shard). A shard with less than 1 % of its quota
     left is closed. Where more documents want to go to a shard than it has room
     for, a hash admits the share that fits: whole groups, or single documents of
-    groups larger than a tenth of a shard. Ends when nothing moves.
+    groups larger than that room. Ends when nothing moves.
     """
     for turn in range(ROUNDS):
         load = _per_shard(linked, "shard", shards)
@@ -39,11 +39,14 @@ def _propagate(linked: DataFrame, quota: list[int], shards: int) -> DataFrame:
         allowed = F.zip_with("members", F.array(*map(F.lit, is_open)), lambda n, o: F.when(o, n).otherwise(F.lit(-1)))
         members = members.select("group", "members", F.array_max(allowed).alias("most"),
                                  (F.array_position(allowed, F.array_max(allowed)) - 1).cast("int").alias("target"))
-        here = F.get("members", "shard")
-        moves = (F.col("most") > 0) & ((F.col("most") > here) | (F.col("most") == here) & (F.col("target") < F.col("shard")))
+        here, size = F.get("members", "shard"), F.aggregate("members", F.lit(0).cast("long"), lambda a, b: a + b)
+        fits = size <= F.get(F.array(*map(F.lit, room)), "target")
+        gains = (F.col("most") > here) | (F.col("most") == here) & (F.col("target") < F.col("shard"))
+        # The rest of a divided group can't follow into a closed shard, so the group leaves it.
+        leaves = fits & (here < size) & ~F.get(F.array(*map(F.lit, is_open)), "shard")
+        moves = (F.col("most") > 0) & gains | (F.col("most") >= 0) & leaves
         wishes = checkpointed(linked.join(members, "group").select(
-            "row", "group", "shard", F.when(moves, F.col("target")).alias("target"),
-            (F.aggregate("members", F.lit(0).cast("long"), lambda a, b: a + b) > sum(quota) / shards / 10).alias("large")))
+            "row", "group", "shard", F.when(moves, F.col("target")).alias("target"), (~fits).alias("large")))
         demand = _per_shard(wishes.where("target is not null"), "target", shards)
         if not any(demand):
             break
