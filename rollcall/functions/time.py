@@ -26,7 +26,7 @@ def ts_lit(value: str | datetime) -> Column:
 
 def epoch_seconds_to_ts(seconds: Column) -> Column:
     """Epoch seconds to a timestamp; null when outside the timestamp range."""
-    return F.when(F.abs(seconds) <= F.lit(MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds))
+    return F.when(seconds.between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds))
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:

@@ -96,8 +96,10 @@ def event_time(events: DataFrame) -> DataFrame:
 
 def event_lateness(events: DataFrame, late_after_s: float = 60) -> DataFrame:
     """Per event world: events with an event time, how many arrive late, worst lateness."""
-    e = event_time(one_per_seq(events)).withColumn(
-        "lateness", seconds_between(F.col("received_at"), F.col("event_time")))
+    # In seconds as numbers: an event may carry a time that no timestamp can hold.
+    sent = F.col("event_time_text").cast("double") * 1e6
+    e = one_per_seq(events).where(F.col("event_time_text").rlike(DIGITS)).withColumn(
+        "lateness", (F.unix_micros("received_at") - sent) / 1e6)
     return e.groupBy("world_id").agg(
         F.count(F.lit(1)).alias("events"),
         F.count(F.when(F.col("lateness") > late_after_s, True)).alias("late"),

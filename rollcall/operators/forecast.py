@@ -1,10 +1,10 @@
 """Short-term forecast of the players-online gauge from its hourly history.
 
-A seasonal-profile model per label set: the expected count at an hour of
-day is the mean count at that hour over the last ``history_days`` days
-(hours with no row count as zero), scaled by how the most recent day
-compares with that window. It is a grouped aggregation and a join; nothing
-leaves the cluster.
+The expected count of a label set at an hour of day is its latest level plus
+what that hour usually differs from the day's mean. The level is a mean in which
+an hour counts half as much as one ``half_life_hours`` later; the hourly
+differences come from the whole history. Hours without a row count as zero. The
+model is a grouped aggregation and a join; nothing leaves the cluster.
 """
 
 from __future__ import annotations
@@ -14,29 +14,27 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.time import ts_lit
+from rollcall.functions.time import ts_lit, utc_instant
 
 
-def seasonal_forecast(history: DataFrame, end: str | datetime, horizon_hours: int = 24,
-                      history_days: int = 7, label_cols: tuple[str, ...] = ("faction", "server")) -> DataFrame:
-    """``(tick, faction, server, forecast)`` for the ``horizon_hours`` ticks after ``end``."""
+def seasonal_forecast(history: DataFrame, start: str | datetime, end: str | datetime, horizon_hours: int = 24,
+                      half_life_hours: float = 12.0, label_cols: tuple[str, ...] = ("faction", "server")) -> DataFrame:
+    """``(tick, faction, server, forecast)`` for the ``horizon_hours`` ticks after ``end``.
+
+    ``history`` has the non-zero counts of the whole hours from ``start`` to ``end``.
+    """
     last = ts_lit(end)
-    window_start = last - F.expr(f"INTERVAL {int(history_days)} DAYS")
-    recent_start = last - F.expr("INTERVAL 1 DAY")
-    h = history.where((F.col("tick") > window_start) & (F.col("tick") <= last))
-    hours = float(history_days * 24)
-    profile = (h.groupBy(*label_cols, F.hour("tick").alias("hour"))
-               .agg((F.sum("online") / F.lit(float(history_days))).alias("mean_at_hour")))
+    hours = int((utc_instant(end) - utc_instant(start)).total_seconds() // 3600) + 1
+    h = history.where((F.col("tick") >= ts_lit(start)) & (F.col("tick") <= last))
+    decay = 0.5 ** (1 / half_life_hours)
+    age = (F.unix_micros(last) - F.unix_micros("tick")) / 3.6e9
     level = h.groupBy(*label_cols).agg(
-        (F.sum("online") / F.lit(hours)).alias("mean_all"),
-        (F.sum(F.when(F.col("tick") > recent_start, F.col("online")).otherwise(0)) / F.lit(24.0))
-        .alias("mean_recent"))
-    ratio = F.when(F.col("mean_all") > 0, F.col("mean_recent") / F.col("mean_all")).otherwise(F.lit(1.0))
-    future = level.select(*label_cols, ratio.alias("ratio"),
-                          F.explode(F.sequence(last + F.expr("INTERVAL 1 HOUR"),
-                                               last + F.expr(f"INTERVAL {int(horizon_hours)} HOURS"),
-                                               F.expr("INTERVAL 1 HOUR"))).alias("tick"))
-    future = future.withColumn("hour", F.hour("tick"))
-    return (future.join(profile, [*label_cols, "hour"], "left")
-            .select("tick", *label_cols,
-                    (F.coalesce(F.col("mean_at_hour"), F.lit(0.0)) * F.col("ratio")).alias("forecast")))
+        (F.sum("online") / hours).alias("mean"),
+        (F.sum(F.col("online") * F.pow(F.lit(decay), age)) * ((1 - decay) / (1 - decay ** hours))).alias("level"))
+    by_hour = h.groupBy(*label_cols, F.hour("tick").alias("hour")).agg(F.sum("online").alias("sum"))
+    ticks = F.sequence(last + F.expr("INTERVAL 1 HOUR"), last + F.expr(f"INTERVAL {int(horizon_hours)} HOURS"),
+                       F.expr("INTERVAL 1 HOUR"))
+    future = level.select(*label_cols, "mean", "level", F.explode(ticks).alias("tick")).withColumn("hour", F.hour("tick"))
+    usual = F.coalesce("sum", F.lit(0)) * 24.0 / hours - F.col("mean")
+    return (future.join(by_hour, [*label_cols, "hour"], "left")
+            .select("tick", *label_cols, F.greatest(F.lit(0.0), F.col("level") + usual).alias("forecast")))

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollcall.session import checkpointed
+
 
 def time_bucket(ts: Column, width: str = "1 hour") -> Column:
     """Slot of ``ts`` of the given width; rises with ``ts``."""
@@ -76,16 +78,17 @@ def positions(df: DataFrame, order: list[str], group: list[str] | None = None,
     Rows are range-partitioned on ``group + order`` into ``slices`` and sorted
     within each slice; a row's position is the number of its group's rows in
     earlier slices (from a table with one row per slice and group) plus its
-    offset inside its slice. No task ever holds more than one slice.
+    offset inside its slice. No task ever holds more than one slice. The sliced
+    rows are stored first, so that both uses see the same slices.
     ``order`` should be unique within a group; ties get distinct positions.
     """
     group = group or []
     keys = [*group, *order]
     if slices is None:
         slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(slices, *keys).sortWithinPartitions(*keys)
-              .withColumn("_slice", F.spark_partition_id())
-              .withColumn("_idx", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))))
+    ranged = checkpointed(df.repartitionByRange(slices, *keys).sortWithinPartitions(*keys)
+                          .withColumn("_slice", F.spark_partition_id())
+                          .withColumn("_idx", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))))
     counts = ranged.groupBy("_slice", *group).agg(F.count(F.lit(1)).alias("_n"),
                                                  F.min("_idx").alias("_first"))
     before = counts.select(

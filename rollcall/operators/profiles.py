@@ -21,8 +21,7 @@ from rollcall.functions.plan import computed_once
 from rollcall.functions.time import epoch_seconds_to_ts
 
 # Outfit members that must be JSON strings when present.
-OUTFIT_TEXT_FIELDS = ["alias", "alias_lower", "name", "name_lower",
-                      "member_since_date", "time_created_date"]
+OUTFIT_TEXT_FIELDS = ["alias", "alias_lower", "name", "name_lower"]
 # Outfit members that must be quoted 64-bit integers once a leader is present.
 OUTFIT_NUMBER_FIELDS = ["leader_character_id", "member_count", "outfit_id",
                         "outfit_id_merged", "time_created"]
@@ -223,7 +222,7 @@ def issues_of(parsed: DataFrame) -> DataFrame:
     body_rows = one_per_response(parsed).where(F.col("body_error").isNotNull()).select(
         "response_seq", F.lit(None).cast("int").alias("pos"), F.lit("error").alias("issue"),
         F.col("body_error").alias("field"))
-    recs = record_rows(parsed.where(F.col("body_error").isNull()))
+    recs = record_rows(parsed)
     c_st, o_st = F.col("r.c_status"), F.col("r.o_status")
     issues = F.array(
         F.when(c_st == "no_world", F.struct(F.lit("no_world").alias("issue"), F.lit("world_id").alias("field"))),

@@ -27,54 +27,37 @@ def _order():
     return F.struct("response_seq", "pos")
 
 
-# Restart markers are one row per tracker process start; more than this
-# many means the table is not a restart log.
-MAX_RESTARTS = 100_000
+BEFORE_RUNS = -(2 ** 63)  # the run of events before the first restart
+SLOTS = 10_000
 
 
-def restart_points(resets: DataFrame) -> list:
-    """The restart markers ``(seq, started_at)`` in seq order, read once.
+def tracker_runs(resets: DataFrame) -> DataFrame:
+    """(run, next_run, cut_at): each tracker run's first seq, and the next one's with its start."""
+    marks = resets.groupBy("seq").agg(F.min("started_at").alias("started_at"))
+    first = resets.sparkSession.range(1).select(F.lit(BEFORE_RUNS).alias("seq"), F.lit(None).cast("timestamp").alias("started_at"))
+    order = Window.orderBy("seq")  # one row per process start
+    return first.unionByName(marks).select(
+        F.col("seq").alias("run"), F.lead("seq").over(order).alias("next_run"), F.lead("started_at").over(order).alias("cut_at"))
 
-    The table has one row per tracker process start, so it is read to the
-    driver (refusing anything larger than ``MAX_RESTARTS`` rows) and used as
-    a literal lookup array inside expressions.
+
+def with_run(events: DataFrame, runs: DataFrame) -> DataFrame:
+    """``events`` with the tracker run they belong to, by a join on slots of ``seq``.
+
+    A run has a row for each slot that it touches, so the table joined holds at
+    most ``SLOTS`` rows more than there are runs.
     """
-    rows = resets.select("seq", "started_at").orderBy("seq").limit(MAX_RESTARTS + 1).collect()
-    if len(rows) > MAX_RESTARTS:
-        raise ValueError(f"more than {MAX_RESTARTS} restart markers; not a restart log")
-    return [(r["seq"], r["started_at"]) for r in rows]
-
-
-# Up to this many restarts are looked up with a compiled CASE chain; longer
-# restart logs use an array search.
-CASE_LIMIT = 64
-
-
-def run_of(seq: Column, points: list) -> Column:
-    """The seq of the last restart at or before ``seq``."""
-    none = F.lit(-(2 ** 63)).cast("bigint")
-    if len(points) <= CASE_LIMIT:
-        out = none
-        for p in points:
-            out = F.when(seq >= F.lit(p[0]).cast("bigint"), F.lit(p[0]).cast("bigint")).otherwise(out)
-        return out
-    starts = F.array(*[F.lit(p[0]).cast("bigint") for p in points])
-    return F.coalesce(F.try_element_at(F.filter(starts, lambda s: s <= seq), F.lit(-1)), none)
-
-
-def run_end(run_seq: Column, points: list) -> Column:
-    """When the run starting at ``run_seq`` was cut by the next restart (null if none)."""
-    if not points:
-        return F.lit(None).cast("timestamp")
-    if len(points) <= CASE_LIMIT:
-        out = F.lit(None).cast("timestamp")
-        for p in reversed(points):
-            out = F.when(run_seq < F.lit(p[0]).cast("bigint"), F.lit(p[1]).cast("timestamp")).otherwise(out)
-        return out
-    marks = F.array(*[F.struct(F.lit(p[0]).cast("bigint").alias("seq"),
-                               F.lit(p[1]).cast("timestamp").alias("started_at")) for p in points])
-    later = F.filter(marks, lambda r: r["seq"] > run_seq)
-    return F.try_element_at(later, F.lit(1))["started_at"]
+    low, high = events.agg(F.coalesce(F.min("seq"), F.lit(0)), F.coalesce(F.max("seq"), F.lit(0))).first()
+    width = (high - low) // SLOTS + 1
+
+    def slot(seq: Column) -> Column:
+        return F.floor((F.least(F.greatest(seq, F.lit(low)), F.lit(high)) - low) / width)
+
+    last = F.coalesce(F.col("next_run") - 1, F.lit(high))
+    slots = runs.where(F.col("next_run").isNull() | (F.col("next_run") > low)).select(
+        "run", "next_run", F.explode(F.sequence(slot(F.col("run")), slot(last))).alias("_slot"))
+    inside = (F.col("seq") >= F.col("run")) & (F.col("next_run").isNull() | (F.col("seq") < F.col("next_run")))
+    return (events.withColumn("_slot", slot(F.col("seq"))).join(slots, "_slot").where(inside)
+            .drop("_slot", "next_run"))
 
 
 def presence_intervals(events: DataFrame, resets: DataFrame) -> DataFrame:
@@ -82,13 +65,11 @@ def presence_intervals(events: DataFrame, resets: DataFrame) -> DataFrame:
 
     ``events`` are decoded event rows (see ``frames.event_rows``).
     """
-    points = restart_points(resets)
-    ev = events.withColumn("run", run_of(F.col("seq"), points))
-    s = sessions(ev, key=["character_id", "run"])
+    runs = tracker_runs(resets)
+    s = sessions(with_run(events, runs), key=["character_id", "run"])
     # least() skips nulls: an open session ends at the next restart, if any.
-    until = F.least(F.col("ended_at"), run_end(F.col("run"), points))
-    return s.select("character_id", F.col("started_at").alias("online_from"),
-                    until.alias("online_until"))
+    return s.join(runs, "run").select("character_id", F.col("started_at").alias("online_from"),
+                                      F.least(F.col("ended_at"), F.col("cut_at")).alias("online_until"))
 
 
 def label_intervals(characters: DataFrame, profiles: DataFrame) -> DataFrame:

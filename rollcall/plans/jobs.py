@@ -64,11 +64,13 @@ def responses_ingest(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def presence_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Rebuild the online set since the last restart and write it as online_players."""
+    """Rebuild the online set since the last restart and write it as online_players.
+
+    Running the job again with the same ``out`` replaces the table's contents.
+    """
     out = _out(spark, out, "presence_job")
     t = Tables(spark, root)
-    state_store.write_table(presence.presence_reset(t.frames, t.resets), out, "online_players")
-    return state_store.read_state(spark, out, "online_players")
+    return state_store.replace_table(presence.presence_reset(t.frames, t.resets), out, "online_players")
 
 
 def refresh_caches(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from rollcall.operators import (activity, caches, feed_quality, frames, gauges, history,
                                 presence, profiles, series, sessions)
-from rollcall.session import checkpointed
+from rollcall.session import checkpointed, new_run_dir
+from rollcall.sources.state_store import save_and_reload
 from rollcall.sources.tables import Tables
 
 def _events(t: Tables) -> DataFrame:
@@ -183,19 +184,25 @@ def lookup_yield(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- caches
 
-def upsert_characters(spark: SparkSession, root: str) -> DataFrame:
+def upsert_characters(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge landed profiles into the character cache, write it below ``out`` and return it read back."""
     t = Tables(spark, root)
-    return caches.upsert_characters(t.character_names, profiles.normalize_profiles(t.responses))
+    merged = caches.upsert_characters(t.character_names, profiles.normalize_profiles(t.responses))
+    return save_and_reload(merged, out or new_run_dir(spark, "upsert_characters"), "character_names")
 
 
-def upsert_outfits(spark: SparkSession, root: str) -> DataFrame:
+def upsert_outfits(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge landed profiles into the outfit cache, write it below ``out`` and return it read back."""
     t = Tables(spark, root)
-    return caches.upsert_outfits(t.outfit_names, profiles.normalize_profiles(t.responses))
+    merged = caches.upsert_outfits(t.outfit_names, profiles.normalize_profiles(t.responses))
+    return save_and_reload(merged, out or new_run_dir(spark, "upsert_outfits"), "outfit_names")
 
 
-def upsert_memberships(spark: SparkSession, root: str) -> DataFrame:
+def upsert_memberships(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge landed profiles into the membership cache, write it below ``out`` and return it read back."""
     t = Tables(spark, root)
-    return caches.upsert_memberships(t.character_outfit, profiles.normalize_profiles(t.responses))
+    merged = caches.upsert_memberships(t.character_outfit, profiles.normalize_profiles(t.responses))
+    return save_and_reload(merged, out or new_run_dir(spark, "upsert_memberships"), "character_outfit")
 
 
 def fresh_memberships(spark: SparkSession, root: str, as_of: str = MONTH_START,
@@ -327,18 +334,18 @@ def outfit_roster_size(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- forecast
 
 def online_count_forecast(spark: SparkSession, root: str, horizon_hours: int = 24,
-                          history_days: int = 7, start: str = FIRST_TICK, end: str = MONTH_END) -> DataFrame:
+                          start: str = FIRST_TICK, end: str = MONTH_END) -> DataFrame:
     """Forecast of players online per faction and server for the hours after ``end``.
 
     Learns from the hourly gauge history (``gauge_series``): the seasonal
-    profile of each label set by hour of day over the last ``history_days``.
+    profile of each label set by hour of day, and its latest level.
     """
     from rollcall.operators import forecast
     t = Tables(spark, root)
     history = series.gauge_series(_events(t), t.resets, t.character_names,
                                   profiles.normalize_profiles(t.responses), t.faction_names, t.world_names,
                                   start, end)
-    return forecast.seasonal_forecast(history, end, horizon_hours, history_days)
+    return forecast.seasonal_forecast(history, start, end, horizon_hours)
 
 
 def profile_resolution_delay(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ def write_exposition(lines: DataFrame, path: str, replace: bool = False) -> str:
     is a single ordered document. The folder must not exist yet unless
     ``replace`` is set for an uncommitted earlier attempt of the same write.
     """
-    (lines.orderBy("family_no", "line_no").select("line").coalesce(1)
+    (lines.repartition(1).sortWithinPartitions("family_no", "line_no").select("line")
      .write.mode("overwrite" if replace else "errorifexists").option("lineSep", "\n").text(path))
     return path
 

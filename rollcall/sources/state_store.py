@@ -27,6 +27,31 @@ def write_table(df: DataFrame, root: str, name: str) -> str:
     return path
 
 
+def replace_table(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Store ``df`` as the current contents of a table and return them read back.
+
+    Each call writes a new ``version=N`` folder; ``read_current`` reads the last
+    complete one. Earlier versions stay until their owner removes them.
+    """
+    spark = df.sparkSession
+    version = max(_versions(spark, table_dir(root, name)), default=0) + 1
+    df.write.mode("errorifexists").parquet(f"{table_dir(root, name)}/version={version}")
+    return read_current(spark, root, name)
+
+
+def read_current(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The contents that ``replace_table`` stored last."""
+    path = table_dir(root, name)
+    done = [v for v in _versions(spark, path) if is_committed(spark, f"{path}/version={v}")]
+    return spark.read.parquet(f"{path}/version={max(done)}")
+
+
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    fs, p = _fs_path(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    return [int(n.removeprefix("version=")) for n in names if n.startswith("version=")]
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -33,26 +33,6 @@ def read_responses(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     return spark.read.schema(schemas.RESPONSES).format(fmt).load(path)
 
 
-# Raw feeds and the key their landed copies share.
-RAW_FEEDS = {"frames": "seq", "responses": "response_seq"}
-
-
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Spread a raw feed over all cores when its scan yields fewer splits.
-
-    Decoding JSON is CPU-bound; a landed file with one large row group is
-    read by one task. A redistribution is only added when the scan has fewer
-    partitions than the cluster has cores, so large inputs (thousands of
-    splits) are never reshuffled. It hashes on the copy key, which needs no
-    sort to be deterministic and leaves landed copies side by side, so the
-    later removal of copies needs no shuffle of its own.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df._jdf.rdd().getNumPartitions() < cores:
-        return df.repartition(cores, key)
-    return df
-
-
 class Tables:
     """Lazy access to the tables of one folder: ``Tables(spark, root).frames``."""
 
@@ -66,5 +46,4 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name not in schemas.BY_NAME:
             raise AttributeError(name)
-        df = read_table(self.spark, self.root, name)
-        return spread(df, RAW_FEEDS[name]) if name in RAW_FEEDS else df
+        return read_table(self.spark, self.root, name)

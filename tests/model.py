@@ -127,7 +127,7 @@ def sessions(events):
 
 # ---------------------------------------------------------------- profiles
 
-OUTFIT_TEXT = ("alias", "alias_lower", "name", "name_lower", "member_since_date", "time_created_date")
+OUTFIT_TEXT = ("alias", "alias_lower", "name", "name_lower")
 OUTFIT_NUM = ("leader_character_id", "member_count", "outfit_id", "outfit_id_merged", "time_created")
 
 

@@ -81,3 +81,16 @@ def test_tracker_batch_matches_reports(spark, src, scratch):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expect.collect()), key=str)
     assert os.path.isdir(os.path.join(scratch, "quarantine"))
     assert os.path.isdir(os.path.join(scratch, "online_players"))
+
+
+def test_presence_job_replaces_its_table(spark, src, data_dir, scratch):
+    jobs.presence_job(spark, src, scratch)
+    second = jobs.presence_job(spark, os.path.join(data_dir, "sf0.001"), scratch)
+    want = {r[0] for r in reports.presence_reset(spark, os.path.join(data_dir, "sf0.001")).collect()}
+    assert {r[0] for r in second.collect()} == want
+    assert {r[0] for r in state_store.read_current(spark, scratch, "online_players").collect()} == want
+
+
+def test_upserts_store_their_table(spark, src, scratch):
+    merged = reports.upsert_characters(spark, src, scratch)
+    assert merged.count() == state_store.read_state(spark, scratch, "character_names").count() > 0

@@ -107,3 +107,19 @@ def test_lookup_yield_counts(spark):
     df = responses_df(spark, [(1, T0, " 1, 2 ,2,,3 ", body), (1, T0, " 1, 2 ,2,,3 ", body)])
     (r,) = pr.lookup_yield(df).collect()
     assert (r.requested, r.returned, r.missing, r.usable) == (3, 2, 1, True)
+
+
+def test_odd_but_valid_records(spark):
+    """Made-up responses: an outfit time beyond any timestamp, a numeric member that is ignored, a bad count."""
+    outfit = {"outfit_id": "5", "outfit_id_merged": "0", "leader_character_id": "9", "member_count": "3", "alias": "A",
+              "name": "N", "time_created": str(-2 ** 63), "member_since_date": 7, "time_created_date": None}
+    good = {"character_list": [{"character_id": "1", "name": {"first": "x"}, "faction_id": "1", "world_id": "1",
+                                "outfit": outfit}], "returned": 1}
+    bad = {"character_list": [{"character_id": "2", "name": {"first": "y"}, "faction_id": "1"}], "returned": "1"}
+    df = spark.createDataFrame([(1, T0, "1", json.dumps(good)), (2, T0, "2", json.dumps(bad))],
+                               "response_seq long, fetched_at timestamp, request_ids string, body string")
+    row = pr.decode_outfits(df).where("response_seq = 1").first()
+    assert row.status == "ok" and row.time_created is None
+    assert [r.character_id for r in pr.normalize_profiles(df).collect()] == [1]
+    issues = {(r.response_seq, r.pos is None, r.issue) for r in pr.profile_issues(df).collect()}
+    assert issues == {(2, True, "error"), (2, False, "no_world")}
