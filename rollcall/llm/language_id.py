@@ -91,9 +91,12 @@ def train(docs: DataFrame, documents_per_language: int = 2000, smoothing: float
     """
     small_batches(docs.sparkSession)
     docs = docs.where("lang is not null and text is not null")
-    share = docs.groupBy("lang").agg((F.lit(float(documents_per_language)) / F.count("*")).alias("share"))
     dice = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = docs.join(share, "lang").where(dice < F.col("share")).select("lang", "text")
+    # One row per language comes to the driver, which needs their names for the model anyway.
+    share = F.lit(0.0)
+    for lang, n in docs.groupBy("lang").count().collect():
+        share = F.when(F.col("lang") == lang, documents_per_language / n).otherwise(share)
+    sample = docs.where(dice < share).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}

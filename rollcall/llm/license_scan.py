@@ -71,7 +71,8 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = Non
     ``dice`` are not compared. A line counts for the wording that it is most
     like (the first licence by name among equals).
 
-    One row per document and licence, with the best score and its line; no row
+    One row per document and licence, with the best score, its line and the
+    number of such lines and paragraphs; no row
     for texts without a notice, null texts and wordings of a single word. Rows
     with equal or null doc_id are reported together.
     """
