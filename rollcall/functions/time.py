@@ -20,7 +20,10 @@ def utc_instant(value: str | datetime) -> datetime:
     return value.astimezone(timezone.utc)
 
 
-def ts_lit(value: str | datetime) -> Column:
+def ts_lit(value: str | datetime | Column) -> Column:
+    """An instant as a timestamp column; a column (such as a scalar subquery) stays as it is."""
+    if isinstance(value, Column):
+        return value
     return F.lit(utc_instant(value)).cast("timestamp")
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.time import ts_lit
@@ -65,7 +65,7 @@ def upsert_memberships(current: DataFrame, profiles: DataFrame) -> DataFrame:
     return kept.unionByName(incoming)
 
 
-def fresh_memberships(memberships: DataFrame, as_of: str | datetime,
+def fresh_memberships(memberships: DataFrame, as_of: str | datetime | Column,
                       ttl_hours: int = TTL_HOURS) -> DataFrame:
     """Rows written strictly after ``as_of - ttl``; null ``updated`` is stale."""
     cutoff = ts_lit(as_of) - F.expr(f"INTERVAL {int(ttl_hours)} HOURS")
@@ -77,7 +77,7 @@ def pending_ids(events: DataFrame) -> DataFrame:
     return events.groupBy("character_id").agg(F.min("seq").alias("first_seq"))
 
 
-def stale_ids(pending: DataFrame, memberships: DataFrame, as_of: str | datetime,
+def stale_ids(pending: DataFrame, memberships: DataFrame, as_of: str | datetime | Column,
               ttl_hours: int = TTL_HOURS) -> DataFrame:
     """Pending ids with no fresh membership row: they need a lookup."""
     fresh = fresh_memberships(memberships, as_of, ttl_hours).select("character_id")
@@ -105,15 +105,20 @@ def lookup_batches(stale: DataFrame, size: int = LOOKUP_BATCH_SIZE, shards: int
     return out
 
 
-def latest_profiles(profiles: DataFrame, as_of: str | datetime | None = None) -> DataFrame:
+def latest_records(profiles: DataFrame, as_of: str | datetime | Column | None = None) -> DataFrame:
     """Each character's profile record with the largest (response_seq, pos)."""
     src = profiles if as_of is None else profiles.where(F.col("fetched_at") <= ts_lit(as_of))
-    cols = ["name", "faction_id", "world_id", "outfit_id", "outfit_alias", "outfit_name",
-            F.col("response_seq").alias("source_seq")]
+    cols = [c for c in profiles.columns if c != "character_id"]
     return (src.groupBy("character_id").agg(F.max_by(F.struct(*cols), _order()).alias("p"))
             .select("character_id", "p.*"))
 
 
+def latest_profiles(profiles: DataFrame, as_of: str | datetime | None = None) -> DataFrame:
+    cols = ["name", "faction_id", "world_id", "outfit_id", "outfit_alias", "outfit_name"]
+    return (latest_records(profiles.select("character_id", *cols, "response_seq", "pos", "fetched_at"), as_of)
+            .select("character_id", *cols, F.col("response_seq").alias("source_seq")))
+
+
 def resolve_profiles(batches: DataFrame, profiles: DataFrame, as_of: str | datetime | None = None) -> DataFrame:
     """Lookup join of batched ids to their latest landed profile; unknown ids drop out."""
     return batches.join(latest_profiles(profiles, as_of), "character_id", "inner").select(

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.time import seconds_between, ts_lit
-from rollcall.operators.frames import presence_rows
+from rollcall.operators.frames import LOGIN, presence_rows
 from rollcall.operators.ordered import neighbour_in_key, running_total, time_bucket
+from rollcall.session import checkpointed
 
 # Time slot splitting one character's ordered history across tasks: with
 # one-minute slots a character producing a third of a month's feed is spread
@@ -63,12 +64,36 @@ def sessions(events: DataFrame, key: list[str] | None = None, bucket: str = BUCK
         F.col("next_received_at").alias("ended_at"))
 
 
-def character_sessions(events: DataFrame) -> DataFrame:
-    s = sessions(events)
+def with_duration(s: DataFrame) -> DataFrame:
     return s.select("character_id", "start_seq", "started_at", "ended_at",
                     seconds_between(F.col("ended_at"), F.col("started_at")).alias("duration_s"))
 
 
+def character_sessions(events: DataFrame) -> DataFrame:
+    return with_duration(sessions(events))
+
+
+def continue_sessions(events: DataFrame, before: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Sessions of the characters in ``events``, taking up the ones left open earlier.
+
+    ``before`` has a row per character seen earlier: its last event (``last_seq``)
+    and its open session (``start_seq``, ``started_at``; null if offline). An open
+    session re-enters as the login that began it, so the sessions come from the
+    same windows as in batch. Returns the sessions and the new rows of ``before``.
+    """
+    last = before.select("character_id", "last_seq")
+    new = checkpointed(presence_rows(events).select("character_id", "seq", "received_at", "event_name")
+                       .join(last, "character_id", "left")
+                       .where(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq"))).drop("last_seq"))
+    seen = new.groupBy("character_id").agg(F.max("seq").alias("last_seq"))
+    logins = (before.where(F.col("start_seq").isNotNull()).join(seen, "character_id", "left_semi")
+              .select("character_id", F.col("start_seq").alias("seq"), F.col("started_at").alias("received_at"),
+                      F.lit(LOGIN).alias("event_name")))
+    found = checkpointed(sessions(new.unionByName(logins)))
+    still_open = found.where(F.col("ended_at").isNull()).select("character_id", "start_seq", "started_at")
+    return found, seen.join(still_open, "character_id", "left")
+
+
 def closed_at(sessions_df: DataFrame, horizon: str | datetime) -> DataFrame:
     """Sessions with open ones ended at ``horizon``: adds ``until``."""
     return sessions_df.withColumn("until", F.coalesce(F.col("ended_at"), ts_lit(horizon)))

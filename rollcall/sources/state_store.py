@@ -34,7 +34,7 @@ def replace_table(df: DataFrame, root: str, name: str) -> DataFrame:
     complete one. Earlier versions stay until their owner removes them.
     """
     spark = df.sparkSession
-    version = max(_versions(spark, table_dir(root, name)), default=0) + 1
+    version = max(_numbers(spark, table_dir(root, name), "version"), default=0) + 1
     df.write.mode("errorifexists").parquet(f"{table_dir(root, name)}/version={version}")
     return read_current(spark, root, name)
 
@@ -42,14 +42,23 @@ def replace_table(df: DataFrame, root: str, name: str) -> DataFrame:
 def read_current(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The contents that ``replace_table`` stored last."""
     path = table_dir(root, name)
-    done = [v for v in _versions(spark, path) if is_committed(spark, f"{path}/version={v}")]
+    done = [v for v in _numbers(spark, path, "version") if is_committed(spark, f"{path}/version={v}")]
     return spark.read.parquet(f"{path}/version={max(done)}")
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
+def last_batch(spark: SparkSession, path: str) -> int:
+    """The last micro-batch whose output ``write_batch`` stored under ``path`` (-1: none)."""
+    for batch_id in sorted(_numbers(spark, path, "batch_id"), reverse=True):
+        if is_committed(spark, f"{path}/batch_id={batch_id}"):
+            return batch_id
+    return -1
+
+
+def _numbers(spark: SparkSession, path: str, key: str) -> list[int]:
+    """The N of all ``key=N`` folders in ``path``."""
     fs, p = _fs_path(spark, path)
     names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
-    return [int(n.removeprefix("version=")) for n in names if n.startswith("version=")]
+    return [int(n.removeprefix(f"{key}=")) for n in names if n.startswith(f"{key}=")]
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -73,18 +82,24 @@ def write_once(df: DataFrame, root: str, name: str) -> str:
     return path
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
+def write_batch(df: DataFrame, root: str, batch_id: int) -> bool:
     """Write one micro-batch's output under ``root/batch_id=N`` exactly once.
 
-    A replay of a committed batch is skipped. An earlier attempt of the same
-    batch that never committed is replaced; that folder only ever holds this
-    writer's own uncommitted output.
+    A replay of a committed batch is skipped; returns whether rows were written.
+    An earlier attempt of the same batch that never committed is replaced; that
+    folder only ever holds this writer's own uncommitted output.
     """
     path = f"{root.rstrip('/')}/batch_id={int(batch_id)}"
     if is_committed(df.sparkSession, path):
-        return path
+        return False
     df.write.mode("overwrite").parquet(path)
-    return path
+    return True
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller wrote itself."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
 
 
 def read_state(spark: SparkSession, root: str, name: str) -> DataFrame:

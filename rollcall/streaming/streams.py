@@ -2,10 +2,11 @@
 
 Every job is restartable: it runs with an ``availableNow`` trigger against a
 checkpoint, and its sink is either the exactly-once file sink or a
-``foreachBatch`` writer keyed by batch id (a replayed micro-batch overwrites
-its own output). State kept outside Spark's state store is stored as
-per-batch deltas carrying their order columns, so reducing the deltas on
-read gives the same tables whatever the batch boundaries were.
+``foreachBatch`` writer keyed by batch id (a replayed micro-batch finds its own
+output and changes nothing). State kept outside Spark's state store is a
+``StreamTable``: per-batch deltas carrying their order columns, merged into a
+full copy now and then, so the tables are the same whatever the batch
+boundaries were.
 
 The ``(spark, root)`` functions stream the tables of folder ``root``, run to
 the end of the available input, restart once from the checkpoint (as after
@@ -16,18 +17,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from rollcall.operators import caches, frames, gauges, presence, profiles
+from rollcall.operators import caches, frames, gauges, presence, profiles, sessions
 from rollcall.operators.activity import event_time, logins
-from rollcall.plans.jobs import character_view, gauges_from_state
-from rollcall.session import new_run_dir
+from rollcall.plans.jobs import character_view, decoded_frames, gauges_from_state
+from rollcall.session import checkpointed, new_run_dir
 from rollcall.sources import state_store
 from rollcall.sources.exposition import write_exposition
+from rollcall.sources.stream_table import StreamTable
 from rollcall.sources.streams import read_stream
 from rollcall.sources.tables import Tables
 
@@ -47,38 +47,13 @@ def run_to_end(build: Callable[[], DataStreamWriter], checkpoint: str, restarts:
         q.awaitTermination()
 
 
-def _batches(spark: SparkSession, path: str) -> DataFrame:
-    """All per-batch outputs under ``path`` (``batch_id=N`` folders)."""
-    return spark.read.parquet(path)
-
-
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    state_store.write_batch(df, path, batch_id)
-
+def _batch(spark: SparkSession, path: str, bid: int) -> DataFrame:
+    """What micro-batch ``bid`` stored under ``path``."""
+    return spark.read.parquet(f"{path}/batch_id={bid}")
 
-def state_after(spark: SparkSession, store: str, name: str, bid: int,
-                reduce: Callable[[DataFrame], DataFrame], initial: DataFrame | None = None) -> DataFrame:
-    """Table ``name`` after batch ``bid``: the previous snapshot plus this batch's delta.
 
-    Deltas live under ``store/name/batch_id=N`` and snapshots under
-    ``store/name_snapshot/batch_id=N``. ``reduce`` must be associative and
-    idempotent (last or first write by order columns kept in the rows), so a
-    snapshot equals reducing ``initial`` and every delta up to ``bid``; that
-    full reduction is the fallback when the previous snapshot is missing.
-    Each batch therefore reads state proportional to the table, not to the
-    stream's history.
-    """
-    snaps = f"{store}/{name}_snapshot"
-    prev = f"{snaps}/batch_id={bid - 1}"
-    delta = spark.read.parquet(f"{store}/{name}/batch_id={bid}")
-    if bid > 0 and state_store.is_committed(spark, prev):
-        base = spark.read.parquet(prev).unionByName(delta, allowMissingColumns=True)
-    else:
-        base = _batches(spark, f"{store}/{name}").where(F.col("batch_id") <= bid).drop("batch_id")
-        if initial is not None:
-            base = initial.unionByName(base, allowMissingColumns=True)
-    _write_batch(reduce(base), snaps, bid)
-    return spark.read.parquet(f"{snaps}/batch_id={bid}")
+def _last_batch(spark: SparkSession, path: str) -> DataFrame:
+    return _batch(spark, path, state_store.last_batch(spark, path))
 
 
 # ---------------------------------------------------------------- presence
@@ -97,14 +72,13 @@ def reduce_presence(deltas: DataFrame) -> DataFrame:
 def run_presence_stream(spark: SparkSession, frame_stream: DataFrame, out: str, restarts: int = 1) -> DataFrame:
     _streaming_session(spark)
     updates = presence_updates(frame_stream)
-    deltas = f"{out}/presence_updates"
+    table = StreamTable(spark, f"{out}/presence", reduce_presence)
 
     def build():
-        return (updates.writeStream.outputMode("update")
-                .foreachBatch(lambda df, bid: _write_batch(df, deltas, bid)))
+        return updates.writeStream.outputMode("update").foreachBatch(table.add)
 
     run_to_end(build, f"{out}/checkpoint", restarts)
-    return reduce_presence(_batches(spark, deltas))
+    return table.latest()
 
 
 def presence_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -137,45 +111,28 @@ def rejected_frames_stream(spark: SparkSession, root: str, out: str | None = Non
 
 # ---------------------------------------------------------------- sessions
 
-SESSION_SCHEMA = "character_id long, start_seq long, started_at timestamp, ended_at timestamp, duration_s double"
-SESSION_STATE = "online boolean, start_seq long, started_at timestamp, last_seq long"
-
-
-def _close_sessions(key, batches, state):
-    """Per character: apply this micro-batch's events in seq order, emit closed sessions."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        online, start_seq, started_at, last_seq = state.get
-    else:
-        online, start_seq, started_at, last_seq = False, None, None, None
-    pdf = pdf.sort_values("seq").drop_duplicates("seq")
-    if last_seq is not None:
-        pdf = pdf[pdf["seq"] > last_seq]
-    out = []
-    for seq, at, is_login in zip(pdf["seq"].tolist(), pdf["received_at"].tolist(), pdf["is_login"].tolist()):
-        if is_login and not online:
-            online, start_seq, started_at = True, seq, at
-        elif not is_login and online:
-            out.append((key[0], start_seq, started_at, at, (at - started_at).total_seconds()))
-            online, start_seq, started_at = False, None, None
-        last_seq = seq
-    state.update((online, start_seq, started_at, last_seq))
-    yield pd.DataFrame(out, columns=["character_id", "start_seq", "started_at", "ended_at", "duration_s"])
+OPEN_SESSIONS = "character_id long, last_seq long, start_seq long, started_at timestamp"
+
+
+def _latest_open(rows: DataFrame) -> DataFrame:
+    return (rows.groupBy("character_id")
+            .agg(F.max_by(F.struct("last_seq", "start_seq", "started_at"), "last_seq").alias("x"))
+            .select("character_id", "x.*"))
 
 
 def run_session_stream(spark: SparkSession, frame_stream: DataFrame, out: str, restarts: int = 1) -> DataFrame:
-    _streaming_session(spark)
-    ev = frames.presence_rows(frames.event_rows(frame_stream)).select(
-        "character_id", "seq", "received_at", "is_login")
-    closed = ev.groupBy("character_id").applyInPandasWithState(
-        _close_sessions, SESSION_SCHEMA, SESSION_STATE, "append", GroupStateTimeout.NoTimeout)
+    """Closed sessions, each stored by the micro-batch that brings its logout."""
+    table = StreamTable(spark, f"{out}/open_sessions", _latest_open, spark.createDataFrame([], OPEN_SESSIONS))
     path = f"{out}/sessions"
 
-    def build():
-        return closed.writeStream.outputMode("append").format("parquet").option("path", path)
+    def step(batch: DataFrame, bid: int) -> None:
+        found, state = sessions.continue_sessions(frames.event_rows(batch), table.after(bid - 1))
+        closed = found.where(F.col("ended_at").isNotNull())
+        state_store.write_batch(sessions.with_duration(closed), path, bid)
+        table.add(state, bid)
 
-    run_to_end(build, f"{out}/checkpoint", restarts)
-    return spark.read.parquet(path)
+    run_to_end(lambda: frame_stream.writeStream.foreachBatch(step), f"{out}/checkpoint", restarts)
+    return spark.read.parquet(path).drop("batch_id")
 
 
 def session_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -240,20 +197,18 @@ def run_online_gauge_stream(spark: SparkSession, frame_stream: DataFrame, t: Tab
     factions, worlds = t.faction_names, t.world_names
     since = presence.since_last_reset(frame_stream, t.resets)
     updates = presence_updates(since)
-    deltas, published = f"{out}/presence_updates", f"{out}/gauge"
+    table, published = StreamTable(spark, f"{out}/presence", reduce_presence), f"{out}/gauge"
 
     def publish(df: DataFrame, bid: int) -> None:
-        _write_batch(df, deltas, bid)
-        state = state_after(spark, out, "presence_updates", bid, reduce_presence)
-        roster = gauges.online_roster(presence.online_set(state), chars, factions, worlds)
-        _write_batch(gauges.online_players_gauge(roster), published, bid)
+        table.add(df, bid)
+        roster = gauges.online_roster(presence.online_set(table.after(bid)), chars, factions, worlds)
+        state_store.write_batch(gauges.online_players_gauge(roster), published, bid)
 
     def build():
         return updates.writeStream.outputMode("update").foreachBatch(publish)
 
     run_to_end(build, f"{out}/checkpoint", restarts)
-    g = _batches(spark, published)
-    return g.where(F.col("batch_id") == g.select(F.max("batch_id")).scalar()).drop("batch_id")
+    return _last_batch(spark, published)
 
 
 def online_gauge_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -314,38 +269,12 @@ CACHE_REDUCE = {
 }
 
 
-def earlier_caches(t: Tables) -> dict[str, DataFrame]:
-    """The earlier-run caches with an order before any landed response."""
-    first = F.lit(MIN_ORDER).cast("bigint")
-    return {name: getattr(t, name).withColumn("response_seq", first).withColumn("pos", F.lit(0))
-            for name in CACHE_REDUCE}
-
-
-def cache_state_after(spark: SparkSession, t: Tables, store: str, bid: int) -> dict[str, DataFrame]:
-    """The three caches after batch ``bid`` (order columns dropped)."""
-    initial = earlier_caches(t)
-    return {name: state_after(spark, store, name, bid, CACHE_REDUCE[name], initial[name])
-            .drop("response_seq", "pos") for name in CACHE_REDUCE}
-
-
-def merged_caches(t: Tables, deltas: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Earlier-run caches merged with stored deltas: first write wins, except memberships."""
+def cache_tables(spark: SparkSession, t: Tables, store: str) -> dict[str, StreamTable]:
+    """The three caches as stream tables; earlier-run rows are ordered before any landed response."""
     first = F.lit(MIN_ORDER).cast("bigint")
-
-    def with_order(df: DataFrame) -> DataFrame:
-        return df.withColumn("response_seq", first).withColumn("pos", F.lit(0))
-
-    order = F.struct("response_seq", "pos")
-    chars = (with_order(t.character_names).unionByName(deltas["character_names"], allowMissingColumns=True)
-             .groupBy("id").agg(F.min_by(F.struct("name", "faction_id", "world_id"), order).alias("x"))
-             .select("id", "x.*"))
-    outfits = (with_order(t.outfit_names).unionByName(deltas["outfit_names"], allowMissingColumns=True)
-               .groupBy("id").agg(F.min_by(F.struct("alias", "name", "faction_id", "world_id"), order).alias("x"))
-               .select("id", "x.*"))
-    members = (with_order(t.character_outfit).unionByName(deltas["character_outfit"], allowMissingColumns=True)
-               .groupBy("character_id").agg(F.max_by(F.struct("outfit_id", "updated"), order).alias("x"))
-               .select("character_id", "x.*"))
-    return {"character_names": chars, "outfit_names": outfits, "character_outfit": members}
+    return {name: StreamTable(spark, f"{store}/{name}", merge, getattr(t, name).select(
+                "*", first.alias("response_seq"), F.lit(0).alias("pos")))
+            for name, merge in CACHE_REDUCE.items()}
 
 
 def run_tracker_stream(spark: SparkSession, frame_stream: DataFrame, response_stream: DataFrame, t: Tables,
@@ -355,42 +284,40 @@ def run_tracker_stream(spark: SparkSession, frame_stream: DataFrame, response_st
     reset_seq = t.resets.select(F.max("seq")).first()[0]
     reset_seq = MIN_ORDER if reset_seq is None else reset_seq
     feed = _feed(frame_stream, response_stream)
-    store = f"{out}/state"
+    store, published = f"{out}/state", f"{out}/exposition_lines"
+    online = StreamTable(spark, f"{store}/presence", reduce_presence)
+    tables = cache_tables(spark, t, store)
 
     def step(batch: DataFrame, bid: int) -> None:
-        batch = batch.persist()
         fr = batch.where(F.col("kind") == "frame").select(
             "seq", F.col("at").alias("received_at"), F.col("text").alias("value"))
         rs = batch.where(F.col("kind") == "response").select(
             F.col("seq").alias("response_seq"), F.col("at").alias("fetched_at"), "request_ids",
             F.col("text").alias("body"))
-        _write_batch(frames.rejected_frames(fr), f"{store}/quarantine", bid)
-        live = fr.where(F.col("seq") >= F.lit(reset_seq))
-        _write_batch(presence.presence_state(frames.event_rows(live)), f"{store}/presence", bid)
-        _write_batch(profiles.profile_issues(rs), f"{store}/profile_issues", bid)
-        _write_batch(profiles.normalize_profiles(rs), f"{store}/profiles", bid)
-        records = _batches(spark, f"{store}/profiles").where(F.col("batch_id") == bid).drop("batch_id")
-        for name, df in cache_deltas(records).items():
-            _write_batch(df, f"{store}/{name}", bid)
-        batch.unpersist()
-        c = cache_state_after(spark, t, store, bid)
-        online = presence.online_set(state_after(spark, store, "presence", bid, reduce_presence))
-        outfit, players = gauges_from_state(online, c["character_names"], c["character_outfit"],
-                                            c["outfit_names"], t.faction_names, t.world_names)
-        lines = gauges.exposition_lines(outfit, players)
-        _write_batch(lines, f"{out}/exposition_lines", bid)
-        stored = _batches(spark, f"{out}/exposition_lines").where(F.col("batch_id") == bid).drop("batch_id")
+        decoded = decoded_frames(fr)
+        rejected = decoded.where(F.col("status") == "rejected").select("seq", "value", "reason")
+        state_store.write_batch(frames.one_per_seq(rejected), f"{store}/quarantine", bid)
+        live = decoded.where((F.col("status") == "event") & (F.col("seq") >= F.lit(reset_seq)))
+        online.add(presence.presence_state(live), bid)
+        parsed = checkpointed(profiles.parsed_responses(rs))
+        state_store.write_batch(profiles.issues_of(parsed), f"{store}/profile_issues", bid)
+        state_store.write_batch(profiles.records_of(parsed), f"{store}/profiles", bid)
+        for name, delta in cache_deltas(_batch(spark, f"{store}/profiles", bid)).items():
+            tables[name].add(delta, bid)
+        c = {name: table.after(bid) for name, table in tables.items()}
+        outfit, players = gauges_from_state(
+            presence.online_set(online.after(bid)), c["character_names"], c["character_outfit"],
+            c["outfit_names"], t.faction_names, t.world_names)
+        state_store.write_batch(gauges.exposition_lines(outfit, players), published, bid)
         text = f"{out}/exposition/batch_id={bid}"
         if not state_store.is_committed(spark, text):
-            write_exposition(stored, text, replace=True)
+            write_exposition(_batch(spark, published, bid), text, replace=True)
 
     def build():
         return feed.writeStream.foreachBatch(step)
 
     run_to_end(build, f"{out}/checkpoint", restarts)
-    lines = _batches(spark, f"{out}/exposition_lines")
-    last = lines.select(F.max("batch_id")).scalar()
-    return lines.where(F.col("batch_id") == last).drop("batch_id")
+    return _last_batch(spark, published)
 
 
 def tracker_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -407,47 +334,35 @@ def run_enrichment_stream(spark: SparkSession, frame_stream: DataFrame, t: Table
                           restarts: int = 1, size: int = caches.LOOKUP_BATCH_SIZE) -> DataFrame:
     """Keep the caches filled from the event stream.
 
-    Per micro-batch: ids seen in events, those without a fresh membership at
-    the batch's latest arrival time, batched by ``size`` in first-seen order,
-    resolved against the landed lookup responses known by then, and upserted
-    into the three caches (stored as deltas).
+    Each micro-batch queues the ids of its events that have no fresh membership
+    at its latest arrival time, in first-seen order and in lookups of ``size``.
+    A lookup returns the latest profile landed by then of each of its ids, and
+    the three caches take them in queue order. ``out/lookups`` records per
+    lookup how many ids it asked for and how many came back.
     """
-    _streaming_session(spark)
     state_store.write_once(profiles.normalize_profiles(t.responses), out, "lookup_source")
     source = state_store.read_state(spark, out, "lookup_source")
-    store = f"{out}/state"
-    names = ("character_names", "outfit_names", "character_outfit")
+    tables = cache_tables(spark, t, f"{out}/state")
 
     def step(batch: DataFrame, bid: int) -> None:
-        ev = frames.event_rows(batch).persist()
-        as_of = ev.select(F.max("received_at")).first()[0]
-        prev = f"{store}/character_outfit_snapshot/batch_id={bid - 1}"
-        if bid > 0 and state_store.is_committed(spark, prev):
-            members = spark.read.parquet(prev).drop("response_seq", "pos")
-        elif bid > 0:
-            earlier = {n: _batches(spark, f"{store}/{n}").where(F.col("batch_id") < bid).drop("batch_id")
-                       for n in names}
-            members = merged_caches(t, earlier)["character_outfit"]
-        else:
-            members = t.character_outfit
-        if as_of is None:
-            resolved = source.limit(0)
-        else:
-            stale = caches.stale_ids(caches.pending_ids(ev), members, as_of)
-            batches = caches.lookup_batches(stale, size)
-            known = source.where(F.col("fetched_at") <= F.lit(as_of))
-            resolved = batches.select("character_id").join(known, "character_id")
-        for n, df in cache_deltas(resolved).items():
-            _write_batch(df, f"{store}/{n}", bid)
-        cache_state_after(spark, t, store, bid)
-        ev.unpersist()
-
-    def build():
-        return frame_stream.writeStream.foreachBatch(step)
-
-    run_to_end(build, f"{out}/checkpoint", restarts)
-    deltas = {n: _batches(spark, f"{store}/{n}").drop("batch_id") for n in names}
-    c = merged_caches(t, deltas)
+        ev = checkpointed(frames.event_rows(batch).select("character_id", "seq", "received_at"))
+        as_of = ev.select(F.max("received_at")).scalar()
+        stale = caches.stale_ids(caches.pending_ids(ev), tables["character_outfit"].after(bid - 1), as_of)
+        queue = caches.lookup_batches(stale, size).select(
+            "character_id", "batch_no", (F.col("batch_no") * size + F.col("pos")).alias("place"))
+        known = caches.latest_records(source, as_of).drop("response_seq", "pos")
+        found = checkpointed(queue.join(known, "character_id", "left"))
+        state_store.write_batch(
+            found.groupBy("batch_no").agg(F.count(F.lit(1)).alias("asked"), F.count("fetched_at").alias("returned")),
+            f"{out}/lookups", bid)
+        # The caches order their writes by micro-batch, then by place in the queue.
+        records = found.where(F.col("fetched_at").isNotNull()).drop("batch_no").withColumnRenamed(
+            "place", "pos").withColumn("response_seq", F.lit(bid).cast("bigint"))
+        for name, delta in cache_deltas(records).items():
+            tables[name].add(delta, bid)
+
+    run_to_end(lambda: frame_stream.writeStream.foreachBatch(step), f"{out}/checkpoint", restarts)
+    c = {name: table.latest().drop("response_seq", "pos") for name, table in tables.items()}
     return character_view(c["character_names"], c["outfit_names"], c["character_outfit"])
 
 

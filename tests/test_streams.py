@@ -1,6 +1,8 @@
 """Streams over seq-ordered landed files, stopped and restarted, equal the batch results."""
 
+import json
 import os
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +12,8 @@ from rollcall.sources.streams import read_stream
 from rollcall.sources.tables import Tables
 from rollcall.streaming import streams
 
-from tests.tables import utc_ts
+from tests import model
+from tests.tables import frames_df, frames_rows, response_rows, table_rows, utc_ts, write_tables
 
 
 def land(src_root: str, table: str, order: str, dest: str, parts: int, first: int = 0, last: int | None = None):
@@ -22,7 +25,7 @@ def land(src_root: str, table: str, order: str, dest: str, parts: int, first: in
     for i in range(first, last):
         chunk = t.slice(n * i // parts, n * (i + 1) // parts - n * i // parts)
         path = os.path.join(dest, f"part-{i:04d}.parquet")
-        pq.write_table(chunk, path)
+        pq.write_table(chunk, path, coerce_timestamps="us")
         os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
     return dest
 
@@ -65,6 +68,69 @@ def test_session_stream_emits_closed_sessions_once(spark, src, scratch):
     assert sorted(map(key, got)) == sorted(map(key, expect))
 
 
+def test_session_stream_with_one_dominant_character(spark, scratch):
+    """A character with nine tenths of the events, over several files with repeated frames and a restart.
+
+    The frames are made up for this test.
+    """
+    start = datetime(2026, 3, 2)
+    rows = []
+    for seq in range(3000):
+        who = 7 if seq % 10 else 100 + seq % 70
+        name = "PlayerLogin" if seq * 7919 % 5 < 3 else "PlayerLogout"
+        value = json.dumps({"payload": {"character_id": str(who), "event_name": name, "world_id": "1"}})
+        rows += [(seq, start + timedelta(seconds=20 * seq), value)] * (2 if seq % 500 in (0, 499) else 1)
+    src = write_tables(spark, os.path.join(scratch, "src"), {"frames": frames_df(spark, rows).coalesce(1)})
+    landing, stream = _two_phase(spark, src, scratch)
+    out = os.path.join(scratch, "s")
+    streams.run_session_stream(spark, stream(), out, restarts=0)
+    land(src, "frames", "seq", landing, 6, 3, 6)
+    got = streams.run_session_stream(spark, stream(), out, restarts=1)
+    expect = [s for s in model.sessions(model.valid_events(model.decode_frames(rows))) if s[3] is not None]
+    assert sorted((r.character_id, r.start_seq, r.started_at, r.ended_at) for r in got.collect()) == sorted(expect)
+
+
+def test_enrichment_stream_against_a_walk(spark, src, scratch):
+    """Lookups of 40 ids per micro-batch, over several files and a restart."""
+    landing, stream = _two_phase(spark, src, scratch)
+    out, t = os.path.join(scratch, "e"), Tables(spark, src)
+    streams.run_enrichment_stream(spark, stream(), t, out, restarts=0)
+    land(src, "frames", "seq", landing, 6, 3, 6)
+    view = streams.run_enrichment_stream(spark, stream(), t, out, restarts=1)
+
+    rows = sorted(frames_rows(src), key=lambda r: r[0])
+    records, _ = model.normalize(response_rows(src))
+    by_id = {}
+    for r in records:
+        by_id.setdefault(r["character_id"], []).append(r)
+    chars = {r["id"]: (r["name"], r["faction_id"], r["world_id"]) for r in table_rows(src, "character_names")}
+    members = {r["character_id"]: (r["outfit_id"], r["updated"]) for r in table_rows(src, "character_outfit")}
+    outfits = {r["id"]: (r["alias"], r["name"]) for r in table_rows(src, "outfit_names")}
+    lookups, n = [], len(rows)
+    for batch_id, (first, last) in enumerate([(0, 2), (2, 3), (3, 5), (5, 6)]):  # files of each micro-batch
+        events = model.valid_events(model.decode_frames(rows[n * first // 6:n * last // 6]))
+        now = max(utc_ts(e[1]) for e in events)
+        queue = list(dict.fromkeys(e[2] for e in events))
+        updated = {c: utc_ts(m[1]) for c, m in members.items()}
+        queue = [c for c in queue if updated.get(c) is None or updated[c] <= now - timedelta(hours=48)]
+        for i in range(0, len(queue), 40):
+            found = [[r for r in by_id.get(c, []) if utc_ts(r["fetched_at"]) <= now][-1:] for c in queue[i:i + 40]]
+            lookups.append((batch_id, i // 40, len(found), sum(map(len, found))))
+            for r in sum(found, []):
+                chars.setdefault(r["character_id"], (r["name"], r["faction_id"], r["world_id"]))
+                outfits.setdefault(r["outfit_id"], (r["outfit_alias"], r["outfit_name"]))
+                members[r["character_id"]] = (r["outfit_id"], r["fetched_at"])
+    stored = spark.read.parquet(os.path.join(out, "lookups"))
+    assert sorted((r.batch_id, r.batch_no, r.asked, r.returned) for r in stored.collect()) == lookups
+    got = {r.character_id: (r.name, r.faction_id, r.world_id, r.outfit_id, utc_ts(r.updated),
+                            r.outfit_alias, r.outfit_name) for r in view.collect()}
+    expect = {}
+    for c in chars.keys() | members.keys():
+        outfit, at = members.get(c, (None, None))
+        expect[c] = (*chars.get(c, (None,) * 3), outfit, utc_ts(at), *outfits.get(outfit, (None, None)))
+    assert got == expect
+
+
 def test_gauge_and_tracker_streams(spark, src, scratch):
     landing, stream = _two_phase(spark, src, scratch)
     rlanding = land(src, "responses", "response_seq", os.path.join(scratch, "rl"), 4, 0, 2)
@@ -91,8 +157,6 @@ def test_gauge_and_tracker_streams(spark, src, scratch):
 
 
 def test_login_rate_windows_bounds(spark, src, scratch):
-    from tests import model
-    from tests.tables import frames_rows
     import pandas as pd
     landing, stream = _two_phase(spark, src, scratch, parts=4, max_files=1)
     land(src, "frames", "seq", landing, 4, 2, 4)
