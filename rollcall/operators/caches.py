@@ -37,7 +37,7 @@ def upsert_characters(current: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def outfit_rows(profiles: DataFrame) -> DataFrame:
     """Outfit rows of profile records; faction and world are the member's."""
-    return profiles.select("response_seq", "pos", F.col("outfit_id").alias("id"),
+    return profiles.select("response_seq", "pos", "fetched_at", F.col("outfit_id").alias("id"),
                            F.col("outfit_alias").alias("alias"), F.col("outfit_name").alias("name"),
                            "faction_id", "world_id")
 

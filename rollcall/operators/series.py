@@ -1,15 +1,12 @@
-"""Hourly history of the players-online gauge using only data known at each tick.
-
-At tick ``t`` a character counts when (a) its presence, replayed from the
-last tracker restart at or before ``t``, is online at ``t`` and (b) the
-character cache as it stood at ``t`` labels it with a known faction and
-server. Instead of recomputing a snapshot per tick, the job builds intervals:
-sessions per tracker run (closed by the next restart at the latest) and label
-intervals per character (first write wins, so a label only changes when an
-earlier-ordered profile lands). Their overlaps become +1/-1 steps at the
-first tick inside and after each overlap; a running sum over a per-label tick
-grid gives the series. Every stage is a keyed join or aggregate; the grid is
-bounded by label sets x ticks.
+"""Hourly history of both gauges using only data known at each tick.
+
+At tick ``t`` a player counts when (a) its presence, replayed from the last
+tracker restart at or before ``t``, is online at ``t`` and (b) the caches as they
+stood at ``t`` label it. Instead of recomputing a snapshot per tick, the job builds
+intervals: sessions per tracker run (closed by the next restart at the latest)
+and the time each cached row was the valid one. Their overlaps become +1/-1
+steps at the first tick inside and after each overlap, and a running sum per
+label set gives the counts. Every stage is a keyed join or aggregate.
 """
 
 from __future__ import annotations
@@ -20,13 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.time import ceil_hour, ts_lit
+from rollcall.operators.caches import outfit_rows
 from rollcall.operators.sessions import sessions
 
-def _order():
-    """Profile record order: landed response, then position in it."""
-    return F.struct("response_seq", "pos")
-
-
 BEFORE_RUNS = -(2 ** 63)  # the run of events before the first restart
 SLOTS = 10_000
 
@@ -72,65 +65,94 @@ def presence_intervals(events: DataFrame, resets: DataFrame) -> DataFrame:
                                       F.least(F.col("ended_at"), F.col("cut_at")).alias("online_until"))
 
 
-def label_intervals(characters: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Intervals ``[label_from, label_until)`` of each character's cached faction and world.
+def cached_over_time(current: DataFrame, profiles: DataFrame, key: str, last_wins: bool = False) -> DataFrame:
+    """The rows of a cache with the whole hours ``[since, until)`` at which each was the valid one.
 
-    Rows already in the cache hold for all time. Other characters take the
-    earliest-ordered profile landed so far, which changes only when a profile
-    with a smaller ``(response_seq, pos)`` lands; lookups per character are
-    bounded by the cache expiry, so the per-character window is small.
+    ``current`` is the cache before any landed profile, ``profiles`` has the same
+    columns plus ``response_seq``, ``pos`` and ``fetched_at``. A first-write-wins
+    key keeps its row for all time, or takes the earliest-ordered profile landed
+    so far; with ``last_wins`` it takes the latest-ordered one. Profiles are first
+    reduced to one per key and hour, so a key has at most one row per tick.
     """
-    cached = characters.select(F.col("id").alias("character_id"), "faction_id", "world_id",
-                               F.lit(None).cast("timestamp").alias("label_from"),
-                               F.lit(None).cast("timestamp").alias("label_until"))
-    incoming = profiles.join(characters.select(F.col("id").alias("character_id")), "character_id", "left_anti")
-    w = Window.partitionBy("character_id").orderBy("fetched_at", "response_seq", "pos")
-    best_before = F.min(_order()).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    changes = (incoming.withColumn("_o", _order()).withColumn("_best", best_before)
-               .where(F.col("_best").isNull() | (F.col("_o") < F.col("_best"))))
-    w2 = Window.partitionBy("character_id").orderBy("fetched_at", "response_seq", "pos")
-    new = changes.select("character_id", "faction_id", "world_id", F.col("fetched_at").alias("label_from"),
-                         F.lead("fetched_at").over(w2).alias("label_until"))
-    return cached.unionByName(new)
+    order = F.struct("response_seq", "pos")
+    pick, best = (F.max_by, F.max) if last_wins else (F.min_by, F.min)
+    hourly = (profiles.groupBy(key, ceil_hour(F.col("fetched_at")).alias("since"))
+              .agg(pick(F.struct(*[c for c in current.columns if c != key]), order).alias("_row"), best(order).alias("_o")))
+    if last_wins:
+        until = hourly.groupBy(key).agg(F.min("since").alias("until"))
+        kept = current.join(until, key, "left")
+    else:
+        hourly = hourly.join(current.select(key), key, "left_anti")
+        kept = current.withColumn("until", F.lit(None).cast("timestamp"))
+    by_time = Window.partitionBy(key).orderBy("since")
+    valid = hourly.withColumn("_best", best("_o").over(by_time)).where(F.col("_o") == F.col("_best"))
+    landed = valid.select(key, "_row.*", "since", F.lead("since").over(by_time).alias("until"))
+    return kept.withColumn("since", F.lit(None).cast("timestamp")).unionByName(landed)
+
+
+def _overlaps(online: DataFrame, cached: DataFrame, key: str) -> DataFrame:
+    """``cached`` rows of online players with the time both hold (nulls leave a side open)."""
+    since = F.greatest("online_from", "since")
+    until = F.least("online_until", "until")
+    return (online.join(cached, key).withColumns({"since": since, "until": until})
+            .where(F.col("until").isNull() | (F.col("until") > F.col("since"))))
+
+
+def hourly_counts(segments: DataFrame, keys: list[str], start: str | datetime, end: str | datetime) -> DataFrame:
+    """``(tick, *keys, online)``: segments that hold at each whole hour from ``start`` to ``end``, if any."""
+    first, last = ts_lit(start), ts_lit(end)
+    steps = segments.select(*keys, F.explode(F.array(
+        F.struct(ceil_hour(F.col("since")).alias("tick"), F.lit(1).alias("d")),
+        F.struct(ceil_hour(F.col("until")).alias("tick"), F.lit(-1).alias("d")))).alias("s"))
+    steps = (steps.select(*keys, F.greatest("s.tick", F.when(F.col("s.tick").isNotNull(), first)).alias("tick"), "s.d")
+             .where(F.col("tick") <= last).groupBy(*keys, "tick").agg(F.sum("d").alias("d")))
+    by_time = Window.partitionBy(*keys).orderBy("tick")
+    runs = steps.select(*keys, "tick", F.sum("d").over(by_time).alias("online"), F.lead("tick").over(by_time).alias("next"))
+    hour = F.expr("INTERVAL 1 HOUR")
+    ticks = F.sequence(F.col("tick"), F.coalesce(F.col("next") - hour, last), hour)
+    return runs.where(F.col("online") > 0).select(F.explode(ticks).alias("tick"), *keys, "online")
+
+
+def _named(df: DataFrame, factions: DataFrame, worlds: DataFrame) -> DataFrame:
+    """``df`` with the faction tag and server name of its ids; rows with unknown ids drop out."""
+    f = factions.select(F.col("id").alias("faction_id"), F.col("tag").alias("faction"))
+    w = worlds.select(F.col("id").alias("world_id"), F.col("name").alias("server"))
+    return df.join(f, "faction_id").join(w, "world_id")
 
 
 def gauge_series(events: DataFrame, resets: DataFrame, characters: DataFrame, profiles: DataFrame,
-                 factions: DataFrame, worlds: DataFrame, start: str | datetime, end: str | datetime,
-                 step_hours: int = 1) -> DataFrame:
-    """``(tick, faction, server, online)`` for whole-hour ticks from ``start`` to ``end``.
+                 factions: DataFrame, worlds: DataFrame, start: str | datetime, end: str | datetime) -> DataFrame:
+    """Players online: ``(tick, faction, server, online)`` per whole hour from ``start`` to ``end``.
 
     ``events`` are decoded event rows of the frames, ``profiles`` typed
     records of usable lookup responses.
     """
-    first, last = ts_lit(start), ts_lit(end)
-    step = F.expr(f"INTERVAL {int(step_hours)} HOURS")
-    online = presence_intervals(events, resets)
-    labels = label_intervals(characters, profiles)
-    j = online.join(labels, "character_id")
-    lo = F.when(F.col("label_from").isNull(), F.col("online_from")).otherwise(
-        F.greatest("online_from", "label_from"))
-    hi = F.when(F.col("label_until").isNull(), F.col("online_until")).otherwise(
-        F.when(F.col("online_until").isNull(), F.col("label_until"))
-        .otherwise(F.least("online_until", "label_until")))
-    seg = j.select("faction_id", "world_id", lo.alias("lo"), hi.alias("hi")).where(
-        F.col("hi").isNull() | (F.col("hi") > F.col("lo")))
-    f = factions.select(F.col("id").alias("faction_id"), F.col("tag").alias("faction"))
-    w = worlds.select(F.col("id").alias("world_id"), F.col("name").alias("server"))
-    seg = seg.join(f, "faction_id").join(w, "world_id")
-    steps = seg.select("faction", "server", F.explode(F.array(
-        F.struct(ceil_hour(F.col("lo")).alias("tick"), F.lit(1).alias("d")),
-        F.when(F.col("hi").isNotNull(), F.struct(ceil_hour(F.col("hi")).alias("tick"), F.lit(-1).alias("d"))),
-    )).alias("s")).where(F.col("s").isNotNull()).select("faction", "server", "s.tick", "s.d")
-    steps = (steps.withColumn("tick", F.greatest(F.col("tick"), first)).where(F.col("tick") <= last)
-             .groupBy("faction", "server", "tick").agg(F.sum("d").alias("d")))
-    grid = (steps.select("faction", "server").distinct()
-            .select("faction", "server", F.explode(F.sequence(first, last, step)).alias("tick")))
-    run = (grid.join(steps, ["faction", "server", "tick"], "left")
-           .withColumn("online", F.sum(F.coalesce("d", F.lit(0))).over(
-               Window.partitionBy("faction", "server").orderBy("tick")
-               .rowsBetween(Window.unboundedPreceding, 0))))
-    return run.where(F.col("online") > 0).select("tick", "faction", "server",
-                                                  F.col("online").cast("bigint").alias("online"))
+    labels = cached_over_time(characters.select(F.col("id").alias("character_id"), "faction_id", "world_id"),
+                              profiles, "character_id")
+    segments = _overlaps(presence_intervals(events, resets), labels, "character_id")
+    counts = hourly_counts(segments, ["faction_id", "world_id"], start, end)
+    return (_named(counts, factions, worlds).groupBy("tick", "faction", "server")
+            .agg(F.sum("online").alias("online")))
+
+
+def outfit_gauge_series(events: DataFrame, resets: DataFrame, memberships: DataFrame, outfits: DataFrame,
+                        profiles: DataFrame, factions: DataFrame, worlds: DataFrame,
+                        start: str | datetime, end: str | datetime) -> DataFrame:
+    """Outfit members online: ``(tick, alias, name, faction, server, online)`` per whole hour.
+
+    Members are counted per outfit before the outfits' labels are joined, so a
+    large outfit is one row per tick by then.
+    """
+    member_of = cached_over_time(memberships.select("character_id", "outfit_id"), profiles, "character_id", last_wins=True)
+    segments = _overlaps(presence_intervals(events, resets), member_of.where(F.col("outfit_id") != 0), "character_id")
+    counts = hourly_counts(segments, ["outfit_id"], start, end)
+    labels = cached_over_time(
+        outfits.select(F.col("id").alias("outfit_id"), "alias", "name", "faction_id", "world_id"),
+        outfit_rows(profiles).withColumnRenamed("id", "outfit_id"), "outfit_id")
+    known = ((F.col("since").isNull() | (F.col("since") <= F.col("tick")))
+             & (F.col("until").isNull() | (F.col("until") > F.col("tick"))))
+    return (_named(counts.join(labels, "outfit_id").where(known), factions, worlds)
+            .groupBy("tick", "alias", "name", "faction", "server").agg(F.sum("online").alias("online")))
 
 
 def gauge_daily_peak(series_df: DataFrame) -> DataFrame:

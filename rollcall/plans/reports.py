@@ -297,6 +297,13 @@ def gauge_series(spark: SparkSession, root: str, start: str = FIRST_TICK, end: s
                                t.faction_names, t.world_names, start, end)
 
 
+def outfit_gauge_series(spark: SparkSession, root: str, start: str = FIRST_TICK, end: str = MONTH_END) -> DataFrame:
+    """Hourly history of the outfit members online, by the memberships and outfit names known at each hour."""
+    t = Tables(spark, root)
+    return series.outfit_gauge_series(_events(t), t.resets, t.character_outfit, t.outfit_names, _profiles(t),
+                                      t.faction_names, t.world_names, start, end)
+
+
 # ---------------------------------------------------------------- history
 
 def refresh_schedule(spark: SparkSession, root: str, ttl_hours: int = caches.TTL_HOURS) -> DataFrame:
