@@ -106,13 +106,6 @@ def event_lateness(events: DataFrame, late_after_s: float = 60) -> DataFrame:
         F.max("lateness").alias("max_lateness_s"))
 
 
-def login_rate_windows(events: DataFrame, window: str = "5 minutes") -> DataFrame:
-    """Logins per event-time window and event world (batch form: nothing is late)."""
-    e = event_time(one_per_seq(logins(events)))
-    return (e.groupBy(F.window("event_time", window).start.alias("window_start"), "world_id")
-            .agg(F.count(F.lit(1)).alias("logins")))
-
-
 def outfit_activity_daily(events: DataFrame, memberships: DataFrame) -> DataFrame:
     """Distinct active members per UTC day and outfit, by each character's cached outfit.
 

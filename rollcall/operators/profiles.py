@@ -271,7 +271,11 @@ def records_of(parsed: DataFrame) -> DataFrame:
 
 def lookup_yield(responses: DataFrame) -> DataFrame:
     """Per response: ids asked for, records returned, ids missing, usable."""
-    parsed = parsed_responses(responses)
+    return yield_of(parsed_responses(responses))
+
+
+def yield_of(parsed: DataFrame) -> DataFrame:
+    """``lookup_yield`` of already parsed responses (see ``parsed_responses``)."""
     errors = (record_rows(parsed).where((F.col("r.c_status") == "error") | (F.col("r.o_status") == "error"))
               .select("response_seq").distinct().withColumn("_rec_error", F.lit(True)))
     asked = F.array_distinct(F.filter(

@@ -10,7 +10,6 @@ than the lineage that built them.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,16 +33,12 @@ def frames_ingest(spark: SparkSession, root: str, out: str | None = None) -> Dat
     'no_event' or 'rejected' with its reason.
     """
     out = _out(spark, out, "frames_ingest")
-    landed = (frames.one_per_seq(frames.frame_outcomes(Tables(spark, root).frames, keep_value=True))
-              .persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        events = landed.where(F.col("status") != "rejected").drop("value", "reason")
-        (events.withColumn("day", F.to_date("received_at"))
-         .write.mode("errorifexists").partitionBy("day").parquet(state_store.table_dir(out, "events")))
-        state_store.write_table(landed.where(F.col("status") == "rejected")
-                                .select("seq", "received_at", "value", "reason"), out, "quarantine")
-    finally:
-        landed.unpersist()
+    landed = decoded_frames(Tables(spark, root).frames)
+    events = frames.one_per_seq(landed.where(F.col("status") != "rejected").drop("value", "reason"))
+    (events.withColumn("day", F.to_date("received_at"))
+     .write.mode("errorifexists").partitionBy("day").parquet(state_store.table_dir(out, "events")))
+    state_store.write_table(frames.one_per_seq(landed.where(F.col("status") == "rejected")
+                                               .select("seq", "received_at", "value", "reason")), out, "quarantine")
     ev = spark.read.parquet(state_store.table_dir(out, "events")).select(
         "seq", "received_at", "status", F.lit(None).cast("string").alias("reason"), "character_id",
         "event_name", "event_time_text", "world_id")

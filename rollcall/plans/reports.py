@@ -27,6 +27,17 @@ def _events(t: Tables) -> DataFrame:
     return checkpointed(frames.event_rows(t.frames))
 
 
+def _presence_events(t: Tables) -> DataFrame:
+    """Like ``_events``, but only logins and logouts with what session reports read of them."""
+    return checkpointed(frames.presence_rows(frames.event_rows(t.frames)).select(
+        "character_id", "seq", "received_at", "event_name"))
+
+
+def _parsed_responses(t: Tables) -> DataFrame:
+    """The folder's responses, each parsed once and checkpointed."""
+    return checkpointed(profiles.parsed_responses(t.responses))
+
+
 def _profiles(t: Tables) -> DataFrame:
     """Typed records of the folder's usable responses, checkpointed once."""
     return checkpointed(profiles.normalize_profiles(t.responses))
@@ -95,26 +106,26 @@ def presence_as_of(spark: SparkSession, root: str, at: str = MID_MONTH) -> DataF
 
 
 def character_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return sessions.character_sessions(_events(Tables(spark, root)))
+    return sessions.character_sessions(_presence_events(Tables(spark, root)))
 
 
 def playtime_daily(spark: SparkSession, root: str, horizon: str = MONTH_END) -> DataFrame:
-    s = sessions.character_sessions(_events(Tables(spark, root)))
+    s = sessions.character_sessions(_presence_events(Tables(spark, root)))
     return sessions.playtime_daily(s, horizon)
 
 
 def peak_concurrency_daily(spark: SparkSession, root: str) -> DataFrame:
-    return sessions.peak_concurrency_daily(_events(Tables(spark, root)))
+    return sessions.peak_concurrency_daily(_presence_events(Tables(spark, root)))
 
 
 def outfit_online_hours(spark: SparkSession, root: str, horizon: str = MONTH_END) -> DataFrame:
     t = Tables(spark, root)
-    s = sessions.character_sessions(_events(t))
+    s = sessions.character_sessions(_presence_events(t))
     return sessions.outfit_online_hours(s, t.character_outfit, horizon)
 
 
 def session_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    s = sessions.character_sessions(_events(Tables(spark, root)))
+    s = sessions.character_sessions(_presence_events(Tables(spark, root)))
     return sessions.session_length_quantiles(s)
 
 
@@ -144,10 +155,6 @@ def login_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
     return activity.login_heavy_hitters(frames.event_rows(Tables(spark, root).frames))
 
 
-def login_rate_windows(spark: SparkSession, root: str) -> DataFrame:
-    return activity.login_rate_windows(frames.event_rows(Tables(spark, root).frames))
-
-
 def missed_logout_sweep(spark: SparkSession, root: str, as_of: str = MONTH_END,
                         silence_hours: float = 12) -> DataFrame:
     t = Tables(spark, root)
@@ -171,7 +178,7 @@ def decode_outfits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile_issues(spark: SparkSession, root: str) -> DataFrame:
-    return profiles.profile_issues(Tables(spark, root).responses)
+    return profiles.issues_of(_parsed_responses(Tables(spark, root)))
 
 
 def normalize_profiles(spark: SparkSession, root: str) -> DataFrame:
@@ -179,7 +186,7 @@ def normalize_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lookup_yield(spark: SparkSession, root: str) -> DataFrame:
-    return profiles.lookup_yield(Tables(spark, root).responses)
+    return profiles.yield_of(_parsed_responses(Tables(spark, root)))
 
 
 # ---------------------------------------------------------------- caches
@@ -293,21 +300,22 @@ def restart_resume_roster(spark: SparkSession, root: str) -> DataFrame:
 
 def gauge_series(spark: SparkSession, root: str, start: str = FIRST_TICK, end: str = MONTH_END) -> DataFrame:
     t = Tables(spark, root)
-    return series.gauge_series(_events(t), t.resets, t.character_names, profiles.normalize_profiles(t.responses),
+    return series.gauge_series(_presence_events(t), t.resets, t.character_names, profiles.normalize_profiles(t.responses),
                                t.faction_names, t.world_names, start, end)
 
 
 def outfit_gauge_series(spark: SparkSession, root: str, start: str = FIRST_TICK, end: str = MONTH_END) -> DataFrame:
     """Hourly history of the outfit members online, by the memberships and outfit names known at each hour."""
     t = Tables(spark, root)
-    return series.outfit_gauge_series(_events(t), t.resets, t.character_outfit, t.outfit_names, _profiles(t),
+    return series.outfit_gauge_series(_presence_events(t), t.resets, t.character_outfit, t.outfit_names, _profiles(t),
                                       t.faction_names, t.world_names, start, end)
 
 
 # ---------------------------------------------------------------- history
 
 def refresh_schedule(spark: SparkSession, root: str, ttl_hours: int = caches.TTL_HOURS) -> DataFrame:
-    return history.refresh_schedule(_events(Tables(spark, root)), ttl_hours)
+    return history.refresh_schedule(frames.event_rows(Tables(spark, root).frames),
+                                    new_run_dir(spark, "refresh_schedule"), ttl_hours)
 
 
 def membership_history(spark: SparkSession, root: str) -> DataFrame:
@@ -349,7 +357,7 @@ def online_count_forecast(spark: SparkSession, root: str, horizon_hours: int = 2
     """
     from rollcall.operators import forecast
     t = Tables(spark, root)
-    history = series.gauge_series(_events(t), t.resets, t.character_names,
+    history = series.gauge_series(_presence_events(t), t.resets, t.character_names,
                                   profiles.normalize_profiles(t.responses), t.faction_names, t.world_names,
                                   start, end)
     return forecast.seasonal_forecast(history, start, end, horizon_hours)

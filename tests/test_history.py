@@ -15,12 +15,12 @@ from tests.tables import frames_df, frames_rows, response_rows, responses_df, ut
 T0 = datetime(2026, 3, 2, tzinfo=timezone.utc)
 
 
-def test_refresh_example(spark):
+def test_refresh_example(spark, scratch):
     # made-up events of one character at hours 0, 30, 48, 60 and 96
     hours = [0, 30, 48, 60, 96]
     rows = [(i, T0 + timedelta(hours=h), '{"payload":{"character_id":"1","world_id":"1","event_name":"X"}}')
             for i, h in enumerate(hours)]
-    got = sorted(utc_ts(r.refresh_at) for r in history.refresh_schedule(fr.event_rows(frames_df(spark, rows))).collect())
+    got = sorted(utc_ts(r.refresh_at) for r in history.refresh_schedule(fr.event_rows(frames_df(spark, rows)), scratch + "/times").collect())
     assert got == [utc_ts(T0 + timedelta(hours=h)) for h in (0, 48, 96)]
 
 
