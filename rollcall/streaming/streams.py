@@ -296,6 +296,8 @@ def run_tracker_stream(spark: SparkSession, frame_stream: DataFrame, response_st
             F.col("text").alias("body"))
         decoded = decoded_frames(fr)
         rejected = decoded.where(F.col("status") == "rejected").select("seq", "value", "reason")
+        if bid:  # frames come in seq order: copies of one are in this batch or end the one before
+            rejected = rejected.join(_batch(spark, f"{store}/quarantine", bid - 1).select("seq"), "seq", "left_anti")
         state_store.write_batch(frames.one_per_seq(rejected), f"{store}/quarantine", bid)
         live = decoded.where((F.col("status") == "event") & (F.col("seq") >= F.lit(reset_seq)))
         online.add(presence.presence_state(live), bid)

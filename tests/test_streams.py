@@ -154,6 +154,22 @@ def test_gauge_and_tracker_streams(spark, src, scratch):
     players = batch.where("family = 'online_players'").select("faction", "server", "online")
     expect_lines = gauges.exposition_lines(outfit, players)
     assert sorted(tuple(r) for r in lines.collect()) == sorted(tuple(r) for r in expect_lines.collect())
+    quarantine = spark.read.parquet(os.path.join(t_out, "state", "quarantine"))
+    assert sorted(r.seq for r in quarantine.collect()) == sorted(r.seq for r in reports.rejected_frames(spark, src).collect())
+
+
+def test_tracker_quarantines_copies_in_two_batches_once(spark, src, scratch):
+    # made-up frames that don't decode, each landed twice; the files split one pair
+    at = datetime(2026, 3, 2)
+    rows = [(i // 2, at + timedelta(seconds=i // 2), f"not json {i // 2}") for i in range(6)]
+    small = write_tables(spark, os.path.join(scratch, "src"), {"frames": frames_df(spark, rows).coalesce(1)})
+    landing = land(small, "frames", "seq", os.path.join(scratch, "landing"), 2)
+    responses = land(src, "responses", "response_seq", os.path.join(scratch, "responses"), 4, 0, 1)
+    out = os.path.join(scratch, "t")
+    streams.run_tracker_stream(spark, read_stream(spark, landing, "frames", "*.parquet", 1),
+                               read_stream(spark, responses, "responses", "*.parquet", 1), Tables(spark, src), out)
+    quarantine = spark.read.parquet(os.path.join(out, "state", "quarantine"))
+    assert sorted((r.seq, r.batch_id) for r in quarantine.collect()) == [(0, 0), (1, 0), (2, 1)]
 
 
 def test_login_rate_windows_bounds(spark, src, scratch):
