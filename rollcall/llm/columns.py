@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WHITE = " \t\n\u000b\f\r"
@@ -22,3 +22,11 @@ def lines_of(text: Column) -> Column:
 def tail(values: Column, start: int) -> Column:
     """The elements of an array from place ``start`` (1 is the first) on."""
     return F.slice(values, start, F.greatest(F.size(values), F.lit(0)))
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -162,8 +162,8 @@ def _search(texts: list[bytes], before: list[dict | None], items: Folded, names:
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, window_words: int = 10,
-                  block_bytes: int = 1_000_000) -> DataFrame:
-    """``docs`` with a column ``found``: the benchmark passages in each whole text.
+                  block_bytes: int = 1_000_000, into: str = "found") -> DataFrame:
+    """``docs`` with a column ``found`` (or as ``into`` names it): the benchmark passages in each whole text.
 
     A-Z are lower-cased; words are runs of digits, letters and all characters
     beyond ASCII. A window is ``window_words`` consecutive words of a
@@ -183,11 +183,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window_words: int = 10,
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-total // block_bytes) or 1
     block = F.pmod(F.xxhash64("item", "text"), F.lit(blocks))
-    docs = docs.withColumn("found", F.lit(None).cast(FOUND))
+    docs = docs.withColumn(into, F.lit(None).cast(FOUND))
     for k in range(blocks):
         rows = items.where(block == k).orderBy("item", "text").collect()
-        docs = docs.withColumn("found", _finder(docs, [r.text for r in rows], [r.item for r in rows], window_words)(
-            F.col("text"), F.col("found")))
+        docs = docs.withColumn(into, _finder(docs, [r.text for r in rows], [r.item for r in rows], window_words)(
+            F.col("text"), F.col(into)))
     return docs
 
 

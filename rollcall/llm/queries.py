@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rollcall.llm import (decontamination, language_id, language_model, license_scan, packing, quality_rules, sharding,
                           simhash, suffix_dedup)
+from rollcall.llm.columns import unused
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -72,7 +73,7 @@ def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(_table(spark, root, "documents"))
-    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -103,29 +104,35 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
 def keep_known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without any language; fill in missing ``lang`` values."""
     model = language_id.train(docs.select("doc_id", "text", "lang"))
-    found = docs.withColumn("_found", language_id.language(docs, model))
-    return (found.where(F.col("_found.lang") != language_id.UNKNOWN)
-            .withColumn("lang", F.coalesce("lang", "_found.lang")).select(*docs.columns))
+    name = unused(docs, "found")
+    lang = F.col(f"{name}.lang")
+    found = docs.withColumn(name, language_id.language(docs, model)).where(lang != language_id.UNKNOWN)
+    return found.withColumn("lang", F.coalesce("lang", lang)).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
-    found = simhash.near_duplicates(docs.select("doc_id", "text"))
-    kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept"))
-    return (docs.join(kept.distinct(), F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
-            .dropDuplicates(["doc_id"]))
+    return simhash.first_of_groups(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep each long passage in one document only."""
-    cut = suffix_dedup.without_repeats(docs, suffix_dedup.shared_passages(docs))
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Keep each long passage in one document only.
+
+    Documents are told apart by id and text, so that ranges found in one text
+    never cut another one with the same or no id.
+    """
+    name = unused(docs, "own_id")
+    keyed = docs.withColumnRenamed("doc_id", name).withColumn("doc_id", F.xxhash64(name, "text"))
+    cut = suffix_dedup.without_repeats(keyed, suffix_dedup.shared_passages(keyed.select("doc_id", "text")))
+    cut = cut.drop("doc_id").withColumnRenamed(name, "doc_id")
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold benchmark passages."""
-    found = decontamination.find_passages(docs, _table(spark, root, "benchmark"))
-    return found.where(F.size("found.items") == 0).select(*docs.columns)
+    name = unused(docs, "found")
+    found = decontamination.find_passages(docs, _table(spark, root, "benchmark"), into=name)
+    return found.where(F.size(f"{name}.items") == 0).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -7,10 +7,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.batches import small_batches, whole_groups
+from rollcall.llm.columns import unused
 from rollcall.llm.components import components
 from rollcall.session import checkpointed
 
@@ -42,16 +43,23 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
     return int(np.packbits(votes * 2 > n, bitorder="little").view(np.uint64)[0])
 
 
+def row_key() -> Column:
+    """A number for each pair of doc_id and text; equal rows share it."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("text"))
+
+
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """(doc_id, fingerprint) with the fingerprint as a signed long."""
+    """(doc_id, row_key, fingerprint) with the fingerprint as a signed long."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in batch.column("text")),
                                 np.uint64, batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.view(np.int64))],
-                                             ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("row_key"), pa.array(found.view(np.int64))],
+                ["doc_id", "row_key", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fingerprint long")
+    return docs.select(F.col("doc_id").cast("long"), row_key().alias("row_key"), "text").mapInArrow(
+        run, "doc_id long, row_key long, fingerprint long")
 
 
 def close_pairs(prints: DataFrame, max_distance: int = 3) -> DataFrame:
@@ -115,7 +123,7 @@ def _spanning_links(bucket: np.ndarray, value: np.ndarray, max_distance: int) ->
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """(doc_id, fingerprint, component_id) for every row of ``docs`` (doc_id, text, ...).
+    """doc_id, fingerprint, component_id, row_key and first_key for every row of ``docs`` (doc_id, text, ...).
 
     Documents link when their fingerprints differ in at most ``max_distance``
     bits; ``component_id`` is the smallest doc_id reachable over links, the own
@@ -123,13 +131,29 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     many they are. Texts that are null or have no word get fingerprint 0 and
     link like others. Rows with equal or null doc_id are kept; null ids are
     ignored when the smallest is taken. ``fingerprint`` is a signed long.
+    ``first_key`` is the ``row_key`` of the group's first row: the one with the
+    smallest doc_id, and among texts with that id the one with the smallest key.
     """
     small_batches(docs.sparkSession)
     printed = checkpointed(fingerprints(docs, shingle_words))
-    prints = printed.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    prints = printed.groupBy("fingerprint").agg(F.min(first).alias("first"))
     roots = components(close_pairs(prints.select("fingerprint"), max_distance))
     classes = (prints.join(roots, prints.fingerprint == roots.node, "left")
-               .select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")))
-    smallest = classes.groupBy("root").agg(F.min("least").alias("component_id"))
-    classes = classes.join(smallest, "root").select("fingerprint", "component_id")
-    return printed.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+               .select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")))
+    smallest = classes.groupBy("root").agg(F.min("first").alias("first"))
+    classes = classes.drop("first").join(smallest, "root").select(
+        "fingerprint", F.col("first.doc_id").alias("component_id"), F.col("first.row_key").alias("first_key"))
+    return printed.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id", "row_key", "first_key")
+
+
+def first_of_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+    """The first row of each near-duplicate group of ``docs``, with all its columns.
+
+    Rows that agree in doc_id and text count as one. A group whose ids are null,
+    or also used by another group, keeps its row like any other.
+    """
+    key = unused(docs, "row_key")
+    found = near_duplicates(docs.select("doc_id", "text"), shingle_words, max_distance)
+    kept = found.select(F.col("first_key").alias(key)).distinct()
+    return docs.withColumn(key, row_key()).join(kept, key, "left_semi").dropDuplicates([key]).drop(key)

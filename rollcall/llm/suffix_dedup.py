@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.llm.batches import slices, small_batches
+from rollcall.llm.columns import unused
 from rollcall.session import checkpointed
 
 GRAM = 8      # words whose hash decides which suffixes are kept
@@ -196,8 +197,9 @@ def without_repeats(docs: DataFrame, passages: DataFrame) -> DataFrame:
     The white space before a removed word goes with it. Other columns, and the
     text of documents without such ranges, stay as they are.
     """
+    name = unused(docs, "cuts")
     cuts = (passages.where("repeated").groupBy("doc_id")
-            .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_cuts")))
+            .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias(name)))
 
     @F.arrow_udf("string")
     def cut(text: pa.Array, cuts: pa.Array) -> pa.Array:
@@ -205,8 +207,8 @@ def without_repeats(docs: DataFrame, passages: DataFrame) -> DataFrame:
                         pa.string())
 
     joined = docs.join(cuts, "doc_id", "left")
-    return (joined.withColumn("text", cut.asNondeterministic()("text", "_cuts"))
-            .where("_cuts is null or length(text) > 0").select(*docs.columns))
+    return (joined.withColumn("text", cut.asNondeterministic()("text", name))
+            .where(F.col(name).isNull() | (F.length("text") > 0)).select(*docs.columns))
 
 
 def _cut(text: str, cuts: list[dict]) -> str:
