@@ -2,6 +2,7 @@
 
 import json
 import os
+import random
 from collections import defaultdict
 from datetime import datetime, timedelta, timezone
 
@@ -97,6 +98,28 @@ def test_merge_resolution(spark):
     assert got == [(1, 3, 2), (2, 3, 1), (9, 10, 3), (10, 10, 0), (11, 10, 2), (12, 10, 1)]
 
 
+def test_merge_resolution_of_random_pointers(spark):
+    """Long chains, trees and cycles (made-up outfits) against a plain walk."""
+    r = random.Random(4)
+    target = {i: i + 1 for i in range(1, 60)} | {i: r.randint(100, 330) for i in range(100, 300)}
+    target |= {i: 400 + (i - 399) % 37 for i in range(400, 437)}
+    rows = [(1, i, i, t) for i, t in target.items()]
+    recs = spark.createDataFrame(rows, "response_seq long, pos int, outfit_id long, outfit_merged_id long").selectExpr(
+        "*", "'' as outfit_alias", "'' as outfit_name", "1 as member_count")
+    want = {}
+    for start in target:
+        if target[start] == start:
+            continue
+        path = [start]
+        while target.get(path[-1], path[-1]) not in path:
+            path.append(target[path[-1]])
+        last = path[-1]
+        final = min(path[path.index(target[last]):]) if target.get(last, last) != last else last
+        want[start] = (final, path.index(final))
+    got = {r.outfit_id: (r.final_id, r.hops) for r in history.outfit_merge_resolution(recs).collect()}
+    assert got == want and len({f for f, _ in want.values()}) > 5
+
+
 def test_label_drift_and_roster_size(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     recs = model.normalize(response_rows(root))[0]
