@@ -1,4 +1,4 @@
-"""Passages that several documents share, by sparse suffix arrays over words."""
+"""Passages that several documents share, by windows of words around minimisers."""
 
 from __future__ import annotations
 
@@ -15,10 +15,9 @@ from rollcall.llm.batches import slices, small_batches
 from rollcall.llm.columns import unused
 from rollcall.session import checkpointed
 
-GRAM = 8      # words whose hash decides which suffixes are kept
-WINDOW = 24   # one suffix is kept in every so many consecutive positions, at least
+GRAM = 8      # words whose hash decides which positions are minimisers
+WINDOW = 24   # one position in every so many consecutive ones is a minimiser, at least
 WORD = re.compile(rb"[^ \t-\r]+")
-GROUP_ROWS = 2_000  # larger groups of equal beginnings are divided
 
 
 def _hashes(text: str | None) -> np.ndarray:
@@ -30,23 +29,25 @@ def _multipliers(n: int) -> np.ndarray:
     return np.random.default_rng(7).integers(1, 1 << 63, n, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def _anchors(words: np.ndarray, head: int, least: int) -> np.ndarray:
-    """Positions of minimisers that at least ``head`` words follow."""
-    if len(words) < least:
-        return np.zeros(0, np.int64)
-    gram = np.zeros(len(words) - GRAM + 1, np.uint64)
+def _anchors(words: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The minimiser of every window of ``least`` words: places, and the range of window starts that each stands for."""
+    n = len(words) - least + 1
+    if n < 1:
+        return (np.zeros(0, np.int64),) * 3
+    gram = np.zeros(n + WINDOW - 1, np.uint64)
     for i, m in enumerate(_multipliers(GRAM)):
         gram += words[i:i + len(gram)] * m
     gram ^= gram >> np.uint64(31)
     gram *= np.uint64(0x9E3779B97F4A7C15)
     view = np.lib.stride_tricks.sliding_window_view(gram, WINDOW)
-    at = np.unique(view.argmin(axis=1) + np.arange(len(view)))
-    return at[at + head <= len(words)]
+    at, start = np.unique(view.argmin(axis=1) + np.arange(n), return_index=True)
+    return at, start, np.append(start[1:], n)
 
 
-def _heads(words: np.ndarray, at: np.ndarray, head: int) -> np.ndarray:
+def _codes(words: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit code of the ``size`` words from each place on."""
     key = np.zeros(len(at), np.uint64)
-    for i, m in enumerate(_multipliers(head)):
+    for i, m in enumerate(_multipliers(size)):
         key += words[at + i] * m
     return (key ^ (key >> np.uint64(32))).view(np.int64)
 
@@ -60,18 +61,16 @@ def shared_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     ``repeated`` is true where that is another document, so the range can go
     without losing the text. Ranges with equal ``repeated`` don't overlap.
 
-    1. Of all suffixes only those at minimisers are kept: the smallest hash of
-       8 words among 24 positions. Every passage of ``min_words`` has one in its
-       first 24 words, at the same place in each copy.
-    2. Suffixes are grouped by the words that must follow there; groups in a
-       single document end here.
-    3. The others get the words around them from the text, are sorted, and are
-       compared with their neighbour in that order and with the one of the
-       smallest document. Matches extend to the left and right, and count from
-       ``min_words`` on.
-
-    Groups that many documents share are divided, each part with the suffix of
-    the smallest document. Null, empty and short texts have no passages; rows
+    1. Every window of ``min_words`` has a minimiser, the smallest hash of 8
+       words among its first 24 positions, at the same place in each copy.
+    2. Minimisers are grouped by the words that must follow there; the windows
+       of those in a single document end here.
+    3. Each of the other windows gets a 64-bit code, which is reduced to the
+       smallest document that has it. Windows in several documents are joined
+       to ranges.
+
+    Both groupings are aggregates, so a passage may stand in any number of
+    documents. Null, empty and short texts have no passages; rows
     with a null doc_id are left out; repeated rows with one doc_id count as one document.
     """
     if min_words < WINDOW + GRAM:
@@ -82,106 +81,54 @@ def shared_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            keys, ids, places = [], [], []
+            keys, ids, starts, ends = [], [], [], []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 words = _hashes(text)
-                at = _anchors(words, head, min_words)
-                keys.append(_heads(words, at, head))
+                at, start, end = _anchors(words, min_words)
+                keys.append(_codes(words, at, head))
                 ids.append(np.full(len(at), doc_id, np.int64))
-                places.append(at.astype(np.int32))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (keys, ids, places)],
-                                             ["head", "doc_id", "at"])
-
-    kept = docs.mapInArrow(anchors, "head long, doc_id long, at int")
-    groups = checkpointed(kept.groupBy("head").agg(
-        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
-        .where("first < last").select("head", "first", (F.col("n") / GROUP_ROWS).cast("int").alias("more")))
-    part = F.when(F.col("doc_id") == F.col("first"), F.sequence(F.lit(0), F.col("more"))).otherwise(
-        F.array(F.pmod(F.xxhash64("doc_id", "at"), F.col("more") + 1).cast("int")))
-    wanted = (kept.join(groups, "head").select("doc_id", F.struct("at", "head", "first", part.alias("parts")).alias("s"))
-              .groupBy("doc_id").agg(F.collect_set("s").alias("suffixes")))
-    around = docs.join(wanted, "doc_id").mapInArrow(
-        _surroundings(min_words), "head long, part int, later boolean, doc_id long, at int, n_words int, "
-                                  "after binary, before binary")
-    dealt = around.repartition("head", "part").sortWithinPartitions("head", "part", "later", "after", "doc_id", "at")
-    return _merged(dealt.mapInArrow(_compare(min_words), "doc_id long, start int, end int, first_doc_id long"))
-
-
-def _surroundings(min_words: int):
-    """Words after and before each suffix start, as fixed-width binaries that sort like the suffixes."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 1_000_000):
-            cols: list[list] = [[] for _ in range(8)]
-            for doc_id, text, suffixes in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "suffixes"))):
-                words = _hashes(text).astype(">u4")
-                n = len(words)
-                padded = np.concatenate((np.zeros(WINDOW, ">u4"), words, np.zeros(min_words, ">u4")))
-                for s in suffixes:
-                    at = s["at"]
-                    if at >= n:  # a place of another row with this doc_id
-                        continue
-                    after = padded[at + WINDOW:at + WINDOW + min_words].tobytes()
-                    before = padded[at:at + WINDOW][::-1].tobytes()
-                    for p in s["parts"]:
-                        for col, x in zip(cols, (s["head"], p, doc_id != s["first"], doc_id, at, n, after, before)):
-                            col.append(x)
-            kinds = (pa.int64(), pa.int32(), pa.bool_(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(cols, kinds)],
-                ["head", "part", "later", "doc_id", "at", "n_words", "after", "before"])
+                starts.append(start.astype(np.int32))
+                ends.append(end.astype(np.int32))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (keys, ids, starts, ends)],
+                                             ["head", "doc_id", "start", "end"])
 
-    return run
+    kept = docs.mapInArrow(anchors, "head long, doc_id long, start int, end int")
+    wanted = (kept.join(_in_several(kept, "head").select("head"), "head")
+              .groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("ranges")))
+    windows = checkpointed(docs.join(wanted, "doc_id").mapInArrow(_windows(min_words), "code long, doc_id long, start int"))
+    return _merged(windows.join(_in_several(windows, "code"), "code").select(
+        "doc_id", "start", (F.col("start") + min_words).alias("end"), F.col("first").alias("first_doc_id")))
 
 
-def _agreeing(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Equal columns from the first one on, in each row."""
-    differs = np.concatenate((a != b, np.ones((len(a), 1), bool)), axis=1)
-    return differs.argmax(axis=1)
+def _in_several(rows: DataFrame, key: str) -> DataFrame:
+    """Values of ``key`` that several documents have, with the smallest of these."""
+    return checkpointed(rows.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                        .where("first < last").select(key, "first"))
 
 
-def _compare(min_words: int):
-    """Match every suffix with the one before it in sorted order and with the first of its group."""
+def _windows(min_words: int):
+    """Codes of the windows that start in the ``ranges`` of each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None  # the last row so far and the first one of its group
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            rows = {c: batch.column(c).to_numpy(zero_copy_only=False)
-                    for c in ("head", "part", "doc_id", "at", "n_words")}
-            for c, width in (("after", min_words), ("before", WINDOW)):
-                rows[c] = np.frombuffer(b"".join(batch.column(c).to_pylist()), ">u4").reshape(-1, width)
-            if held is not None:
-                rows = {c: np.concatenate((held[c], v)) for c, v in rows.items()}
-            new = np.ones(len(rows["at"]), bool)
-            new[1:] = (rows["head"][1:] != rows["head"][:-1]) | (rows["part"][1:] != rows["part"][:-1])
-            first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
-            own = np.flatnonzero(~new)
-            a = np.concatenate((own, own))
-            b = np.concatenate((own - 1, first[own]))
-            fresh = (a >= (0 if held is None else 2)) & (rows["doc_id"][a] != rows["doc_id"][b])
-            a, b = a[fresh], b[fresh]
-            right = np.minimum(_agreeing(rows["after"][a], rows["after"][b]),
-                               np.minimum(rows["n_words"][a] - rows["at"][a], rows["n_words"][b] - rows["at"][b]))
-            left = np.minimum(_agreeing(rows["before"][a], rows["before"][b]),
-                              np.minimum(rows["at"][a], rows["at"][b]))
-            match = left + right >= min_words
-            a, b, left, right = a[match], b[match], left[match], right[match]
-            first_doc = np.minimum(rows["doc_id"][a], rows["doc_id"][b])
-            out = [np.concatenate((rows["doc_id"][a], rows["doc_id"][b])),
-                   np.concatenate((rows["at"][a] - left, rows["at"][b] - left)).astype(np.int32),
-                   np.concatenate((rows["at"][a] + right, rows["at"][b] + right)).astype(np.int32),
-                   np.concatenate((first_doc, first_doc))]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in out], ["doc_id", "start", "end", "first_doc_id"])
-            keep = np.array([first[-1], len(new) - 1])
-            held = {c: v[keep] for c, v in rows.items()}
+        for batch in slices(batches, "text", 1_000_000):
+            codes, ids, starts = [], [], []
+            for doc_id, text, ranges in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "ranges"))):
+                words = _hashes(text)
+                chosen = np.zeros(max(0, len(words) - min_words + 1), bool)
+                for r in ranges:  # may lie beyond the end, in another row with this doc_id
+                    chosen[r["start"]:r["end"]] = True
+                at = np.flatnonzero(chosen)
+                codes.append(_codes(words, at, min_words))
+                ids.append(np.full(len(at), doc_id, np.int64))
+                starts.append(at.astype(np.int32))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (codes, ids, starts)],
+                                             ["code", "doc_id", "start"])
 
     return run
 
 
 def _merged(matches: DataFrame) -> DataFrame:
     """Join overlapping and touching ranges of a document."""
-    matches = (matches.withColumn("repeated", F.col("first_doc_id") < F.col("doc_id"))
-               .groupBy("doc_id", "repeated", "start", "end").agg(F.min("first_doc_id").alias("first_doc_id")))
+    matches = matches.withColumn("repeated", F.col("first_doc_id") < F.col("doc_id"))
     order = Window.partitionBy("doc_id", "repeated").orderBy("start", "end")
     reach = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     return (matches.withColumn("new", (F.coalesce(reach, F.lit(-1)) < F.col("start")).cast("int"))

@@ -179,6 +179,18 @@ def test_shared_passages(spark, docs, rows):
         assert WORD.findall(kept[d] or "") == left if left or not w else d not in kept
 
 
+def test_passage_around_a_core_that_many_documents_have(spark):
+    r = random.Random(8)
+    some = lambda n: [f"w{r.randrange(10 ** 6)}" for _ in range(n)]
+    core, texts, want = some(45), [], {}
+    for i in range(0, 80, 2):  # each pair of documents has ten more words before the core in common
+        own = some(10)
+        texts += [(i + k, " ".join(some(30) + own + core + some(30))) for k in (0, 1)]
+        want[i + 1] = (30, 85, i)
+    got = suffix_dedup.shared_passages(spark.createDataFrame(texts, "doc_id long, text string")).where("repeated")
+    assert {r.doc_id: (r.start, r.end, r.first_doc_id) for r in got.collect()} == want
+
+
 def test_quality_counts(docs, rows):
     texts = {r[0]: r[1] or "" for r in rows}
     got = quality_rules.judged(docs).collect()
