@@ -2,59 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.session import checkpointed
 
-ROUNDS = 8
+BUCKETS = 4096  # parts of each size of group, in which groups are numbered side by side
 
 
-def _unit(*cols: Column | str) -> Column:
-    """A number from 0 to 1 that the columns decide."""
-    return F.pmod(F.xxhash64(*cols), F.lit(1 << 30)) / F.lit(float(1 << 30))
+def _placed_groups(groups: DataFrame) -> DataFrame:
+    """``groups`` (group, size) with ``begin``: the number of documents in the groups before each one.
 
-
-def _per_shard(rows: DataFrame, shard: str, shards: int, value: Column | None = None) -> list[int]:
-    """One number for each shard; the only thing that the driver reads."""
-    counted = rows.groupBy(shard).agg((F.count("*") if value is None else F.sum(value)).alias("n")).collect()
-    found = {r[0]: int(r[1]) for r in counted}
-    return [found.get(s, 0) for s in range(shards)]
-
-
-def _propagate(linked: DataFrame, quota: list[int], shards: int) -> DataFrame:
-    """Move documents to the open shard that holds most of their group.
-
-    ``linked`` has (row, group, shard). A shard with less than 1 % of its quota
-    left is closed. Where more documents want to go to a shard than it has room
-    for, a hash admits the share that fits: whole groups, or single documents of
-    groups larger than that room. Ends when nothing moves.
+    Larger groups come first (by powers of two), and a hash orders the others.
     """
-    for turn in range(ROUNDS):
-        load = _per_shard(linked, "shard", shards)
-        room = [q - n for q, n in zip(quota, load)]
-        is_open = [r > 0.01 * q for r, q in zip(room, quota)]
-        members = linked.groupBy("group").agg(
-            F.array(*[F.count(F.when(F.col("shard") == s, 1)) for s in range(shards)]).alias("members"))
-        allowed = F.zip_with("members", F.array(*map(F.lit, is_open)), lambda n, o: F.when(o, n).otherwise(F.lit(-1)))
-        members = members.select("group", "members", F.array_max(allowed).alias("most"),
-                                 (F.array_position(allowed, F.array_max(allowed)) - 1).cast("int").alias("target"))
-        here, size = F.get("members", "shard"), F.aggregate("members", F.lit(0).cast("long"), lambda a, b: a + b)
-        fits = size <= F.get(F.array(*map(F.lit, room)), "target")
-        gains = (F.col("most") > here) | (F.col("most") == here) & (F.col("target") < F.col("shard"))
-        # The rest of a divided group can't follow into a closed shard, so the group leaves it.
-        leaves = fits & (here < size) & ~F.get(F.array(*map(F.lit, is_open)), "shard")
-        moves = (F.col("most") > 0) & gains | (F.col("most") >= 0) & leaves
-        wishes = checkpointed(linked.join(members, "group").select(
-            "row", "group", "shard", F.when(moves, F.col("target")).alias("target"), (~fits).alias("large")))
-        demand = _per_shard(wishes.where("target is not null"), "target", shards)
-        if not any(demand):
-            break
-        share = F.array(*[F.lit(min(1.0, max(0, r) / d) if d else 0.0) for r, d in zip(room, demand)])
-        dice = F.when(F.col("large"), _unit("row", F.lit(turn))).otherwise(_unit("group", F.lit(turn)))
-        linked = wishes.select("row", "group", F.when(dice < F.get(share, "target"), F.col("target"))
-                               .otherwise(F.col("shard")).alias("shard"))
-    return linked
+    groups = groups.withColumns({"level": -F.floor(F.log2("size")).cast("int"),
+                                 "bucket": F.pmod(F.xxhash64("group"), F.lit(BUCKETS)).cast("int")})
+    sums = groups.groupBy("level", "bucket").agg(F.sum("size").alias("n"))
+    earlier = Window.orderBy("level", "bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("level", "bucket", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    within = Window.partitionBy("level", "bucket").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
+    return (groups.withColumn("within", F.coalesce(F.sum("size").over(within), F.lit(0)))
+            .join(offsets, ["level", "bucket"]).select("group", "size", (F.col("before") + F.col("within")).alias("begin")))
+
+
+def _ends(groups: DataFrame, total: int, quota: list[int]) -> list[int]:
+    """Where each shard ends in the row of all ``total`` linked documents, between two groups where that is possible."""
+    ends, start = [], 0
+    for s, q in enumerate(quota):
+        least = total - sum(quota[s + 1:])  # later shards have no room for more
+        aim = max(total * (s + 1) // len(quota), least)
+        end = start
+        if aim > start:
+            group = groups.where((F.col("begin") < aim) & (F.col("begin") + F.col("size") >= aim)).first()
+            if group.begin + group.size <= start + q:
+                end = group.begin + group.size
+            elif group.begin > start and group.begin >= least:
+                end = min(group.begin, start + q)
+            else:
+                end = start + q
+        ends.append(end)
+        start = end
+    return ends
 
 
 def _numbered(rows: DataFrame, by: list[str]) -> DataFrame:
@@ -76,11 +64,12 @@ def balanced_shards(docs: DataFrame, group: str, shards: int = 8) -> DataFrame:
     """``docs`` with ``shard`` (0 to ``shards`` - 1) and ``slot`` (its number there, from 0 without gaps).
 
     The numbers of documents in the shards differ by one at most. Documents
-    with equal ``group`` (a long, not null) are linked, and few such links are
-    cut: starting from a shard by hash, label propagation moves linked documents
-    together under each shard's quota. Documents without links then fill the
-    shards up; linked ones beyond a quota join them. A group that is larger than
-    a shard fills as few shards as it can.
+    with equal ``group`` (a long, not null) are linked. The groups stand in a
+    row, the larger ones first, which is divided over the shards between two
+    groups; documents without links then fill the shards up. So a group is cut
+    only where it is larger than a shard, or where too few documents without
+    links are left to even the shards out: one group at most for each border
+    between shards, however large the table is.
 
     Every row counts, also repeated ones. The columns row, shard, slot and
     number of ``docs`` are replaced. An empty table stays empty.
@@ -89,13 +78,18 @@ def balanced_shards(docs: DataFrame, group: str, shards: int = 8) -> DataFrame:
     rows = checkpointed(docs.select(*names, F.monotonically_increasing_id().alias("row")))
     total = rows.count()
     quota = [total // shards + (s < total % shards) for s in range(shards)]
-    groups = rows.groupBy(group).count().where("count > 1").select(F.col(group).alias("group"))
-    linked = checkpointed(rows.select("row", F.col(group).alias("group")).join(groups, "group").select(
-        "row", "group", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int").alias("shard")))
-    linked = _propagate(linked, quota, shards)
-    limit = F.get(F.array(*map(F.lit, quota)), "shard")
-    settled = checkpointed(_numbered(linked.select("row", "shard"), ["shard"]).where(F.col("number") < limit))
-    load = _per_shard(settled, "shard", shards)
+    sizes = rows.groupBy(F.col(group).alias("group")).agg(F.count("*").alias("size")).where("size > 1")
+    groups = checkpointed(_placed_groups(sizes))
+    n_linked = groups.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    borders = _ends(groups, n_linked, quota)
+    starts = [0, *borders[:-1]]
+    load = [end - start for start, end in zip(starts, borders)]
+    linked = rows.select("row", F.col(group).alias("group")).join(groups.select("group", "begin"), "group")
+    place = F.col("begin") + F.col("number")
+    linked = _numbered(linked, ["group"]).select("row", place.alias("place"), F.size(F.filter(
+        F.array(*map(F.lit, borders)), lambda end: end <= place)).alias("shard"))
+    settled = checkpointed(linked.select(
+        "row", "shard", (F.col("place") - F.get(F.array(*map(F.lit, starts)), "shard")).alias("number")))
     ends, free = [], 0
     for q, n in zip(quota, load):
         free += q - n
