@@ -10,8 +10,9 @@ from rollcall.session import checkpointed
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
-#: Measures, and how far beyond the quartiles a value must lie at least to count as unusual.
-MEASURES = {"symbol_share": 0.05, "dup_line_share": 0.3, "repeat_share": 0.2, "mean_word": 3.0}
+#: Measures, and how far beyond the quartiles a value must lie at least to count as unusual. Those of
+#: repeated text are well below MAX_REPEATED_PERCENT, beyond which no document is left to compare.
+MEASURES = {"symbol_share": 0.05, "dup_line_share": 0.1, "repeat_share": 0.05, "mean_word": 3.0}
 SPREADS = 4.0
 MIN_GROUP = 100
 
@@ -29,11 +30,11 @@ def _windows(words: Column) -> Column:
 
 
 def measured(docs: DataFrame) -> DataFrame:
-    """``docs`` with its counts: n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words.
+    """``docs`` with its counts: n_words, word_chars, n_symbols, n_lines, n_dup_lines and n_repeat_words.
 
     Words are runs without ASCII white space. ``word_chars`` are their code
-    points, ``n_symbols`` the characters ``#*$%&|<>``, ``n_dup_lines`` the lines
-    with a word that equal an earlier line, and ``n_repeat_words`` the words in
+    points, ``n_symbols`` the characters ``#*$%&|<>``, ``n_lines`` the lines with
+    a word, ``n_dup_lines`` those that equal an earlier line, and ``n_repeat_words`` the words in
     runs of five words that occur twice or more. A null text counts as empty.
     """
     text = F.coalesce("text", F.lit(""))
@@ -54,6 +55,7 @@ def measured(docs: DataFrame) -> DataFrame:
         "n_words": F.size("_words").cast("long"),
         "word_chars": F.length(F.array_join("_words", "")).cast("long"),
         "n_symbols": (F.length(text) - F.length(F.regexp_replace(text, "[#*$%&|<>]+", ""))).cast("long"),
+        "n_lines": F.size("_lines").cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "n_repeat_words": F.coalesce(F.aggregate(covered, F.lit(0), lambda n, x: n + x), F.lit(0)).cast("long"),
     }).drop("_words", "_lines", "_windows", "_placed", "_places")
@@ -81,7 +83,7 @@ def judged(docs: DataFrame) -> DataFrame:
         "base_failed": (F.col("n_words") < MIN_WORDS)
         | (F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEATED_PERCENT),
         "symbol_share": F.col("n_symbols") / F.greatest("word_chars", F.lit(1)).cast("double"),
-        "dup_line_share": F.col("n_dup_lines") / n,
+        "dup_line_share": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)).cast("double"),
         "repeat_share": F.col("n_repeat_words") / n,
         "mean_word": F.col("word_chars") / n,
     }))
