@@ -240,7 +240,7 @@ def _train(docs: DataFrame, vocab: Vocabulary, share: int, rounds: int) -> dict[
     return weights
 
 
-def scored(docs: DataFrame, training: str = "training", share: int = 8, rounds: int = 2) -> DataFrame:
+def scored(docs: DataFrame, training: str = "training", share: int = 1, rounds: int = 2) -> DataFrame:
     """Log10 probability of every whole text of ``docs`` (doc_id, text and the boolean ``training``).
 
     Returns one row per row: doc_id, ``training``, n_tokens, n_known (tokens
@@ -249,9 +249,9 @@ def scored(docs: DataFrame, training: str = "training", share: int = 8, rounds:
     network whose softmax is factored into word classes; a rare word has the
     probability of the class of rare words times its share of their counts.
 
-    Word counts cover all training documents. The network learns from every
-    ``share``-th of them, chosen by a hash of the id, so its reading grows with
-    the corpus: partitions train side by side and their weights are averaged.
+    Word counts cover all training documents, and the network learns from all of
+    them: partitions train side by side and their weights are averaged. A
+    ``share`` above 1 has it learn from every ``share``-th only, by a hash of the id.
     Counts of the most frequent words travel to the tasks (a fixed number); the
     others are joined. Texts that are null or blank have the end token alone.
     Without training documents all scores are 0.
