@@ -153,7 +153,8 @@ def label_words(words: Words, model: Model, penalty: float) -> np.ndarray:
     main = np.argmax(total[words.bounds[1:]] - total[words.bounds[:-1]], axis=1)
     label = main[doc]
     # One language for a whole text is the best path unless some stretch favours
-    # another one by more than the penalty; only such texts need the full search.
+    # another one by more than half the penalty: two such stretches side by side
+    # pay for the switch between them. Only such texts need the full search.
     mixed = np.zeros(n_docs, bool)
     own = score[np.arange(len(doc)), label]
     for k in range(score.shape[1]):
@@ -161,7 +162,7 @@ def label_words(words: Words, model: Model, penalty: float) -> np.ndarray:
         before = lead - (score[:, k] - own)
         span = float(np.ptp(lead)) + float(np.ptp(before)) + 1.0
         lowest = np.minimum.accumulate(before - doc * (2 * span))
-        mixed[doc[lead - doc * (2 * span) - lowest > penalty - 1e-3]] = True
+        mixed[doc[lead - doc * (2 * span) - lowest > penalty / 2 - 1e-3]] = True
     for d in np.flatnonzero(mixed).tolist():
         a, b = words.bounds[d], words.bounds[d + 1]
         label[a:b] = viterbi(score[a:b], penalty)
