@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm import (decontamination, language_id, language_model, license_scan, packing, quality_rules, sharding,
-                          simhash, suffix_dedup)
+from rollcall.llm import (clustering, decontamination, language_id, language_model, license_scan, line_dedup, packing,
+                          quality_rules, sharding, simhash, suffix_dedup)
 from rollcall.llm.columns import unused
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -99,6 +99,36 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     return license_scan.license_notices(_table(spark, root, "documents"))
 
 
+def lines_kept_once(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without lines of 40 characters and more that five documents share."""
+    found = line_dedup.without_shared_lines(_table(spark, root, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, root: str, k: int = 16, rounds: int = 3) -> DataFrame:
+    """Exact k-means clusters of the 64-component embeddings, with each cluster's inertia.
+
+    The first centroids are the vectors whose ids have the smallest SHA-256. An
+    inertia beyond 64 bits is null.
+    """
+    points = clustering.grid_points(_table(spark, root, "embeddings"))
+    draw = F.sha2(F.concat(F.lit("1:"), F.coalesce(F.col("vec_id").cast("string"), F.lit(""))).cast("binary"), 256)
+    start = [row.point for row in points.orderBy(draw, "point").limit(k).collect()]
+    found, centroids = clustering.clustered(points, start, rounds)
+    sums = found.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38,0)")).alias("inertia")).collect()
+    inertia = {row.cluster: int(row.inertia) for row in sums}
+
+    def held(total: int) -> int | None:
+        return total if total < 1 << 63 else None
+
+    clusters = spark.createDataFrame(
+        [(c, held(n), held(sum(inertia.values())), ",".join(map(str, centroids[c]))) for c, n in inertia.items()],
+        "cluster int, cluster_inertia long, inertia long, centroid string")
+    return found.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.col("centroid").cast("binary"), 256).alias("centroid_sha256"))
+
+
 # Stages of the corpus pipeline: functions of (spark, docs, root)
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
