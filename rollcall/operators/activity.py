@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.time import epoch_seconds_to_ts, seconds_between, ts_lit
-from rollcall.operators.frames import LOGIN, one_per_seq
+from rollcall.operators.frames import LOGIN, LOGOUT, one_per_seq
 
 DIGITS = r"\A[0-9]+\z"
 
@@ -117,3 +117,25 @@ def outfit_activity_daily(events: DataFrame, memberships: DataFrame) -> DataFram
         "character_id", "outfit_id")
     return (active.join(members, "character_id").groupBy("day", "outfit_id")
             .agg(F.count(F.lit(1)).alias("active_members")))
+
+
+def first_events(events: DataFrame) -> DataFrame:
+    """Each character's event with the smallest ``seq``: its day and world."""
+    return (events.groupBy("character_id").agg(F.min(F.struct("seq", "day", "world_id")).alias("e"))
+            .select("character_id", "e.*"))
+
+
+def daily_servers(events: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Logins, logouts, active characters and newcomers per ``day`` and event world.
+
+    ``events`` holds one row per event with its ``day``; ``firsts`` is
+    ``first_events`` of the whole feed, for characters new on these days.
+    """
+    def named(name: str) -> Column:
+        return F.count_if(F.col("event_name") == name)
+
+    new = firsts.groupBy("day", "world_id").agg(F.count(F.lit(1)).alias("newcomers"))
+    active = events.groupBy("day", "world_id").agg(named(LOGIN).alias("logins"), named(LOGOUT).alias("logouts"),
+                                                   F.count_distinct("character_id").alias("characters"))
+    return active.join(new, ["day", "world_id"], "left").select(
+        "day", "world_id", "logins", "logouts", "characters", F.coalesce("newcomers", F.lit(0)).cast("bigint").alias("newcomers"))

@@ -7,16 +7,23 @@ joins when a side is measured small and sort-merge joins otherwise.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.labels import sample_line
+from rollcall.functions.time import ts_lit
 from rollcall.operators.ordered import positions
 
 OUTFIT_FAMILY = "outfit_members_online"
 PLAYERS_FAMILY = "online_players"
 OUTFIT_HELP = "Number of members currently online from an outfit."
 PLAYERS_HELP = "Number of players online."
+OUTFIT_LABELS = ["alias", "name", "faction", "server"]
+PLAYERS_LABELS = ["faction", "server"]
+HEADERS = [(1, 1, f"# HELP {OUTFIT_FAMILY} {OUTFIT_HELP}"), (1, 2, f"# TYPE {OUTFIT_FAMILY} gauge"),
+           (2, 1, f"# HELP {PLAYERS_FAMILY} {PLAYERS_HELP}"), (2, 2, f"# TYPE {PLAYERS_FAMILY} gauge")]
 
 
 def _labels(factions: DataFrame, worlds: DataFrame):
@@ -99,27 +106,47 @@ def top_outfits_online(outfit_gauge: DataFrame, n: int = 10) -> DataFrame:
                       "alias", "name", "faction", "server", "online")
 
 
+def _samples(gauge: DataFrame, family_no: int, family: str, labels: list[str]) -> DataFrame:
+    """A family's sample lines with up to four sort keys ``k1`` to ``k4``, its unescaped label values."""
+    keys = [F.coalesce(F.col(name), F.lit("")) for name in labels] + [F.lit("")] * (4 - len(labels))
+    line = sample_line(family, [(name, F.col(name)) for name in labels], F.col("online"))
+    return gauge.select(*[c for c in ("tick",) if c in gauge.columns], F.lit(family_no).alias("family_no"),
+                        *[key.alias(f"k{i}") for i, key in enumerate(keys, 1)], line.alias("line"))
+
+
 def exposition_lines(outfit_gauge: DataFrame, players_gauge: DataFrame) -> DataFrame:
     """Both gauge families as ``(family_no, line_no, line)``: HELP, TYPE, then sorted samples."""
-    spark = outfit_gauge.sparkSession
-    headers = spark.createDataFrame(
-        [(1, 1, f"# HELP {OUTFIT_FAMILY} {OUTFIT_HELP}"), (1, 2, f"# TYPE {OUTFIT_FAMILY} gauge"),
-         (2, 1, f"# HELP {PLAYERS_FAMILY} {PLAYERS_HELP}"), (2, 2, f"# TYPE {PLAYERS_FAMILY} gauge")],
-        "family_no int, line_no int, line string")
-    outfit_samples = outfit_gauge.select(
-        F.lit(1).alias("family_no"),
-        F.coalesce("alias", F.lit("")).alias("k1"), F.coalesce("name", F.lit("")).alias("k2"),
-        F.coalesce("faction", F.lit("")).alias("k3"), F.coalesce("server", F.lit("")).alias("k4"),
-        sample_line(OUTFIT_FAMILY, [("alias", F.col("alias")), ("name", F.col("name")),
-                                    ("faction", F.col("faction")), ("server", F.col("server"))],
-                    F.col("online")).alias("line"))
-    player_samples = players_gauge.select(
-        F.lit(2).alias("family_no"),
-        F.coalesce("faction", F.lit("")).alias("k1"), F.coalesce("server", F.lit("")).alias("k2"),
-        F.lit("").alias("k3"), F.lit("").alias("k4"),
-        sample_line(PLAYERS_FAMILY, [("faction", F.col("faction")), ("server", F.col("server"))],
-                    F.col("online")).alias("line"))
+    headers = outfit_gauge.sparkSession.createDataFrame(HEADERS, "family_no int, line_no int, line string")
+    outfit_samples = _samples(outfit_gauge, 1, OUTFIT_FAMILY, OUTFIT_LABELS)
+    player_samples = _samples(players_gauge, 2, PLAYERS_FAMILY, PLAYERS_LABELS)
     samples = positions(outfit_samples.unionByName(player_samples),
                         order=["k1", "k2", "k3", "k4", "line"], group=["family_no"], out="k", slices=8)
     numbered = samples.select("family_no", (F.col("k") + 3).cast("int").alias("line_no"), "line")
     return headers.unionByName(numbered)
+
+
+def openmetrics_lines(outfit_series: DataFrame, players_series: DataFrame, start: str | datetime,
+                      end: str | datetime) -> DataFrame:
+    """The hourly history of both gauges as lines of one OpenMetrics text per UTC day: ``(day, line_no, line)``.
+
+    A text has both families, each with its HELP and TYPE line, then its samples
+    with their time in epoch seconds, and ends with ``# EOF``. Each series stands
+    together in rising time; null labels read as empty and merge with these.
+    Every day from ``start`` to ``end`` has a text, also without samples.
+    """
+    def merged(series: DataFrame, labels: list[str]) -> DataFrame:
+        return (series.select("tick", *[F.coalesce(name, F.lit("")).alias(name) for name in labels], "online")
+                .groupBy("tick", *labels).agg(F.sum("online").alias("online")))
+
+    samples = (_samples(merged(outfit_series, OUTFIT_LABELS), 1, OUTFIT_FAMILY, OUTFIT_LABELS)
+               .unionByName(_samples(merged(players_series, PLAYERS_LABELS), 2, PLAYERS_FAMILY, PLAYERS_LABELS))
+               .withColumn("line", F.concat("line", F.lit(" "), F.unix_seconds("tick").cast("string")))
+               .select(F.to_date("tick").alias("day"), "family_no", F.lit(3).alias("part"), "k1", "k2", "k3", "k4", "tick", "line"))
+    spark = outfit_series.sparkSession
+    fixed = F.array(*[F.struct(F.lit(f).alias("family_no"), F.lit(n).alias("part"), F.lit(line).alias("line"))
+                      for f, n, line in (*HEADERS, (3, 1, "# EOF"))])
+    days = spark.range(1).select(F.explode(F.sequence(F.to_date(ts_lit(start)), F.to_date(ts_lit(end)))).alias("day"))
+    frame = days.select("day", F.inline(fixed)).select(
+        "day", "family_no", "part", *[F.lit("").alias(f"k{i}") for i in range(1, 5)], F.lit(None).cast("timestamp").alias("tick"), "line")
+    placed = positions(frame.unionByName(samples), ["family_no", "part", "k1", "k2", "k3", "k4", "tick"], ["day"], "k")
+    return placed.select("day", (F.col("k") + 1).alias("line_no"), "line")

@@ -53,6 +53,27 @@ def neighbour_in_key(df: DataFrame, key: list[str], order: str, bucket: str,
           for c in cols])
 
 
+def least_from(asked: DataFrame, facts: DataFrame, key: list[str], at: str, value: str, out: str,
+               width: str = "1 hour") -> DataFrame:
+    """As-of join forwards: ``asked`` with the least ``value`` among the key's facts at or after ``at``.
+
+    ``facts`` has ``key``, ``at`` and ``value``; ``out`` is null where no fact is
+    left. Rows of both sides are walked together from the latest to the earliest,
+    per (key, time slot); a summary with one row per slot carries the least value
+    of later slots, so no task holds all rows of a busy key.
+    """
+    rows = asked.withColumns({"_value": F.lit(None).cast(facts.schema[value].dataType), "_fact": F.lit(False)}).unionByName(
+        facts.select(*key, at, F.col(value).alias("_value"), F.lit(True).alias("_fact")), allowMissingColumns=True)
+    rows = rows.withColumn("_slot", time_bucket(F.col(at), width))
+    slots = rows.groupBy(*key, "_slot").agg(F.min("_value").alias("_least"))
+    later = Window.partitionBy(*key).orderBy(F.col("_slot").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    slots = slots.select(*key, "_slot", F.min("_least").over(later).alias("_later"))
+    # a range frame takes in facts at the very same time
+    within = Window.partitionBy(*key, "_slot").orderBy(F.col(at).desc()).rangeBetween(Window.unboundedPreceding, 0)
+    found = rows.withColumn("_within", F.min("_value").over(within)).where(~F.col("_fact"))
+    return found.join(slots, [*key, "_slot"]).select(*asked.columns, F.least("_within", "_later").alias(out))
+
+
 def running_total(df: DataFrame, value: str, order: str, bucket: str, out: str) -> DataFrame:
     """Global running sum of ``value`` in ``order``, computed per bucket.
 

@@ -41,7 +41,7 @@ def last_reset_seq(resets: DataFrame, as_of: str | datetime | None = None):
 
 
 def since_last_reset(frames: DataFrame, resets: DataFrame) -> DataFrame:
-    """Frames of the current run: ``seq`` at or after the last reset's seq."""
+    """Frames or events of the current run: ``seq`` at or after the last reset's seq."""
     return frames.where(F.col("seq") >= last_reset_seq(resets))
 
 

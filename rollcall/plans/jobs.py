@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.operators import caches, frames, gauges, presence, profiles
+from rollcall.operators import activity, caches, frames, gauges, presence, profiles, series
+from rollcall.plans import reports
 from rollcall.session import checkpointed, new_run_dir
-from rollcall.sources import state_store
-from rollcall.sources.exposition import write_exposition
+from rollcall.sources import copy_text, event_store, state_store
+from rollcall.sources.exposition import write_daily_text, write_exposition
 from rollcall.sources.tables import Tables
 
 CACHE_TABLES = ("character_names", "outfit_names", "character_outfit")
@@ -49,6 +50,43 @@ def frames_ingest(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return ev.unionByName(q)
 
 
+def update_daily_report(frames_df: DataFrame, store: str, part: int) -> DataFrame:
+    """Land ``frames_df`` in the event store as ``part`` and bring the daily server report up to date.
+
+    Only the days that the part touches are computed again: those of its events,
+    and those on which a character counted as new that this part shows to be
+    older. They are stored as a new version of these days; returns the report.
+    """
+    spark = frames_df.sparkSession
+    events = event_store.land(frames_df, store, part)
+    firsts = state_store.table_dir(store, "first_events")
+    if part not in state_store.complete(spark, firsts, "part"):
+        state_store.write_table(activity.first_events(events), firsts, f"part={int(part)}")
+    seen = spark.read.parquet(firsts)
+    own = seen.where(F.col("part") == int(part)).select("character_id", F.col("seq").alias("own_seq"))
+    moved = seen.join(own, "character_id").where(F.col("seq") > F.col("own_seq")).select("day")
+    days = [d for (d,) in events.select("day").union(moved).distinct().collect()]
+    touched = F.col("day").isin(days)
+    report = activity.daily_servers(event_store.read(spark, store).where(touched), activity.first_events(seen).where(touched))
+    path = state_store.table_dir(store, "daily_report")
+    version = max(state_store.complete(spark, path, "version"), default=0) + 1
+    state_store.write_table(report, path, f"version={version}")
+    stored = spark.read.parquet(path)
+    return stored.join(stored.groupBy("day").agg(F.max("version").alias("version")), ["day", "version"]).drop("version")
+
+
+def daily_report_job(spark: SparkSession, root: str, out: str | None = None, parts: int = 4) -> DataFrame:
+    """Land the feed in ``parts`` consecutive ranges of ``seq`` and keep the daily server report up to date."""
+    out = _out(spark, out, "daily_report")
+    landed = Tables(spark, root).frames
+    low, high = landed.agg(F.coalesce(F.min("seq"), F.lit(0)), F.coalesce(F.max("seq"), F.lit(0))).first()
+    width = (high - low) // parts + 1
+    for part in range(parts):
+        start = low + part * width
+        report = update_daily_report(landed.where(F.col("seq").between(start, start + width - 1)), out, part)
+    return report
+
+
 def responses_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Land responses as typed profile records of usable responses plus an issues table."""
     out = _out(spark, out, "responses_ingest")
@@ -75,13 +113,19 @@ def refresh_caches(spark: SparkSession, root: str, out: str) -> dict[str, DataFr
     typed records are stored once and the three upserts read that table.
     """
     t = Tables(spark, root)
-    parsed = checkpointed(profiles.parsed_responses(t.responses))
+    return apply_responses(t.responses, {name: getattr(t, name) for name in CACHE_TABLES}, out)
+
+
+def apply_responses(responses: DataFrame, before: dict[str, DataFrame], out: str) -> dict[str, DataFrame]:
+    """Store the caches that follow from ``before`` and ``responses``, with the records and issues these hold."""
+    spark = responses.sparkSession
+    parsed = checkpointed(profiles.parsed_responses(responses))
     state_store.write_table(profiles.issues_of(parsed), out, "profile_issues")
     state_store.write_table(profiles.records_of(parsed), out, "profiles")
     records = spark.read.parquet(state_store.table_dir(out, "profiles"))
-    state_store.write_table(caches.upsert_characters(t.character_names, records), out, "character_names")
-    state_store.write_table(caches.upsert_outfits(t.outfit_names, records), out, "outfit_names")
-    state_store.write_table(caches.upsert_memberships(t.character_outfit, records), out, "character_outfit")
+    state_store.write_table(caches.upsert_characters(before["character_names"], records), out, "character_names")
+    state_store.write_table(caches.upsert_outfits(before["outfit_names"], records), out, "outfit_names")
+    state_store.write_table(caches.upsert_memberships(before["character_outfit"], records), out, "character_outfit")
     return {name: state_store.read_state(spark, out, name) for name in CACHE_TABLES}
 
 
@@ -181,3 +225,39 @@ def gauge_rows(outfit: DataFrame, players: DataFrame) -> DataFrame:
                        F.lit(None).cast("string").alias("name"), "faction", "server", "online")
     o = outfit.select(F.lit(gauges.OUTFIT_FAMILY).alias("family"), "alias", "name", "faction", "server", "online")
     return o.unionByName(p)
+
+
+def state_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rebuild the tracker's state and write load files of its four tables for a PostgreSQL database.
+
+    ``COPY <table> FROM`` takes each file below ``load/<table>``. Returns the
+    lines as ``(table_name, id, line)``.
+    """
+    out = _out(spark, out, "state_export")
+    tracker_batch(spark, root, f"{out}/state")
+    lines = None
+    for name in (*CACHE_TABLES, "online_players"):
+        table = copy_text.write_load_files(state_store.read_state(spark, f"{out}/state", name), f"{out}/load/{name}")
+        table = table.select(F.lit(name).alias("table_name"), "id", "line")
+        lines = table if lines is None else lines.unionByName(table)
+    return lines
+
+
+def metrics_backfill(spark: SparkSession, root: str, out: str | None = None, start: str = reports.FIRST_TICK,
+                     end: str = reports.MONTH_END) -> DataFrame:
+    """Write the hourly history of both gauges as OpenMetrics text, one file a day below ``openmetrics/day=...``.
+
+    Returns the lines as ``(day, line_no, line)``.
+    """
+    out = _out(spark, out, "metrics_backfill")
+    t = Tables(spark, root)
+    events = checkpointed(frames.presence_rows(t.events()).select("character_id", "seq", "received_at", "event_name"))
+    records = checkpointed(profiles.normalize_profiles(t.responses))
+    outfits = series.outfit_gauge_series(events, t.resets, t.character_outfit, t.outfit_names, records,
+                                         t.faction_names, t.world_names, start, end)
+    players = series.gauge_series(events, t.resets, t.character_names, records, t.faction_names, t.world_names, start, end)
+    lines = gauges.openmetrics_lines(outfits, players, start, end)
+    state_store.write_table(lines, out, "lines")
+    stored = spark.read.parquet(state_store.table_dir(out, "lines"))
+    write_daily_text(stored, f"{out}/openmetrics")
+    return stored

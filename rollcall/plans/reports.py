@@ -24,12 +24,12 @@ def _events(t: Tables) -> DataFrame:
     neighbours and summaries) then scan the stored typed rows instead of
     parsing every frame again per branch; the checkpoint also cuts lineage.
     """
-    return checkpointed(frames.event_rows(t.frames))
+    return checkpointed(t.events())
 
 
 def _presence_events(t: Tables) -> DataFrame:
     """Like ``_events``, but only logins and logouts with what session reports read of them."""
-    return checkpointed(frames.presence_rows(frames.event_rows(t.frames)).select(
+    return checkpointed(frames.presence_rows(t.events()).select(
         "character_id", "seq", "received_at", "event_name"))
 
 
@@ -81,28 +81,28 @@ def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def event_lateness(spark: SparkSession, root: str) -> DataFrame:
-    return activity.event_lateness(frames.event_rows(Tables(spark, root).frames))
+    return activity.event_lateness(Tables(spark, root).events())
 
 
 # ---------------------------------------------------------------- presence
 
 def presence_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return presence.presence_snapshot(frames.event_rows(Tables(spark, root).frames))
+    return presence.presence_snapshot(Tables(spark, root).events())
 
 
 def presence_apply(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return presence.presence_apply(t.online_players, frames.event_rows(t.frames))
+    return presence.presence_apply(t.online_players, t.events())
 
 
 def presence_reset(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return presence.presence_reset(t.frames, t.resets)
+    return presence.presence_snapshot(presence.since_last_reset(t.events(), t.resets))
 
 
 def presence_as_of(spark: SparkSession, root: str, at: str = MID_MONTH) -> DataFrame:
     t = Tables(spark, root)
-    return presence.presence_as_of(t.frames, t.resets, at)
+    return presence.presence_snapshot(t.events(until=at).where(F.col("seq") >= presence.last_reset_seq(t.resets, at)))
 
 
 def character_sessions(spark: SparkSession, root: str) -> DataFrame:
@@ -132,15 +132,15 @@ def session_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- activity
 
 def daily_active_characters(spark: SparkSession, root: str) -> DataFrame:
-    return activity.daily_active_characters(frames.event_rows(Tables(spark, root).frames))
+    return activity.daily_active_characters(Tables(spark, root).events())
 
 
 def approx_daily_active(spark: SparkSession, root: str) -> DataFrame:
-    return activity.approx_daily_active(frames.event_rows(Tables(spark, root).frames))
+    return activity.approx_daily_active(Tables(spark, root).events())
 
 
 def login_hour_profile(spark: SparkSession, root: str) -> DataFrame:
-    return activity.login_hour_profile(frames.event_rows(Tables(spark, root).frames))
+    return activity.login_hour_profile(Tables(spark, root).events())
 
 
 def login_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
@@ -148,11 +148,11 @@ def login_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flapping_characters(spark: SparkSession, root: str, threshold: int = 20) -> DataFrame:
-    return activity.flapping_characters(frames.event_rows(Tables(spark, root).frames), threshold)
+    return activity.flapping_characters(Tables(spark, root).events(), threshold)
 
 
 def login_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
-    return activity.login_heavy_hitters(frames.event_rows(Tables(spark, root).frames))
+    return activity.login_heavy_hitters(Tables(spark, root).events())
 
 
 def missed_logout_sweep(spark: SparkSession, root: str, as_of: str = MONTH_END,
@@ -218,12 +218,12 @@ def fresh_memberships(spark: SparkSession, root: str, as_of: str = MONTH_START,
 
 
 def pending_ids(spark: SparkSession, root: str) -> DataFrame:
-    return caches.pending_ids(frames.event_rows(Tables(spark, root).frames))
+    return caches.pending_ids(Tables(spark, root).events())
 
 
 def _stale(t: Tables, as_of: str, ttl_hours: int) -> DataFrame:
     memberships = caches.upsert_memberships(t.character_outfit, profiles.normalize_profiles(t.responses))
-    return caches.stale_ids(caches.pending_ids(frames.event_rows(t.frames)), memberships, as_of, ttl_hours)
+    return caches.stale_ids(caches.pending_ids(t.events()), memberships, as_of, ttl_hours)
 
 
 def stale_ids(spark: SparkSession, root: str, as_of: str = MONTH_END,
@@ -292,7 +292,7 @@ def unresolved_online(spark: SparkSession, root: str) -> DataFrame:
 def restart_resume_roster(spark: SparkSession, root: str) -> DataFrame:
     """Labelled roster after a restart, computed without writing (see jobs.restart_resume)."""
     t = Tables(spark, root)
-    online = presence.presence_reset(t.frames, t.resets)
+    online = presence.presence_snapshot(presence.since_last_reset(t.events(), t.resets))
     chars = caches.upsert_characters(t.character_names, profiles.normalize_profiles(t.responses))
     return gauges.online_roster(online, chars, t.faction_names, t.world_names).select(
         "character_id", "faction", "server")
@@ -314,8 +314,13 @@ def outfit_gauge_series(spark: SparkSession, root: str, start: str = FIRST_TICK,
 # ---------------------------------------------------------------- history
 
 def refresh_schedule(spark: SparkSession, root: str, ttl_hours: int = caches.TTL_HOURS) -> DataFrame:
-    return history.refresh_schedule(frames.event_rows(Tables(spark, root).frames),
-                                    new_run_dir(spark, "refresh_schedule"), ttl_hours)
+    return history.refresh_schedule(Tables(spark, root).events(), ttl_hours)
+
+
+def cache_expiry_tradeoff(spark: SparkSession, root: str, ttls: tuple[int, ...] = (6, 12, 24, 48, 96, 168)) -> DataFrame:
+    """For several cache expiry times: lookups the month would have cost, and events that met an outdated outfit."""
+    t = Tables(spark, root)
+    return history.cache_expiry_tradeoff(frames.one_per_seq(t.events()), profiles.normalize_profiles(t.responses), list(ttls))
 
 
 def membership_history(spark: SparkSession, root: str) -> DataFrame:
@@ -366,7 +371,7 @@ def online_count_forecast(spark: SparkSession, root: str, horizon_hours: int = 2
 def profile_resolution_delay(spark: SparkSession, root: str) -> DataFrame:
     """Per character seen in the feed: when it first got a cached profile, and the delay."""
     t = Tables(spark, root)
-    return caches.profile_resolution_delay(frames.event_rows(t.frames), profiles.normalize_profiles(t.responses),
+    return caches.profile_resolution_delay(t.events(), profiles.normalize_profiles(t.responses),
                                            t.character_names)
 
 
@@ -374,7 +379,7 @@ def outfit_activity_daily(spark: SparkSession, root: str) -> DataFrame:
     """Distinct active members per day and outfit, using the refreshed membership cache."""
     t = Tables(spark, root)
     memberships = caches.upsert_memberships(t.character_outfit, profiles.normalize_profiles(t.responses))
-    return activity.outfit_activity_daily(frames.event_rows(t.frames), memberships)
+    return activity.outfit_activity_daily(t.events(), memberships)
 
 
 def gauge_daily_peak(spark: SparkSession, root: str, start: str = FIRST_TICK, end: str = MONTH_END) -> DataFrame:

@@ -19,5 +19,11 @@ def write_exposition(lines: DataFrame, path: str, replace: bool = False) -> str:
     return path
 
 
+def write_daily_text(lines: DataFrame, path: str) -> None:
+    """Write ``(day, line_no, line)`` rows as one newline-terminated text file per day, in the new folder ``path``."""
+    (lines.repartition("day").sortWithinPartitions("day", "line_no").select("day", "line")
+     .write.partitionBy("day").option("lineSep", "\n").text(path))
+
+
 def read_exposition(spark, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("line"))

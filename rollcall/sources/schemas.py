@@ -5,7 +5,7 @@ faction and world ids are 32-bit, and raw messages stay strings until the
 decoders type them.
 """
 
-from pyspark.sql.types import (IntegerType, LongType, StringType, StructField,
+from pyspark.sql.types import (DateType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
 FRAMES = StructType([
@@ -63,6 +63,18 @@ ONLINE_PLAYERS = StructType([
     StructField("character_id", LongType(), False),
 ])
 
+# Decoded events as the event store keeps them; day and part are its folders.
+TYPED_EVENTS = StructType([
+    StructField("seq", LongType(), False),
+    StructField("received_at", TimestampType(), False),
+    StructField("character_id", LongType(), False),
+    StructField("event_name", StringType(), False),
+    StructField("world_id", LongType(), False),
+    StructField("event_time_text", StringType(), True),
+    StructField("day", DateType(), False),
+    StructField("part", IntegerType(), False),
+])
+
 BY_NAME = {
     "frames": FRAMES,
     "responses": RESPONSES,

@@ -42,8 +42,12 @@ def replace_table(df: DataFrame, root: str, name: str) -> DataFrame:
 def read_current(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The contents that ``replace_table`` stored last."""
     path = table_dir(root, name)
-    done = [v for v in _numbers(spark, path, "version") if is_committed(spark, f"{path}/version={v}")]
-    return spark.read.parquet(f"{path}/version={max(done)}")
+    return spark.read.parquet(f"{path}/version={complete(spark, path, 'version')[-1]}")
+
+
+def complete(spark: SparkSession, path: str, key: str) -> list[int]:
+    """The N of all ``key=N`` folders in ``path`` whose write completed, in order."""
+    return [n for n in sorted(_numbers(spark, path, key)) if is_committed(spark, f"{path}/{key}={n}")]
 
 
 def last_batch(spark: SparkSession, path: str) -> int:

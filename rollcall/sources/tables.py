@@ -8,10 +8,15 @@ loudly instead of being re-inferred.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rollcall.functions.time import ts_lit
+from rollcall.operators.frames import EVENT_COLUMNS, event_rows
 from rollcall.session import configure
-from rollcall.sources import schemas
+from rollcall.sources import event_store, schemas
 
 
 def table_path(root: str, name: str) -> str:
@@ -43,6 +48,18 @@ class Tables:
         self.spark = spark
         self.root = root
 
+    def events(self, until: str | datetime | None = None) -> DataFrame:
+        """Events of real characters received up to ``until``; frames landed twice may give two rows.
+
+        They come from the typed event store in the folder's ``event_store``
+        where one was landed (see :mod:`rollcall.sources.event_store`), otherwise
+        the raw frames are decoded.
+        """
+        store = f"{self.root.rstrip('/')}/event_store"
+        if event_store.exists(self.spark, store):
+            return event_store.read(self.spark, store, until).select(*EVENT_COLUMNS)
+        return event_rows(self.frames if until is None else self.frames.where(F.col("received_at") <= ts_lit(until)))
+
     def __getattr__(self, name: str) -> DataFrame:
         if name not in schemas.BY_NAME:
             raise AttributeError(name)

@@ -16,12 +16,12 @@ from tests.tables import frames_df, frames_rows, response_rows, responses_df, ut
 T0 = datetime(2026, 3, 2, tzinfo=timezone.utc)
 
 
-def test_refresh_example(spark, scratch):
+def test_refresh_example(spark):
     # made-up events of one character at hours 0, 30, 48, 60 and 96
     hours = [0, 30, 48, 60, 96]
     rows = [(i, T0 + timedelta(hours=h), '{"payload":{"character_id":"1","world_id":"1","event_name":"X"}}')
             for i, h in enumerate(hours)]
-    got = sorted(utc_ts(r.refresh_at) for r in history.refresh_schedule(fr.event_rows(frames_df(spark, rows)), scratch + "/times").collect())
+    got = sorted(utc_ts(r.refresh_at) for r in history.refresh_schedule(fr.event_rows(frames_df(spark, rows))).collect())
     assert got == [utc_ts(T0 + timedelta(hours=h)) for h in (0, 48, 96)]
 
 
@@ -35,6 +35,31 @@ def test_refresh_matches_walk(spark, data_dir):
     assert got == expect
 
 
+def test_cache_expiry_tradeoff(spark, data_dir):
+    """Every expiry time against a walk through the events, on given and on odd tables."""
+    for folder in ("sf0.001", "odd"):
+        root = os.path.join(data_dir, folder)
+        records, times = defaultdict(list), defaultdict(list)
+        for r in model.normalize(response_rows(root))[0]:
+            records[r["character_id"]].append((utc_ts(r["fetched_at"]), r["outfit_id"]))
+        for seq, at, cid, *_ in model.valid_events(model.decode_frames(frames_rows(root))):
+            times[cid].append(utc_ts(at))
+
+        def outfit(cid, t):
+            return next((o for at, o in records[cid] if at >= t), records[cid][-1][1])
+
+        got = {r.ttl_hours: tuple(r)[1:] for r in reports.cache_expiry_tradeoff(spark, root).collect()}
+        assert list(sorted(got)) == [6, 12, 24, 48, 96, 168]
+        for ttl, found in got.items():
+            lookups = outdated = 0
+            for cid, ts in times.items():
+                due = model.refresh_schedule(sorted(ts), timedelta(hours=ttl))
+                lookups += len(due)
+                if records[cid]:
+                    outdated += sum(outfit(cid, t) != outfit(cid, max(d for d in due if d <= t)) for t in ts)
+            assert found == (lookups, -(-lookups // 40), sum(map(len, times.values())), outdated)
+
+
 def _by_char(recs):
     out = defaultdict(list)
     for r in recs:
