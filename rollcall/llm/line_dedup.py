@@ -19,6 +19,7 @@ WHITE = b" \t\n\x0b\f\r"
 SEGMENT = 1 << 17        # bytes of a filter that are merged together
 MOST_BYTES = 1 << 25     # the largest filter; beyond it more unrepeated lines are compared, with equal results
 PROBES = 3
+SALTS = 64
 
 
 def line_key(line: bytes, least: int) -> bytes | None:
@@ -133,10 +134,14 @@ def without_shared_lines(docs: DataFrame, least_chars: int = 40, least_docs: int
 
     rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_hash"), "text")
     seen = checkpointed(rows.mapInArrow(suspects, "line binary, id long, text_hash long"))
-    shared = (seen.groupBy("line").agg(F.count("*").alias("n"), F.max("id").alias("last"))
+    # a line may stand in a third of all documents: its rows are dealt over SALTS parts
+    seen = seen.withColumn("salt", F.pmod(F.xxhash64("id", "text_hash"), F.lit(SALTS)))
+    parts = seen.groupBy("line", "salt").agg(F.count("*").alias("n"), F.max("id").alias("last"))
+    shared = (parts.groupBy("line").agg(F.sum("n").alias("n"), F.max("last").alias("last"))
               .where(F.col("n") >= least_docs).select("line", "last"))
+    shared = parts.select("line", "salt").join(shared, "line")
     names = {c: unused(docs, c) for c in ("id", "text_hash", "lines", "cut")}
-    cuts = (seen.join(shared, "line").where(~F.col("id").eqNullSafe(F.col("last"))).groupBy("id", "text_hash")
+    cuts = (seen.join(shared, ["line", "salt"]).where(~F.col("id").eqNullSafe(F.col("last"))).groupBy("id", "text_hash")
             .agg(F.collect_set("line").alias("lines")).withColumnsRenamed(names))
 
     @F.arrow_udf("text string, n_dropped long")
