@@ -1,9 +1,11 @@
-"""Passages that several documents share, by windows of words around minimisers."""
+"""Passages that several documents share, by sparse suffix arrays."""
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
+from itertools import groupby
 from zlib import crc32
 
 import numpy as np
@@ -11,45 +13,50 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.llm.batches import slices, small_batches
+from rollcall.llm.batches import slices, small_batches, whole_groups
 from rollcall.llm.columns import unused
 from rollcall.session import checkpointed
 
 GRAM = 8      # words whose hash decides which positions are minimisers
-WINDOW = 24   # one position in every so many consecutive ones is a minimiser, at least
+WINDOW = 42   # one position in every so many consecutive ones is a minimiser, at least
+LARGE = 2000  # suffixes with the same beginning that one task compares; more go by whole windows
 WORD = re.compile(rb"[^ \t-\r]+")
+MATCHES = "doc_id long, start int, end int, first_doc_id long"
 
 
-def _hashes(text: str | None) -> np.ndarray:
-    words = (text or "").encode().split()
-    return np.fromiter(map(crc32, words), np.uint64, len(words))
-
-
-def _multipliers(n: int) -> np.ndarray:
-    return np.random.default_rng(7).integers(1, 1 << 63, n, np.uint64) * np.uint64(2) + np.uint64(1)
-
+def _mixed(words: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit code of the ``size`` words from each place on."""
+    odd = np.random.default_rng(7).integers(1, 1 << 63, size, np.uint64) * np.uint64(2) + np.uint64(1)
+    n = max(0, len(words) - size + 1)
+    code = np.zeros(n, np.uint64)
+    for i, m in enumerate(odd):
+        code += words[i:i + n] * m
+    code ^= code >> np.uint64(31)
+    code *= np.uint64(0x9E3779B97F4A7C15)
+    return code ^ (code >> np.uint64(32))
 
-def _anchors(words: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The minimiser of every window of ``least`` words: places, and the range of window starts that each stands for."""
-    n = len(words) - least + 1
-    if n < 1:
-        return (np.zeros(0, np.int64),) * 3
-    gram = np.zeros(n + WINDOW - 1, np.uint64)
-    for i, m in enumerate(_multipliers(GRAM)):
-        gram += words[i:i + len(gram)] * m
-    gram ^= gram >> np.uint64(31)
-    gram *= np.uint64(0x9E3779B97F4A7C15)
-    view = np.lib.stride_tricks.sliding_window_view(gram, WINDOW)
-    at, start = np.unique(view.argmin(axis=1) + np.arange(n), return_index=True)
-    return at, start, np.append(start[1:], n)
 
+def _minimisers(words: np.ndarray, begins: np.ndarray, ends: np.ndarray, least: int):
+    """The minimisers of texts laid end to end: text number, place, first window and end of the windows each stands for.
 
-def _codes(words: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
-    """A 64-bit code of the ``size`` words from each place on."""
-    key = np.zeros(len(at), np.uint64)
-    for i, m in enumerate(_multipliers(size)):
-        key += words[at + i] * m
-    return (key ^ (key >> np.uint64(32))).view(np.int64)
+    A window is ``least`` words of one text; its minimiser is the first of the
+    smallest codes among its first ``WINDOW`` positions.
+    """
+    gram = _mixed(words, GRAM)
+    place = np.arange(len(gram))
+    width = 1
+    while 2 * width <= WINDOW:  # the best of twice as many positions in each round
+        left, right = place[:len(place) - width], place[width:]
+        place = np.where(gram[left] <= gram[right], left, right)
+        width *= 2
+    left, right = place[:len(place) - (WINDOW - width)], place[WINDOW - width:]
+    place = np.where(gram[left] <= gram[right], left, right)
+    text = np.repeat(np.arange(len(begins)), np.maximum(0, ends - begins - least + 1))
+    start = np.arange(len(text)) - np.searchsorted(text, text) + begins[text]
+    place = place[start]
+    new = np.flatnonzero(np.diff(text, prepend=-1) | np.diff(place, prepend=-1))
+    last = np.append(new[1:], len(text)) - 1
+    return text[new], place[new], start[new], start[last] + 1 if len(new) else start[new]
 
 
 def shared_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -62,15 +69,16 @@ def shared_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     without losing the text. Ranges with equal ``repeated`` don't overlap.
 
     1. Every window of ``min_words`` has a minimiser, the smallest hash of 8
-       words among its first 24 positions, at the same place in each copy.
-    2. Minimisers are grouped by the words that must follow there; the windows
-       of those in a single document end here.
-    3. Each of the other windows gets a 64-bit code, which is reduced to the
-       smallest document that has it. Windows in several documents are joined
-       to ranges.
-
-    Both groupings are aggregates, so a passage may stand in any number of
-    documents. Null, empty and short texts have no passages; rows
+       words among its first 42 positions, at the same place in each copy.
+    2. Only the suffixes that start at minimisers are kept, and of these only
+       those whose first words stand in several documents.
+    3. Suffixes with the same first words are sorted. Neighbours are compared word
+       by word to the right, and within a run of long enough matches to the left,
+       so that each match of ``min_words`` is found and no hash decides on it.
+
+    First words that over 2,000 documents share are left to an aggregate: each
+    of their windows is reduced by its digest to the smallest document that has
+    it, with equal results. Null, empty and short texts have no passages; rows
     with a null doc_id are left out; repeated rows with one doc_id count as one document.
     """
     if min_words < WINDOW + GRAM:
@@ -79,49 +87,110 @@ def shared_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     head = min_words - WINDOW + 1
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
 
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            keys, ids, starts, ends = [], [], [], []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                words = _hashes(text)
-                at, start, end = _anchors(words, min_words)
-                keys.append(_codes(words, at, head))
-                ids.append(np.full(len(at), doc_id, np.int64))
-                starts.append(start.astype(np.int32))
-                ends.append(end.astype(np.int32))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (keys, ids, starts, ends)],
-                                             ["head", "doc_id", "start", "end"])
-
-    kept = docs.mapInArrow(anchors, "head long, doc_id long, start int, end int")
-    wanted = (kept.join(_in_several(kept, "head").select("head"), "head")
-              .groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("ranges")))
-    windows = checkpointed(docs.join(wanted, "doc_id").mapInArrow(_windows(min_words), "code long, doc_id long, start int"))
-    return _merged(windows.join(_in_several(windows, "code"), "code").select(
+            texts = [(text or "").encode().split() for text in batch.column("text").to_pylist()]
+            ends = np.cumsum([len(words) for words in texts])
+            begins = ends - [len(words) for words in texts]
+            words = np.fromiter((crc32(w) for words in texts for w in words), np.uint64, ends[-1])
+            if len(words) < min_words:
+                continue
+            text, place, start, end = _minimisers(words, begins, ends, min_words)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(_mixed(words, head)[place].view(np.int64)), batch.column("doc_id").take(pa.array(text)),
+                 *(pa.array((x - begins[text]).astype(np.int32)) for x in (place, start, end))],
+                ["head", "doc_id", "place", "start", "end"])
+
+    kept = checkpointed(docs.mapInArrow(suffixes, "head long, doc_id long, place int, start int, end int"))
+    wanted = (kept.join(_in_several(kept, "head"), "head")
+              .groupBy("doc_id").agg(F.collect_set(F.struct("head", "large", "place", "start", "end")).alias("suffixes")))
+    found = checkpointed(docs.join(wanted, "doc_id").mapInArrow(
+        _contexts(min_words), "head long, large boolean, doc_id long, start int, before binary, after binary"))
+    matches = (found.where("not large").repartition("head").sortWithinPartitions("head", "after")
+               .mapInArrow(_compared(min_words), MATCHES))
+    windows = found.where("large").mapInArrow(_windows(min_words), "window binary, doc_id long, start int")
+    matches = matches.unionByName(windows.join(_in_several(windows, "window"), "window").select(
         "doc_id", "start", (F.col("start") + min_words).alias("end"), F.col("first").alias("first_doc_id")))
+    return _merged(matches)
 
 
 def _in_several(rows: DataFrame, key: str) -> DataFrame:
-    """Values of ``key`` that several documents have, with the smallest of these."""
-    return checkpointed(rows.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                        .where("first < last").select(key, "first"))
+    """Values of ``key`` that several documents have, with the smallest of these and whether there are many rows."""
+    return (rows.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
+            .where("first < last").select(key, "first", (F.col("n") > LARGE).alias("large")))
 
 
-def _windows(min_words: int):
-    """Codes of the windows that start in the ``ranges`` of each text."""
+def _contexts(min_words: int):
+    """The words before and after each chosen minimiser that its windows take in, each followed by a space."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1_000_000):
-            codes, ids, starts = [], [], []
-            for doc_id, text, ranges in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "ranges"))):
-                words = _hashes(text)
-                chosen = np.zeros(max(0, len(words) - min_words + 1), bool)
-                for r in ranges:  # may lie beyond the end, in another row with this doc_id
-                    chosen[r["start"]:r["end"]] = True
-                at = np.flatnonzero(chosen)
-                codes.append(_codes(words, at, min_words))
-                ids.append(np.full(len(at), doc_id, np.int64))
-                starts.append(at.astype(np.int32))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (codes, ids, starts)],
-                                             ["code", "doc_id", "start"])
+            rows = []
+            for doc_id, text, chosen in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "suffixes"))):
+                words = (text or "").encode().split()
+                for s in chosen:
+                    if s["end"] - 1 + min_words <= len(words):  # else it belongs to another row with this doc_id
+                        parts = words[s["start"]:s["place"]], words[s["place"]:s["end"] - 1 + min_words]
+                        rows.append((s["head"], s["large"], doc_id, s["start"], *(b" ".join([*p, b""]) for p in parts)))
+            types = pa.int64(), pa.bool_(), pa.int64(), pa.int32(), pa.binary(), pa.binary()
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 6, types)],
+                                             ["head", "large", "doc_id", "start", "before", "after"])
+
+    return run
+
+
+def _matches(suffixes: list[tuple[int, int, bytes, bytes]], min_words: int) -> Iterator[tuple[int, int, int, int]]:
+    """Ranges that several documents share, from suffixes (doc_id, start, before, after) sorted by ``after``.
+
+    A match that takes in ``b`` words before its suffix needs ``min_words - b``
+    from there on, so it lies in a run of neighbours with that many words in
+    common; ``breaks`` holds where the present run of each length began.
+    """
+    documents: dict[tuple, list[int]] = {}  # the smallest and the largest document of each distinct window
+    found, earlier, breaks = [], [], [0] * WINDOW
+    for number, (doc_id, _, before, after) in enumerate(suffixes):
+        before, after = before.split(), after.split()
+        common = next((i for i, (x, y) in enumerate(zip(earlier, after)) if x != y), min(len(earlier), len(after)))
+        breaks[:max(0, min_words - common)] = [number] * min(WINDOW, max(0, min_words - common))
+        earlier, windows = after, []
+        for i in range(len(before) + len(after) - min_words + 1):
+            ids = documents.setdefault((breaks[len(before) - i], *before[i:]), [doc_id, doc_id])
+            ids[0], ids[1] = min(ids[0], doc_id), max(ids[1], doc_id)
+            windows.append(ids)
+        found.append(windows)
+    for (doc_id, start, _, _), windows in zip(suffixes, found):
+        for kind, run in groupby(enumerate(windows), lambda w: (w[1][0] < w[1][1], w[1][0] < doc_id)):
+            if kind[0]:
+                run = list(run)
+                yield doc_id, start + run[0][0], start + run[-1][0] + min_words, min(ids[0] for _, ids in run)
+
+
+def _compared(min_words: int):
+    """Matches among suffixes that come sorted by their first words."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "head"):
+            rows = zip(*(table[c].to_pylist() for c in ("head", "doc_id", "start", "before", "after")))
+            matches = [m for _, group in groupby(rows, lambda row: row[0])
+                       for m in _matches([row[1:] for row in group], min_words)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(list(zip(*matches)) or [()] * 4, (pa.int64(), pa.int32(), pa.int32(), pa.int64()))],
+                ["doc_id", "start", "end", "first_doc_id"])
+
+    return run
+
+
+def _windows(min_words: int):
+    """The digest of every window around the suffixes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digests, ids, starts = [], [], []
+            for doc_id, start, before, after in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "start", "before", "after"))):
+                words = (before + after).split()
+                n = len(words) - min_words + 1
+                digests += [hashlib.blake2b(b" ".join(words[i:i + min_words]), digest_size=16).digest() for i in range(n)]
+                ids += [doc_id] * n
+                starts += range(start, start + n)
+            yield pa.RecordBatch.from_arrays([pa.array(digests, pa.binary()), pa.array(ids, pa.int64()), pa.array(starts, pa.int32())],
+                                             ["window", "doc_id", "start"])
 
     return run
 
