@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 
 from rollcall.llm.batches import slices, small_batches, whole_groups
 from rollcall.llm.columns import unused
-from rollcall.session import checkpointed
+from rollcall.llm.hot_keys import join_hot
+from rollcall.session import new_run_dir
+from rollcall.sources.state_store import remove
 
 GRAM = 8      # words whose hash decides which positions are minimisers
 WINDOW = 42   # one position in every so many consecutive ones is a minimiser, at least
 LARGE = 2000  # suffixes with the same beginning that one task compares; more go by whole windows
 WORD = re.compile(rb"[^ \t-\r]+")
-MATCHES = "doc_id long, start int, end int, first_doc_id long"
+CONTEXTS = "head long, large boolean, context binary, doc_id long, start int, before binary, after binary"
+RUNS = "array<struct<i: int, n: int, first: long>>"  # shared windows: the first one's number, how many, smallest document
 
 
 def _mixed(words: np.ndarray, size: int) -> np.ndarray:
@@ -72,14 +75,15 @@ def shared_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
        words among its first 42 positions, at the same place in each copy.
     2. Only the suffixes that start at minimisers are kept, and of these only
        those whose first words stand in several documents.
-    3. Suffixes with the same first words are sorted. Neighbours are compared word
-       by word to the right, and within a run of long enough matches to the left,
-       so that each match of ``min_words`` is found and no hash decides on it.
+    3. Equal suffixes become one. Those with the same first words are sorted;
+       neighbours are compared word by word to the right, and within a run of long
+       enough matches to the left, so that each match of ``min_words`` is found
+       and no hash decides on it.
 
     First words that over 2,000 documents share are left to an aggregate: each
-    of their windows is reduced by its digest to the smallest document that has
-    it, with equal results. Null, empty and short texts have no passages; rows
-    with a null doc_id are left out; repeated rows with one doc_id count as one document.
+    window around their suffixes is reduced by its digest to the smallest document
+    that has it, with equal results. Null, empty and short texts have no passages;
+    rows with a null doc_id are left out; repeated rows with one doc_id count as one document.
     """
     if min_words < WINDOW + GRAM:
         raise ValueError(f"min_words must be at least {WINDOW + GRAM}")
@@ -101,23 +105,33 @@ def shared_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
                  *(pa.array((x - begins[text]).astype(np.int32)) for x in (place, start, end))],
                 ["head", "doc_id", "place", "start", "end"])
 
-    kept = checkpointed(docs.mapInArrow(suffixes, "head long, doc_id long, place int, start int, end int"))
-    wanted = (kept.join(_in_several(kept, "head"), "head")
-              .groupBy("doc_id").agg(F.collect_set(F.struct("head", "large", "place", "start", "end")).alias("suffixes")))
-    found = checkpointed(docs.join(wanted, "doc_id").mapInArrow(
-        _contexts(min_words), "head long, large boolean, doc_id long, start int, before binary, after binary"))
-    matches = (found.where("not large").repartition("head").sortWithinPartitions("head", "after")
-               .mapInArrow(_compared(min_words), MATCHES))
-    windows = found.where("large").mapInArrow(_windows(min_words), "window binary, doc_id long, start int")
-    matches = matches.unionByName(windows.join(_in_several(windows, "window"), "window").select(
-        "doc_id", "start", (F.col("start") + min_words).alias("end"), F.col("first").alias("first_doc_id")))
-    return _merged(matches)
-
-
-def _in_several(rows: DataFrame, key: str) -> DataFrame:
-    """Values of ``key`` that several documents have, with the smallest of these and whether there are many rows."""
-    return (rows.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
-            .where("first < last").select(key, "first", (F.col("n") > LARGE).alias("large")))
+    out = new_run_dir(docs.sparkSession, "passages")
+    kept = _stored(docs.mapInArrow(suffixes, "head long, doc_id long, place int, start int, end int"), f"{out}/kept")
+    heads = (kept.groupBy("head").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
+             .where("first < last").select("head", (F.col("n") > LARGE).alias("large")))
+    wanted = join_hot(kept, heads, "head", "doc_id").groupBy("doc_id").agg(
+        F.collect_set(F.struct("head", "large", "place", "start", "end")).alias("suffixes"))
+    found = _stored(docs.join(wanted, "doc_id").mapInArrow(_contexts(min_words), CONTEXTS), f"{out}/found")
+    remove(docs.sparkSession, f"{out}/kept")
+    distinct = found.groupBy("head", "large", "context", "before", "after").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    matches = (distinct.where("not large").repartition("head").sortWithinPartitions("head", "after")
+               .mapInArrow(_compared(min_words), f"context binary, runs {RUNS}"))
+    windows = distinct.where("large").mapInArrow(_windows(min_words), "window binary, context binary, i int, first long, last long")
+    shared = (windows.groupBy("window").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+              .where("first < last").select("window", "first"))
+    matches = matches.unionByName(join_hot(windows.drop("first"), shared, "window", "context").groupBy("context").agg(
+        F.collect_list(F.struct("i", F.lit(1).alias("n"), "first")).alias("runs")))
+    places = join_hot(found.select("context", "doc_id", "start"), matches, "context", "doc_id").select(
+        "doc_id", "start", F.explode("runs").alias("run"))
+    start = F.col("start") + F.col("run.i")
+    return _merged(places.select("doc_id", start.alias("start"), (start + F.col("run.n") + (min_words - 1)).alias("end"),
+                                 F.col("run.first").alias("first_doc_id")))
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def _contexts(min_words: int):
@@ -130,50 +144,56 @@ def _contexts(min_words: int):
                 for s in chosen:
                     if s["end"] - 1 + min_words <= len(words):  # else it belongs to another row with this doc_id
                         parts = words[s["start"]:s["place"]], words[s["place"]:s["end"] - 1 + min_words]
-                        rows.append((s["head"], s["large"], doc_id, s["start"], *(b" ".join([*p, b""]) for p in parts)))
-            types = pa.int64(), pa.bool_(), pa.int64(), pa.int32(), pa.binary(), pa.binary()
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 6, types)],
-                                             ["head", "large", "doc_id", "start", "before", "after"])
+                        before, after = (b" ".join([*p, b""]) for p in parts)
+                        context = hashlib.blake2b(before + b"\n" + after, digest_size=16).digest()
+                        rows.append((s["head"], s["large"], context, doc_id, s["start"], before, after))
+            types = pa.int64(), pa.bool_(), pa.binary(), pa.int64(), pa.int32(), pa.binary(), pa.binary()
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 7, types)],
+                                             ["head", "large", "context", "doc_id", "start", "before", "after"])
 
     return run
 
 
-def _matches(suffixes: list[tuple[int, int, bytes, bytes]], min_words: int) -> Iterator[tuple[int, int, int, int]]:
-    """Ranges that several documents share, from suffixes (doc_id, start, before, after) sorted by ``after``.
+def _matches(suffixes: list[tuple[bytes, bytes, int, int]], min_words: int) -> Iterator[list[dict]]:
+    """Runs of shared windows around each suffix (before, after, first, last); they come sorted by ``after``.
 
-    A match that takes in ``b`` words before its suffix needs ``min_words - b``
-    from there on, so it lies in a run of neighbours with that many words in
+    ``first`` and ``last`` are the smallest and the largest document with the
+    suffix. A match that takes in ``b`` words before the suffix needs ``min_words -
+    b`` from there on, so it lies in a run of neighbours with that many words in
     common; ``breaks`` holds where the present run of each length began.
     """
     documents: dict[tuple, list[int]] = {}  # the smallest and the largest document of each distinct window
     found, earlier, breaks = [], [], [0] * WINDOW
-    for number, (doc_id, _, before, after) in enumerate(suffixes):
+    for number, (before, after, first, last) in enumerate(suffixes):
         before, after = before.split(), after.split()
         common = next((i for i, (x, y) in enumerate(zip(earlier, after)) if x != y), min(len(earlier), len(after)))
-        breaks[:max(0, min_words - common)] = [number] * min(WINDOW, max(0, min_words - common))
+        broken = min(WINDOW, max(0, min_words - common))
+        breaks[:broken] = [number] * broken
         earlier, windows = after, []
         for i in range(len(before) + len(after) - min_words + 1):
-            ids = documents.setdefault((breaks[len(before) - i], *before[i:]), [doc_id, doc_id])
-            ids[0], ids[1] = min(ids[0], doc_id), max(ids[1], doc_id)
+            ids = documents.setdefault((breaks[len(before) - i], *before[i:]), [first, last])
+            ids[0], ids[1] = min(ids[0], first), max(ids[1], last)
             windows.append(ids)
         found.append(windows)
-    for (doc_id, start, _, _), windows in zip(suffixes, found):
-        for kind, run in groupby(enumerate(windows), lambda w: (w[1][0] < w[1][1], w[1][0] < doc_id)):
-            if kind[0]:
+    for windows in found:
+        runs = []
+        for (shared, first), run in groupby(enumerate(windows), lambda w: (w[1][0] < w[1][1], w[1][0])):
+            if shared:
                 run = list(run)
-                yield doc_id, start + run[0][0], start + run[-1][0] + min_words, min(ids[0] for _, ids in run)
+                runs.append({"i": run[0][0], "n": len(run), "first": first})
+        yield runs
 
 
 def _compared(min_words: int):
-    """Matches among suffixes that come sorted by their first words."""
+    """Shared windows around suffixes that come sorted by their first words."""
+    kind = pa.list_(pa.struct([("i", pa.int32()), ("n", pa.int32()), ("first", pa.int64())]))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "head"):
-            rows = zip(*(table[c].to_pylist() for c in ("head", "doc_id", "start", "before", "after")))
-            matches = [m for _, group in groupby(rows, lambda row: row[0])
-                       for m in _matches([row[1:] for row in group], min_words)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(list(zip(*matches)) or [()] * 4, (pa.int64(), pa.int32(), pa.int32(), pa.int64()))],
-                ["doc_id", "start", "end", "first_doc_id"])
+            rows = zip(*(table[c].to_pylist() for c in ("head", "before", "after", "first", "last")))
+            runs = [r for _, group in groupby(rows, lambda row: row[0]) for r in _matches([row[1:] for row in group], min_words)]
+            matches = pa.table({"context": table["context"], "runs": pa.array(runs, kind)})
+            yield from matches.filter(pa.array([bool(r) for r in runs])).to_batches()
 
     return run
 
@@ -182,15 +202,16 @@ def _windows(min_words: int):
     """The digest of every window around the suffixes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            digests, ids, starts = [], [], []
-            for doc_id, start, before, after in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "start", "before", "after"))):
+            digests, number = [], []
+            for before, after in zip(batch.column("before").to_pylist(), batch.column("after").to_pylist()):
                 words = (before + after).split()
-                n = len(words) - min_words + 1
-                digests += [hashlib.blake2b(b" ".join(words[i:i + min_words]), digest_size=16).digest() for i in range(n)]
-                ids += [doc_id] * n
-                starts += range(start, start + n)
-            yield pa.RecordBatch.from_arrays([pa.array(digests, pa.binary()), pa.array(ids, pa.int64()), pa.array(starts, pa.int32())],
-                                             ["window", "doc_id", "start"])
+                number.append(len(words) - min_words + 1)
+                digests += [hashlib.blake2b(b" ".join(words[i:i + min_words]), digest_size=16).digest() for i in range(number[-1])]
+            row = np.repeat(np.arange(len(number)), number)
+            i = np.arange(len(row)) - np.searchsorted(row, row)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(digests, pa.binary()), batch.column("context").take(pa.array(row)), pa.array(i.astype(np.int32)),
+                 *(batch.column(c).take(pa.array(row)) for c in ("first", "last"))], ["window", "context", "i", "first", "last"])
 
     return run
 
