@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 
 
-def small_batches(spark: SparkSession) -> None:
-    """Have Spark hand texts to Python a thousand at a time, so that workers stay small."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+def small_batches(spark: SparkSession, texts: int = 1000) -> None:
+    """Have Spark hand only so many texts to Python at a time, so that workers stay small."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(texts))
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,8 @@ CLASSES = 48       # of frequent words; one more class holds all other words
 FREQUENT = 2000    # words with output weights of their own
 REMEMBERED = 300_000  # most frequent words whose counts every task holds
 WINDOW = 32        # tokens between truncations of the gradient
-LANES = 64         # stretches of text that a trainer reads side by side
+LANES = 256        # stretches of text that a trainer reads side by side, at most
+UPDATES = 32       # windows that each lane has at least
 END = b""          # the token after each text; no word is empty
 
 
@@ -113,7 +114,7 @@ def _predict(h: np.ndarray, target: np.ndarray, vocab: Vocabulary, weights: dict
     return out, None if back is None else back[:, :HIDDEN]
 
 
-def fit(numbers: np.ndarray, vocab: Vocabulary, weights: dict[str, np.ndarray], rate: float = 0.05
+def fit(numbers: np.ndarray, vocab: Vocabulary, weights: dict[str, np.ndarray], rate: float = 0.1
         ) -> dict[str, np.ndarray]:
     """Train on one stream of token numbers by truncated backpropagation through time.
 
@@ -122,7 +123,7 @@ def fit(numbers: np.ndarray, vocab: Vocabulary, weights: dict[str, np.ndarray],
     """
     weights = {k: v.copy() for k, v in weights.items()}
     end = vocab.number.get(END, len(vocab.kind) - 1)
-    lanes = max(1, min(LANES, len(numbers) // WINDOW))
+    lanes = max(1, min(LANES, len(numbers) // (WINDOW * UPDATES)))
     numbers = np.concatenate(([end], numbers))
     length = (len(numbers) - 1) // lanes
     fed = np.stack([numbers[i * length:(i + 1) * length + 1] for i in range(lanes)], axis=1)
@@ -240,7 +241,7 @@ def _train(docs: DataFrame, vocab: Vocabulary, share: int, rounds: int) -> dict[
     return weights
 
 
-def scored(docs: DataFrame, training: str = "training", share: int = 1, rounds: int = 2) -> DataFrame:
+def scored(docs: DataFrame, training: str = "training", share: int = 1, rounds: int = 1) -> DataFrame:
     """Log10 probability of every whole text of ``docs`` (doc_id, text and the boolean ``training``).
 
     Returns one row per row: doc_id, ``training``, n_tokens, n_known (tokens
@@ -256,7 +257,7 @@ def scored(docs: DataFrame, training: str = "training", share: int = 1, rounds:
     others are joined. Texts that are null or blank have the end token alone.
     Without training documents all scores are 0.
     """
-    small_batches(docs.sparkSession)
+    small_batches(docs.sparkSession, 4000)
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(training, F.lit(False)).alias("training"))
     train = docs.where("training")
     counts = checkpointed(train.select("text").mapInArrow(_count, "word binary, n long")
@@ -291,7 +292,8 @@ def scored(docs: DataFrame, training: str = "training", share: int = 1, rounds:
         (F.col("doc.model") + F.col("joined") - F.col("doc.n_rare") * float(np.log10(rare))).alias("score"))
 
 
-#: A row for each text (with ``doc``) and one for each of its words whose count is still to be joined.
+#: A row for each text (with ``doc``) and one for each of its words whose count is still to be joined. Rows of texts
+#: have a ``word`` of their own, a newline and their number, so that the join deals them evenly.
 SCORED = ("row long, word binary, times long, doc struct<doc_id:bigint,training:boolean,n_tokens:bigint,n_known:bigint,"
           "counted:double,model:double,n_rare:bigint>")
 
@@ -333,7 +335,7 @@ def _score(batch: pa.RecordBatch, logs: dict[bytes, float], vocab: Vocabulary, w
                        ("n_rare", pa.int64())])
     n, k = len(docs), len(words)
     yield pa.RecordBatch.from_arrays(
-        [batch.column("row"), pa.nulls(n, pa.binary()), pa.array([0] * n, pa.int64()), pa.array(docs, kinds)],
+        [batch.column("row"), pa.array([b"\n%d" % row for row in batch.column("row").to_pylist()], pa.binary()), pa.array([0] * n, pa.int64()), pa.array(docs, kinds)],
         ["row", "word", "times", "doc"])
     yield pa.RecordBatch.from_arrays(
         [pa.array(rows, pa.int64()), pa.array(words, pa.binary()), pa.array(times, pa.int64()), pa.nulls(k, kinds)],
