@@ -19,7 +19,7 @@ CLASSES = 48       # of frequent words; one more class holds all other words
 FREQUENT = 2000    # words with output weights of their own
 REMEMBERED = 300_000  # most frequent words whose counts every task holds
 WINDOW = 32        # tokens between truncations of the gradient
-LANES = 256        # stretches of text that a trainer reads side by side, at most
+LANES = 512        # stretches of text that a trainer reads side by side, at most
 UPDATES = 32       # windows that each lane has at least
 END = b""          # the token after each text; no word is empty
 
@@ -131,27 +131,36 @@ def fit(numbers: np.ndarray, vocab: Vocabulary, weights: dict[str, np.ndarray],
     h = np.zeros((lanes, HIDDEN), np.float32)
     for start in range(0, length, WINDOW):
         window = fed[start:start + WINDOW + 1]
+        read, n = window[:-1].ravel(), len(window) - 1
+        embedded = weights["embed"][read]
+        inputs = (embedded @ weights["gates"]).reshape(n, lanes, -1)
+        carried_on = (window[:-1] != end)[:, :, None].astype(np.float32)  # each text starts afresh
         steps, slope = [], {k: np.zeros_like(v) for k, v in weights.items()}
-        for t in range(len(window) - 1):
-            before = np.where((window[t] == end)[:, None], np.float32(0), h)  # each text starts afresh
-            embedded = weights["embed"][window[t]]
-            h, *inner = _step(embedded @ weights["gates"], before, weights["state"])
-            steps.append((h, before, embedded, *inner))
+        for t in range(n):
+            before = h * carried_on[t]
+            h, *inner = _step(inputs[t], before, weights["state"])
+            steps.append((h, before, *inner))
         _, back = _predict(np.concatenate([s[0] for s in steps]), window[1:].ravel(), vocab, weights, slope)
-        back = back.reshape(len(steps), lanes, HIDDEN)
-        later = np.zeros_like(h)
-        for t in range(len(steps) - 1, -1, -1):
-            _, before, embedded, reset, update, candidate, carried = steps[t]
+        back = back.reshape(n, lanes, HIDDEN)
+        of_fed = np.empty((n, lanes, 3 * HIDDEN), np.float32)  # reset gate, update gate, candidate
+        of_state = np.empty_like(of_fed)
+        later, turned = np.zeros_like(h), weights["state"].T.copy()
+        for t in range(n - 1, -1, -1):
+            _, before, reset, update, candidate, carried = steps[t]
             down = back[t] + later
-            of_candidate = down * (1 - update) * (1 - candidate ** 2)
-            of_update = down * (before - candidate) * update * (1 - update)
-            of_reset = of_candidate * carried * reset * (1 - reset)
-            of_fed = np.concatenate((of_reset, of_update, of_candidate), axis=1)
-            of_state = np.concatenate((of_reset, of_update, of_candidate * reset), axis=1)
-            slope["gates"] += embedded.T @ of_fed
-            slope["state"] += before.T @ of_state
-            np.add.at(slope["embed"], window[t], of_fed @ weights["gates"].T)
-            later = np.where((window[t] == end)[:, None], np.float32(0), down * update + of_state @ weights["state"].T)
+            of_candidate = down * (1 - update) * (1 - candidate * candidate)
+            of_fed[t, :, :HIDDEN] = of_candidate * carried * reset * (1 - reset)
+            of_fed[t, :, HIDDEN:2 * HIDDEN] = down * (before - candidate) * update * (1 - update)
+            of_fed[t, :, 2 * HIDDEN:] = of_candidate
+            of_state[t] = of_fed[t]
+            of_state[t, :, 2 * HIDDEN:] *= reset
+            later = (down * update + of_state[t] @ turned) * carried_on[t]
+        of_fed = of_fed.reshape(len(read), -1)
+        slope["gates"] = embedded.T @ of_fed
+        slope["state"] = np.concatenate([s[1] for s in steps]).T @ of_state.reshape(len(read), -1)
+        order = np.argsort(read, kind="stable")
+        firsts = np.flatnonzero(np.diff(read[order], prepend=-1))
+        slope["embed"][read[order][firsts]] = np.add.reduceat((of_fed @ weights["gates"].T)[order], firsts)
         for k, v in weights.items():
             g = slope[k] / lanes
             squares[k] += g * g
