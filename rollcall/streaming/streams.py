@@ -144,51 +144,44 @@ def session_stream(spark: SparkSession, root: str, out: str | None = None) -> Da
 # ---------------------------------------------------------------- login rate
 
 def run_login_rate_stream(spark: SparkSession, frame_stream: DataFrame, out: str, restarts: int = 1,
-                          window: str = "5 minutes", watermark: str = "10 minutes",
-                          frames_at_end: DataFrame | None = None) -> DataFrame:
-    """Logins per event-time window and world under a watermark.
-
-    The stream appends each window once the watermark has passed its end
-    (late events beyond the watermark are dropped) to an exactly-once file
-    sink. Windows the watermark has not closed when the input ends are then
-    reported from a batch count over ``frames_at_end`` (the same frames), so
-    every window with on-time logins appears.
+                          window: str = "5 minutes", watermark: str = "10 minutes") -> DataFrame:
+    """Logins per event-time window and world under a watermark, revised while a window is open.
+
+    Every micro-batch stores the counts that it changed in ``out/revisions``; the
+    last one of a window and world stands. Events later than the watermark may
+    be left out.
     """
     _streaming_session(spark)
-
-    def counts(events: DataFrame) -> DataFrame:
-        # Group by the window itself so the watermark can close it.
-        return (events.groupBy(F.window("event_time", window).alias("w"), "world_id")
-                .agg(F.count(F.lit(1)).alias("logins"))
-                .select(F.col("w.start").alias("window_start"), "world_id", "logins"))
-
     ev = event_time(logins(frames.event_rows(frame_stream)))
-    closed = counts(ev.withWatermark("event_time", watermark).dropDuplicates(["seq", "event_time"]))
-    path = f"{out}/windows"
+    counts = (ev.withWatermark("event_time", watermark).dropDuplicates(["seq", "event_time"])
+              .groupBy(F.window("event_time", window).alias("w"), "world_id").agg(F.count(F.lit(1)).alias("logins"))
+              .select(F.col("w.start").alias("window_start"), "world_id", "logins"))
+    path = f"{out}/revisions"
 
     def build():
-        return closed.writeStream.outputMode("append").format("parquet").option("path", path)
+        return counts.writeStream.outputMode("update").foreachBatch(
+            lambda revised, bid: state_store.write_batch(revised, path, bid))
 
     run_to_end(build, f"{out}/checkpoint", restarts)
-    final = spark.read.parquet(path)
-    if frames_at_end is None:
-        return final
-    open_windows = counts(event_time(frames.one_per_seq(logins(frames.event_rows(frames_at_end)))))
-    return final.unionByName(open_windows.join(final, ["window_start", "world_id"], "left_anti"))
+    return (spark.read.parquet(path).groupBy("window_start", "world_id")
+            .agg(F.max_by("logins", "batch_id").alias("logins")))
 
 
 def login_rate_windows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Logins per five-minute event-time window and world, with a ten-minute watermark."""
     out = out or new_run_dir(spark, "login_rate_windows")
-    return run_login_rate_stream(spark, read_stream(spark, root, "frames"), out,
-                                 frames_at_end=Tables(spark, root).frames)
+    return run_login_rate_stream(spark, read_stream(spark, root, "frames"), out)
 
 
 # ---------------------------------------------------------------- gauges
 
 def run_online_gauge_stream(spark: SparkSession, frame_stream: DataFrame, t: Tables, out: str,
                             restarts: int = 1) -> DataFrame:
-    """Players gauge republished per micro-batch from presence since the last restart."""
+    """Players gauge republished per micro-batch from presence since the last restart.
+
+    A restart marker that is newer than what an earlier run of the stream stored
+    takes these players offline as well.
+    """
     _streaming_session(spark)
     state_store.write_once(
         caches.upsert_characters(t.character_names, profiles.normalize_profiles(t.responses)),
@@ -201,7 +194,8 @@ def run_online_gauge_stream(spark: SparkSession, frame_stream: DataFrame, t: Tab
 
     def publish(df: DataFrame, bid: int) -> None:
         table.add(df, bid)
-        roster = gauges.online_roster(presence.online_set(table.after(bid)), chars, factions, worlds)
+        online = presence.online_set(presence.since_last_reset(table.after(bid), t.resets))
+        roster = gauges.online_roster(online, chars, factions, worlds)
         state_store.write_batch(gauges.online_players_gauge(roster), published, bid)
 
     def build():
@@ -308,7 +302,7 @@ def run_tracker_stream(spark: SparkSession, frame_stream: DataFrame, response_st
             tables[name].add(delta, bid)
         c = {name: table.after(bid) for name, table in tables.items()}
         outfit, players = gauges_from_state(
-            presence.online_set(online.after(bid)), c["character_names"], c["character_outfit"],
+            presence.online_set(presence.since_last_reset(online.after(bid), t.resets)), c["character_names"], c["character_outfit"],
             c["outfit_names"], t.faction_names, t.world_names)
         state_store.write_batch(gauges.exposition_lines(outfit, players), published, bid)
         text = f"{out}/exposition/batch_id={bid}"

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rollcall.plans import reports
+from rollcall.sources import schemas
 from rollcall.sources.streams import read_stream
 from rollcall.sources.tables import Tables
 from rollcall.streaming import streams
@@ -176,11 +177,8 @@ def test_login_rate_windows_bounds(spark, src, scratch):
     import pandas as pd
     landing, stream = _two_phase(spark, src, scratch, parts=4, max_files=1)
     land(src, "frames", "seq", landing, 4, 2, 4)
-    from rollcall.sources.tables import read_frames
-    everything = read_frames(spark, landing)
     got = {(utc_ts(r.window_start), r.world_id): r.logins
-           for r in streams.run_login_rate_stream(spark, stream(), os.path.join(scratch, "w"),
-                                                  frames_at_end=everything).collect()}
+           for r in streams.run_login_rate_stream(spark, stream(), os.path.join(scratch, "w")).collect()}
     full, ontime = {}, {}
     latest = None
     for seq, at, cid, name, wid, stamp in model.valid_events(model.decode_frames(frames_rows(src))):
@@ -196,3 +194,44 @@ def test_login_rate_windows_bounds(spark, src, scratch):
         assert key in got and n <= got[key], key
     for key, n in got.items():
         assert n <= full[key], key
+
+
+def test_open_windows_are_revised(spark, scratch):
+    # made-up logins of one window, in two files
+    at = datetime(2026, 3, 2)
+    value = '{"payload":{"character_id":"%d","event_name":"PlayerLogin","world_id":"1","timestamp":"1772409601"}}'
+    rows = [(i, at + timedelta(seconds=i), value % (i + 1)) for i in range(6)]
+    src = write_tables(spark, os.path.join(scratch, "src"), {"frames": frames_df(spark, rows).coalesce(1)})
+    landing = land(src, "frames", "seq", os.path.join(scratch, "landing"), 2)
+    out = os.path.join(scratch, "w")
+    final = streams.run_login_rate_stream(spark, read_stream(spark, landing, "frames", "*.parquet", 1), out).collect()
+    assert [r.logins for r in final] == [6]
+    revisions = spark.read.parquet(os.path.join(out, "revisions")).orderBy("batch_id").collect()
+    assert [r.logins for r in revisions] == [3, 6]
+
+
+def test_resumed_streams_forget_players_from_before_a_new_restart(spark, src, scratch):
+    # made-up logins of one player each; the tracker restarts at seq 1 while the streams are stopped
+    at = datetime(2026, 3, 2)
+    players = [r["id"] for r in table_rows(src, "character_names") if r["world_id"] and r["faction_id"] in (1, 2, 3)][:4]
+    value = '{"payload":{"character_id":"%d","event_name":"PlayerLogin","world_id":"1"}}'
+    rows = [(i, at + timedelta(seconds=i), value % p) for i, p in enumerate(players)]
+    feed = write_tables(spark, os.path.join(scratch, "src"), {"frames": frames_df(spark, rows).coalesce(1)})
+    t = Tables(spark, src)
+    folders = {}
+    for name, marks in (("before", []), ("after", [(1, at, "made up")])):
+        folders[name] = os.path.join(scratch, name)
+        write_tables(spark, folders[name], {
+            "resets": spark.createDataFrame(marks, schemas.RESETS), "responses": t.responses.limit(0),
+            **{n: getattr(t, n) for n in ("character_names", "character_outfit", "outfit_names", "faction_names", "world_names")}})
+    landing = os.path.join(scratch, "landing")
+    responses = read_stream(spark, folders["before"] + "/responses.parquet", "responses", "*.parquet")
+    counts = []
+    for name, first in (("before", 0), ("after", 1)):
+        land(feed, "frames", "seq", landing, 2, first, first + 1)
+        stream, tables = read_stream(spark, landing, "frames", "*.parquet"), Tables(spark, folders[name])
+        gauge = streams.run_online_gauge_stream(spark, stream, tables, os.path.join(scratch, "g"))
+        text = streams.run_tracker_stream(spark, stream, responses, tables, os.path.join(scratch, "t"))
+        samples = [r.line for r in text.collect() if r.line.startswith("online_players{")]
+        counts.append((sum(r.online for r in gauge.collect()), sum(int(line.split()[-1]) for line in samples)))
+    assert counts == [(2, 2), (3, 3)]
