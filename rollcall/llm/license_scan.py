@@ -65,7 +65,21 @@ NOTICES = [
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    ("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 "
+                        "International License."),
+    ("CC-BY-NC-ND-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 "
+                        "International License."),
 ]
+#: What tells licences with nearly the same notice apart: these words, and the number after one of the others.
+KINDS = ["lesser", "affero", "later", "noncommercial", "sharealike", "noderivatives", "nc", "sa", "nd"]
+VERSION = r"\b(?:version |v ?|bsd |(?:cc by|attribution)(?: [a-z]+)* )(\d+)\b"
+
+
+def _marks(words: Column) -> Column:
+    """The version that a notice names, if any, and its words among ``KINDS``."""
+    return F.concat_ws(" ", F.regexp_extract(F.array_join(words, " "), VERSION, 1),
+                       F.array_intersect(F.array(*map(F.lit, KINDS)), words))
 
 
 def _bigrams(words: Column) -> Column:
@@ -109,7 +123,8 @@ def _inside(docs: DataFrame, known: Column, usual: set[int], dice: float, fewest
                         x["i"].alias("start"), (x["i"] + length).alias("end"),
                         F.array_join(F.slice("words", x["i"] + 1, length + 1), " ").alias("notice"))
 
-    hits = F.filter(F.transform("own", stretch), lambda h: h["less"] <= -dice)
+    hits = F.filter(F.transform("own", stretch), lambda h: F.when(
+        h["less"] <= -dice, _marks(F.split(h["notice"], " ")) == F.col("k.marks")).otherwise(False))
     hits = computed_once(each.select("row", "doc_id", hits.alias("hits"))).where(F.size("hits") > 0)
     best = hits.groupBy("row").agg(F.first("doc_id").alias("doc_id"),
                                    F.sort_array(F.flatten(F.collect_list("hits"))).alias("hits"))
@@ -127,7 +142,8 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = Non
     and cut into words of letters and digits. Its word pairs are compared with
     those of ``notices`` (licence, wording): Dice is twice the number of common
     pairs over the sum of both numbers. Wordings whose number of pairs rules out
-    ``dice`` are not compared. A line counts for the wording that it is most
+    ``dice`` are not compared, nor are those that name another version or another
+    kind of licence (such as lesser, affero or noncommercial). A line counts for the wording that it is most
     like (the first licence by name among equals).
 
     A licence without such a line is also looked for within the text, where a
@@ -140,16 +156,17 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = Non
     """
     notices = NOTICES if notices is None else notices
     spark = docs.sparkSession
-    codes = spark.range(1).select(F.array(*[_bigrams(F.split(F.lit(_plain(text)), " ")) for _, text in notices])
-                                  if notices else F.array()).first()[0]
+    words = [F.split(F.lit(_plain(text)), " ") for _, text in notices]
+    codes, marks = spark.range(1).select(F.array(*map(_bigrams, words)), F.array(*map(_marks, words))).first()
     lengths = [len(_plain(text).split()) - 1 for (_, text), pairs in zip(notices, codes) if pairs]
+    marks = [m for m, pairs in zip(marks, codes) if pairs]
     notices = [(name, pairs) for (name, _), pairs in zip(notices, codes) if pairs]
     if not notices:
         return spark.createDataFrame([], "doc_id long, license string, score double, notice string, n_found long")
     nearest = (2 - dice) / dice  # largest quotient of two sizes at which the coefficient can be reached
     known = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(len(pairs)).alias("size"), F.lit(length).alias("length"),
-                               F.array(*map(F.lit, pairs)).alias("pairs"))
-                      for (name, pairs), length in zip(notices, lengths)])
+                               F.lit(mark).alias("marks"), F.array(*map(F.lit, pairs)).alias("pairs"))
+                      for (name, pairs), length, mark in zip(notices, lengths, marks)])
     shortest, longest = (size(len(pairs) for _, pairs in notices) for size in (min, max))
     paragraphs = F.filter(F.split("text", r"\n[ \t\r]*\n"), lambda p: F.contains(p, F.lit("\n")))
     parts = docs.select("doc_id", F.explode(F.concat(F.split("text", "\n"), paragraphs)).alias("notice"))
@@ -159,8 +176,9 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = Non
     # So many of a line's pairs must be those of one wording, and so occur in any of them.
     usual = {p for _, pairs in notices for p in pairs}
     sized = sized.where(F.size(F.filter("_pairs", lambda p: p.isin(usual))) >= F.size("_pairs") / nearest)
+    sized = computed_once(sized.withColumn("_marks", _marks(_plain_words("notice"))))
     possible = F.filter(known, lambda k: (k["size"] <= F.size("_pairs") * nearest)
-                        & (F.size("_pairs") <= k["size"] * nearest))
+                        & (F.size("_pairs") <= k["size"] * nearest) & (k["marks"] == F.col("_marks")))
     scored = F.transform(possible, lambda k: F.struct(
         (F.size(F.array_intersect("_pairs", k["pairs"])) * -2.0 / (F.size("_pairs") + k["size"])).alias("less"),
         k["license"].alias("license")))
