@@ -177,23 +177,20 @@ def log_likelihood(texts: list[np.ndarray], vocab: Vocabulary, weights: dict[str
     h = np.zeros((len(texts), HIDDEN), np.float32)
     total = np.zeros(len(texts))
     for start in range(0, int(size[0]) if len(size) else 0, WINDOW):
-        states, targets, owners = [], [], []
-        on = int(np.searchsorted(-size, -start, side="left"))
-        part = np.zeros((on, WINDOW), np.int64)
+        on = int(np.searchsorted(-size, -start, side="left"))  # texts that go on
+        steps = min(WINDOW, int(size[0]) - start)
+        said = np.zeros((steps, on), np.int64)
         for row, i in enumerate(order[:on].tolist()):
-            piece = texts[i][start:start + WINDOW]
-            part[row, :len(piece)] = piece
-        for t in range(WINDOW):
-            on = int(np.searchsorted(-size, -(start + t), side="left"))
-            if not on:
-                break
-            h = _step(fed[previous[:on]], h[:on], weights["state"])[0]
-            previous = part[:on, t]
-            states.append(h)
-            targets.append(previous)
-            owners.append(np.arange(on))
-        found, _ = _predict(np.concatenate(states), np.concatenate(targets), vocab, weights)
-        total += np.bincount(np.concatenate(owners), found, len(texts))
+            piece = texts[i][start:start + steps]
+            said[:len(piece), row] = piece
+        read = np.concatenate((previous[None, :on], said[:-1]))
+        h, states = h[:on], np.empty((steps, on, HIDDEN), np.float32)
+        for t in range(steps):
+            h = states[t] = _step(fed[read[t]], h, weights["state"])[0]
+        previous = said[-1]
+        inside = np.arange(start, start + steps)[:, None] < size[:on]
+        found, _ = _predict(states[inside], said[inside], vocab, weights)
+        total[:on] += np.bincount(np.nonzero(inside)[1], found, on)
     out = np.empty(len(texts))
     out[order] = total
     return out
@@ -266,7 +263,7 @@ def scored(docs: DataFrame, training: str = "training", share: int = 1, rounds:
     others are joined. Texts that are null or blank have the end token alone.
     Without training documents all scores are 0.
     """
-    small_batches(docs.sparkSession, 4000)
+    small_batches(docs.sparkSession, 10_000)  # a long text costs less beside many others
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(training, F.lit(False)).alias("training"))
     train = docs.where("training")
     counts = checkpointed(train.select("text").mapInArrow(_count, "word binary, n long")
