@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.core.broadcast import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.batches import small_batches
+from rollcall.llm.columns import unused
+from rollcall.session import checkpointed
 
 FOUND = "struct<n_words:bigint, hits:array<struct<start:bigint,end:bigint>>, items:array<string>>"
 FOUND_ARROW = pa.struct([("n_words", pa.int64()),
@@ -172,10 +176,12 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window_words: int = 10,
     word ranges (start, end exclusive) covered by windows, and ``found.items``
     the ids, as sorted strings, of the items they belong to.
 
-    The items are searched for in blocks of about ``block_bytes``, one after
-    the other over all documents, so that no task or driver holds more than one
-    block. Null and empty texts have no words; a null item_id reads as ''. All
-    other columns and repeated rows pass through; an empty benchmark finds nothing.
+    The items are searched for in blocks of about ``block_bytes``. Each block
+    but the last has a run of its own over all texts, which stores what it
+    found by the text's digest, so that the driver and each task hold one block
+    at a time; the run of the last block adds the stored finds. Null and empty
+    texts have no words; a null item_id reads as ''. All other columns and
+    repeated rows pass through; an empty benchmark finds nothing.
     """
     small_batches(docs.sparkSession)
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"),
@@ -183,18 +189,36 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window_words: int = 10,
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-total // block_bytes) or 1
     block = F.pmod(F.xxhash64("item", "text"), F.lit(blocks))
-    docs = docs.withColumn(into, F.lit(None).cast(FOUND))
+    nothing = F.lit(None).cast(FOUND)
+    stored = []
     for k in range(blocks):
         rows = items.where(block == k).orderBy("item", "text").collect()
-        docs = docs.withColumn(into, _finder(docs, [r.text for r in rows], [r.item for r in rows], window_words)(
-            F.col("text"), F.col(into)))
-    return docs
-
-
-def _finder(docs: DataFrame, texts: list[str], names: list[str], window_words: int):
-    items = fold([t.encode() for t in texts])
-    shared = docs.sparkSession.sparkContext.broadcast((items, names, search_tables(items, window_words)))
-
+        folded = fold([r.text.encode() for r in rows])
+        tables = docs.sparkSession.sparkContext.broadcast(
+            (folded, [r.item for r in rows], search_tables(folded, window_words)))
+        search = _finder(tables)
+        if k < blocks - 1:
+            found = docs.select("text", search(F.col("text"), nothing).alias("found")).where(F.size("found.items") > 0)
+            stored.append(checkpointed(found.select(_digest("text"), "found").dropDuplicates(["digest"])))
+            tables.destroy()
+    if not stored:
+        return docs.withColumn(into, search(F.col("text"), nothing))
+    earlier = reduce(DataFrame.unionByName, stored).groupBy("digest").agg(F.struct(
+        F.lit(0).cast("long").alias("n_words"), F.flatten(F.collect_list("found.hits")).alias("hits"),
+        F.flatten(F.collect_list("found.items")).alias("items")).alias("earlier"))
+    keyed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), _digest("text"))
+    name = unused(docs, "found")
+    found = keyed.join(earlier, "digest", "left").select(
+        "doc.*", search(F.col("doc.text"), F.col("earlier")).alias(name))
+    return found.select(*[c for c in docs.columns if c.lower() != into.lower()], F.col(name).alias(into))
+
+
+def _digest(text: str) -> Column:
+    return F.unhex(F.md5(F.coalesce(text, F.lit("")).cast("binary"))).alias("digest")
+
+
+def _finder(shared: Broadcast):
+    """The search for one block: a function of the text and of what earlier blocks found in it."""
     @F.arrow_udf(FOUND)
     def search(text: pa.Array, found: pa.Array) -> pa.Array:
         items, names, tables = shared.value
