@@ -26,12 +26,16 @@ def _order():
     return F.struct("response_seq", "pos")
 
 
+def first_characters(profiles: DataFrame) -> DataFrame:
+    """Each character as its earliest profile record has it."""
+    return (profiles.groupBy("character_id")
+            .agg(F.min_by(F.struct("name", "faction_id", "world_id"), _order()).alias("p"))
+            .select(F.col("character_id").alias("id"), "p.name", "p.faction_id", "p.world_id"))
+
+
 def upsert_characters(current: DataFrame, profiles: DataFrame) -> DataFrame:
     """Insert-if-absent: new ids take their earliest resolved profile for good."""
-    incoming = (profiles.groupBy("character_id")
-                .agg(F.min_by(F.struct("name", "faction_id", "world_id"), _order()).alias("p"))
-                .select(F.col("character_id").alias("id"), "p.name", "p.faction_id", "p.world_id"))
-    new = incoming.join(current.select("id"), "id", "left_anti")
+    new = first_characters(profiles).join(current.select("id"), "id", "left_anti")
     return current.select("id", "name", "faction_id", "world_id").unionByName(new)
 
 
@@ -42,15 +46,32 @@ def outfit_rows(profiles: DataFrame) -> DataFrame:
                            "faction_id", "world_id")
 
 
+def first_outfits(profiles: DataFrame) -> DataFrame:
+    """Each outfit as the earliest profile record of a member has it."""
+    return (outfit_rows(profiles).groupBy("id")
+            .agg(F.min_by(F.struct("alias", "name", "faction_id", "world_id"), _order()).alias("o"))
+            .select("id", "o.alias", "o.name", "o.faction_id", "o.world_id"))
+
+
 def upsert_outfits(current: DataFrame, profiles: DataFrame) -> DataFrame:
     """Insert-if-absent by outfit id (0 included); the first member sets faction and world."""
-    incoming = (outfit_rows(profiles).groupBy("id")
-                .agg(F.min_by(F.struct("alias", "name", "faction_id", "world_id"), _order()).alias("o"))
-                .select("id", "o.alias", "o.name", "o.faction_id", "o.world_id"))
-    new = incoming.join(current.select("id"), "id", "left_anti")
+    new = first_outfits(profiles).join(current.select("id"), "id", "left_anti")
     return current.select("id", "alias", "name", "faction_id", "world_id").unionByName(new)
 
 
+def membership_records(profiles: DataFrame) -> DataFrame:
+    """The latest membership of each character, with its place in the feed."""
+    return (profiles.groupBy("character_id")
+            .agg(F.max_by(F.struct("outfit_id", F.col("fetched_at").alias("updated"), "response_seq", "pos"),
+                          _order()).alias("m")).select("character_id", "m.*"))
+
+
+def current_memberships(records: DataFrame) -> DataFrame:
+    """The last of all stored membership records of each character; those without a place came first."""
+    return (records.groupBy("character_id").agg(F.max_by(F.struct("outfit_id", "updated"), _order()).alias("m"))
+            .select("character_id", "m.*"))
+
+
 def latest_memberships(profiles: DataFrame) -> DataFrame:
     return (profiles.groupBy("character_id")
             .agg(F.max_by(F.struct("outfit_id", F.col("fetched_at").alias("updated")), _order()).alias("m"))

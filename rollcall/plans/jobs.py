@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rollcall.operators import activity, caches, frames, gauges, presence, profiles, series
 from rollcall.plans import reports
 from rollcall.session import checkpointed, new_run_dir
-from rollcall.sources import copy_text, event_store, state_store
+from rollcall.sources import clustered, copy_text, event_store, state_store
 from rollcall.sources.exposition import write_daily_text, write_exposition
 from rollcall.sources.tables import Tables
 
@@ -149,6 +149,41 @@ def cache_refresh_job(spark: SparkSession, root: str, out: str | None = None) ->
     return character_view(c["character_names"], c["outfit_names"], c["character_outfit"])
 
 
+def clustered_caches(spark: SparkSession, out: str, buckets: int = clustered.BUCKETS) -> dict[str, str]:
+    """Names of the bucketed cache tables below ``out``; characters and memberships share their buckets."""
+    return {name: clustered.declare(spark, state_store.table_dir(out, name), columns, key, buckets)
+            for name, key, columns in (
+                ("character_names", "id", "id long, name string, faction_id int, world_id int"),
+                ("outfit_names", "id", "id long, alias string, name string, faction_id int, world_id int"),
+                ("character_outfit", "character_id",
+                 "character_id long, outfit_id long, updated timestamp, response_seq long, pos int"))}
+
+
+def grow_caches(found: DataFrame, tables: dict[str, str]) -> None:
+    """Add a batch of profile records to the bucketed caches, which writes the batch's rows only."""
+    found = checkpointed(found)
+    clustered.append_absent(caches.first_characters(found), tables["character_names"], "id")
+    clustered.append_absent(caches.first_outfits(found), tables["outfit_names"], "id")
+    clustered.append(caches.membership_records(found), tables["character_outfit"])
+
+
+def cache_growth_job(spark: SparkSession, root: str, out: str | None = None,
+                     buckets: int = clustered.BUCKETS) -> DataFrame:
+    """Bring bucketed caches up to date with all landed responses and publish the character view.
+
+    A new ``out`` starts from the stored caches below ``root``. A later run with
+    the same ``out`` adds what has landed since; the stored rows stay where they are.
+    """
+    tables, t = clustered_caches(spark, _out(spark, out, "cache_growth_job"), buckets), Tables(spark, root)
+    clustered.append_absent(t.character_names, tables["character_names"], "id")
+    clustered.append_absent(t.outfit_names, tables["outfit_names"], "id")
+    seeds = t.character_outfit.withColumns({"response_seq": F.lit(None).cast("long"), "pos": F.lit(None).cast("int")})
+    clustered.append(clustered.absent(seeds, tables["character_outfit"], "character_id"), tables["character_outfit"])
+    grow_caches(profiles.normalize_profiles(t.responses), tables)
+    return character_view(spark.table(tables["character_names"]), spark.table(tables["outfit_names"]),
+                          caches.current_memberships(spark.table(tables["character_outfit"])))
+
+
 def gauges_from_state(online: DataFrame, chars: DataFrame, memberships: DataFrame, outfits: DataFrame,
                       factions: DataFrame, worlds: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(outfit gauge, players gauge) from one consistent set of state tables."""
