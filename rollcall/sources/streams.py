@@ -9,14 +9,17 @@ from rollcall.sources import schemas
 
 def read_stream(spark: SparkSession, folder: str, table: str, pattern: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``folder`` matching ``pattern`` with ``table``'s schema.
+    """Stream ``table`` of a folder of tables, or the files landing in ``folder``, with ``table``'s schema.
 
-    ``pattern`` defaults to ``<table>.parquet`` (a table file in a folder of
-    tables); a landing folder of part files would use ``*.parquet``. Files
-    are taken oldest first, ``max_files_per_trigger`` at a time.
+    Without ``pattern``, ``folder`` holds the table as ``<table>.parquet``, a
+    file or a directory of part files. With one (such as ``*.parquet``), the
+    matching files of ``folder`` are the table. Files are taken oldest first,
+    ``max_files_per_trigger`` at a time.
     """
-    reader = (spark.readStream.schema(schemas.BY_NAME[table])
-              .option("pathGlobFilter", pattern or f"{table}.parquet"))
+    reader = spark.readStream.schema(schemas.BY_NAME[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    if pattern:
+        return reader.option("pathGlobFilter", pattern).parquet(folder)
+    # Streams take a directory or a glob, not the path of a file; the braces make it a glob of one name.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{table}.parquet}}")

@@ -235,3 +235,22 @@ def test_resumed_streams_forget_players_from_before_a_new_restart(spark, src, sc
         samples = [r.line for r in text.collect() if r.line.startswith("online_players{")]
         counts.append((sum(r.online for r in gauge.collect()), sum(int(line.split()[-1]) for line in samples)))
     assert counts == [(2, 2), (3, 3)]
+
+
+@pytest.fixture(scope="module")
+def part_files(spark, data_dir, tmp_path_factory):
+    """The smallest table set with every table as a directory of part files."""
+    t = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    return write_tables(spark, str(tmp_path_factory.mktemp("parts")), {
+        name: getattr(t, name).repartition(3) for name in (
+            "frames", "responses", "resets", "character_names", "character_outfit", "outfit_names",
+            "faction_names", "world_names")})
+
+
+@pytest.mark.parametrize("stream", [
+    streams.login_rate_windows,
+    streams.enrichment_stream,
+])
+def test_stream_reads_tables_of_part_files(spark, data_dir, part_files, stream):
+    got = stream(spark, part_files).collect()
+    assert got and sorted(map(repr, got)) == sorted(map(repr, stream(spark, os.path.join(data_dir, "sf0.001")).collect()))
