@@ -253,6 +253,7 @@ def part_files(spark, data_dir, tmp_path_factory):
     streams.presence_stream,
     streams.rejected_frames_stream,
     streams.session_stream,
+    streams.tracker_stream,
     streams.enrichment_stream,
 ])
 def test_stream_reads_tables_of_part_files(spark, data_dir, part_files, stream):
