@@ -60,6 +60,39 @@ def test_cache_expiry_tradeoff(spark, data_dir):
             assert found == (lookups, -(-lookups // 40), sum(map(len, times.values())), outdated)
 
 
+def test_expiry_tradeoff_of_a_busy_character_takes_little_room(spark):
+    """One character with events every few seconds: right counts, with few bytes stored for each event.
+
+    The events and profiles are made up for this test.
+    """
+    rng = random.Random(5)
+    at, rows = T0, []
+    for seq in range(30_000):
+        at += timedelta(microseconds=rng.randrange(1, 40_000_000))
+        rows.append((seq, 7 if seq % 20 else 100 + seq % 700, at))
+    events = spark.createDataFrame(rows, "seq long, character_id long, received_at timestamp").repartition(4)
+    fetched = [T0 + timedelta(hours=h) for h in (1, 30, 70, 111, 150)]
+    landed = spark.createDataFrame([(7, t, i, 0, i % 3) for i, t in enumerate(fetched)],
+                                   "character_id long, fetched_at timestamp, response_seq long, pos int, outfit_id long")
+
+    def stored():
+        top = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+        return sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(top) for f in files)
+
+    before = stored()
+    got = {r.ttl_hours: (r.lookups, r.events, r.outdated)
+           for r in history.cache_expiry_tradeoff(events, landed, [6, 12, 24, 48]).collect()}
+    assert stored() - before < 100 * len(rows)
+    times = defaultdict(list)
+    for _, who, t in rows:
+        times[who].append(t)
+    outfit = lambda t: next((i for i, f in enumerate(fetched) if f >= t), 4) % 3
+    for ttl, found in got.items():
+        due = {who: model.refresh_schedule(ts, timedelta(hours=ttl)) for who, ts in times.items()}
+        outdated = sum(outfit(t) != outfit(max(d for d in due[7] if d <= t)) for t in times[7])
+        assert found == (sum(map(len, due.values())), len(rows), outdated)
+
+
 def _by_char(recs):
     out = defaultdict(list)
     for r in recs:
